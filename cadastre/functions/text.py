@@ -18,6 +18,14 @@ _BLANKS = (
     "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}"
 )
 _EDGE_BLANKS = f"^[{_BLANKS}]+|[{_BLANKS}]+$"
+
+# The same characters as text, for SQL that states the rule elsewhere.
+BLANK_CHARACTERS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+BLANK_CHARACTERS_SQL = "||".join(f"chr({ord(c)})" for c in BLANK_CHARACTERS)
 _ALL_BLANK = f"^[{_BLANKS}]*$"
 
 

@@ -73,6 +73,14 @@ def dedupe_keep_last_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedupe_keep_last(rows, ["snapshot", "cnpj_basico"]).select(*rows.columns)
 
 
+# The duplicate count stated in SQL over the raw company_rows table.
+COUNT_DUPLICATE_ROWS_SQL = """
+SELECT snapshot, CAST(COALESCE(SUM(CASE WHEN n > 1 THEN n END), 0) AS BIGINT) AS duplicate_rows
+FROM (SELECT snapshot, cnpj_basico, COUNT(*) AS n FROM company_rows GROUP BY snapshot, cnpj_basico) AS per_key
+GROUP BY snapshot
+"""
+
+
 def count_duplicate_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per snapshot, all raw company rows whose exact key occurs more than once."""
     rows = read_table(spark, tables_dir, "company_rows")

@@ -52,6 +52,23 @@ def classify_archives_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return names.select("name", archive_group("name").alias("grupo"), archive_partition("name").alias("partition"))
 
 
+# Group and shard of every archive name, stated in SQL over the row tables.
+CLASSIFY_ARCHIVES_SQL = """
+WITH names AS (
+    SELECT DISTINCT source_file AS name FROM (
+        SELECT source_file FROM establishment_rows UNION ALL SELECT source_file FROM company_rows
+        UNION ALL SELECT source_file FROM partner_rows UNION ALL SELECT source_file FROM tax_option_rows
+        UNION ALL SELECT source_file FROM code_rows) AS all_names
+), stems AS (SELECT name, replace(name, '.zip', '') AS stem FROM names)
+SELECT name,
+       CASE WHEN regexp_full_match(stem, '(Empresas|Estabelecimentos|Socios)[0-9]+')
+            THEN regexp_extract(stem, '^(Empresas|Estabelecimentos|Socios)', 1) ELSE stem END AS grupo,
+       CASE WHEN regexp_full_match(stem, '(Empresas|Estabelecimentos|Socios)[0-9]+')
+            THEN TRY_CAST(regexp_extract(stem, '([0-9]+)$', 1) AS INTEGER) END AS partition
+FROM stems
+"""
+
+
 def manifest_sizes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size texts of the mirror indexes parsed into bytes."""
     return listings.html_entries(_pages(spark, tables_dir)).select("page_url", "name", "size_text", "size_bytes")
