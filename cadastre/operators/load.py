@@ -60,10 +60,19 @@ class Load:
 
     @property
     def table(self) -> DataFrame:
+        return self.table_of(self.curated_columns)
+
+    def table_of(self, columns: list[str]) -> DataFrame:
+        """Curated rows with only `columns`, pruned before the keep-last aggregate.
+
+        Catalyst cannot prune fields inside the aggregated struct, so a query
+        that reads few columns cleans and carries only those.
+        """
         kept = self.kept
         if self.key:
-            kept = dedupe_keep_last(kept, list(self.key))
-        return kept.select(*self.curated_columns)
+            keep = list(dict.fromkeys([*self.key, *ORDER_COLUMNS, *columns]))
+            kept = dedupe_keep_last(kept.select(*keep), list(self.key))
+        return kept.select(*columns)
 
 
 def load_time_literal(load_time: _dt.datetime | str) -> Column:

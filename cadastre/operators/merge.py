@@ -19,7 +19,7 @@ def upsert(target: DataFrame | None, batch: DataFrame, key: list[str]) -> DataFr
     """
     if target is None:
         return batch
-    kept = target.join(batch.select(*key), on=key, how="left_anti")
+    kept = target.join(batch.select(*key), on=key, how="left_anti").select(*target.columns)
     return kept.unionByName(batch.select(*target.columns))
 
 
@@ -59,5 +59,5 @@ def replace_partners(target: DataFrame | None, batch: DataFrame) -> DataFrame:
     if target is None:
         return batch
     keys = batch.select("snapshot_date", "cnpj_basico")
-    kept = target.join(keys, on=["snapshot_date", "cnpj_basico"], how="left_anti")
+    kept = target.join(keys, on=["snapshot_date", "cnpj_basico"], how="left_anti").select(*target.columns)
     return kept.unionByName(batch.select(*target.columns))

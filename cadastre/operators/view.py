@@ -40,6 +40,34 @@ VIEW_COLUMNS = (
 )
 
 
+def view_needs(columns: list[str] | None = None) -> dict[str, list[str]]:
+    """Columns each curated table must supply for the requested view columns."""
+    wanted = list(VIEW_COLUMNS) if columns is None else list(columns)
+    need = set(wanted)
+    if "cnpj_formatado" in need:
+        need.add("cnpj_completo")
+    if "situacao_cadastral_descricao" in need:
+        need.add("situacao_cadastral")
+    if "tipo_unidade" in need:
+        need.add("identificador_matriz_filial")
+    if "porte_empresa_descricao" in need:
+        need.add("porte_empresa")
+    for col_name, _, src, _ in DESCRIPTIONS:
+        if col_name in need:
+            need.add(src)
+    company = [c for c in COMPANY_COLUMNS if c in need]
+    tax = [c for c in TAX_COLUMNS if c in need]
+    if company or tax:
+        need.add("cnpj_basico")
+    return {
+        "wanted": wanted,
+        "establishments": [c for c in ESTABLISHMENT_COLUMNS if c in need],
+        "companies": ["cnpj_basico", *company] if company else [],
+        "tax_options": ["cnpj_basico", *tax] if tax else [],
+        "descriptions": [d[0] for d in DESCRIPTIONS if d[0] in need],
+    }
+
+
 def company_view(
     establishments: DataFrame,
     companies: DataFrame,
@@ -52,23 +80,14 @@ def company_view(
     `dimensions` holds all code tables as (table_name, codigo, descricao).
     `columns` limits the output, and with it the joins, to what a query reads.
     """
-    wanted = list(VIEW_COLUMNS) if columns is None else list(columns)
-    need = set(wanted)
-    if "porte_empresa_descricao" in need:
-        need.add("porte_empresa")
-    for col_name, _, src, via_company in DESCRIPTIONS:
-        if col_name in need:
-            need.add(src)
-
-    v = establishments.select(*ESTABLISHMENT_COLUMNS)
-    company_cols = [c for c in COMPANY_COLUMNS if c in need]
-    if company_cols:
-        v = v.join(companies.select("cnpj_basico", *company_cols), on="cnpj_basico", how="left")
-    tax_cols = [c for c in TAX_COLUMNS if c in need]
-    if tax_cols:
-        v = v.join(tax_options.select("cnpj_basico", *tax_cols), on="cnpj_basico", how="left")
-
-    wanted_dims = [d for d in DESCRIPTIONS if d[0] in need]
+    needs = view_needs(columns)
+    v = establishments.select(*needs["establishments"])
+    if needs["companies"]:
+        v = v.join(companies.select(*needs["companies"]), on="cnpj_basico", how="left")
+    if needs["tax_options"]:
+        v = v.join(tax_options.select(*needs["tax_options"]), on="cnpj_basico", how="left")
+
+    wanted_dims = [d for d in DESCRIPTIONS if d[0] in needs["descriptions"]]
     if wanted_dims:
         codes = dimensions.select("table_name", "codigo", "descricao")
         small = fits_broadcast(codes)
@@ -79,14 +98,17 @@ def company_view(
             v = join_small(v, dim, on=F.col(src) == F.col(f"_{col_name}_code"), how="left", small=small)
             v = v.drop(f"_{col_name}_code")
 
-    v = v.withColumns({
-        "cnpj_formatado": format_full_key("cnpj_completo"),
-        "situacao_cadastral_descricao": situacao_label("situacao_cadastral"),
-        "tipo_unidade": tipo_unidade_label("identificador_matriz_filial"),
-    })
-    if "porte_empresa" in need:
-        v = v.withColumn("porte_empresa_descricao", porte_label("porte_empresa"))
-    return v.select(*wanted)
+    derived = {}
+    if "cnpj_completo" in v.columns:
+        derived["cnpj_formatado"] = format_full_key("cnpj_completo")
+    if "situacao_cadastral" in v.columns:
+        derived["situacao_cadastral_descricao"] = situacao_label("situacao_cadastral")
+    if "identificador_matriz_filial" in v.columns:
+        derived["tipo_unidade"] = tipo_unidade_label("identificador_matriz_filial")
+    if "porte_empresa" in v.columns:
+        derived["porte_empresa_descricao"] = porte_label("porte_empresa")
+    v = v.withColumns(derived)
+    return v.select(*needs["wanted"])
 
 
 def count_by_status(view: DataFrame) -> DataFrame:

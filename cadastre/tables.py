@@ -56,12 +56,14 @@ class Curated:
         return clean_dimensions(self.raw("code_rows"), self.label, self.load_time)
 
     def view(self, columns: list[str] | None = None) -> DataFrame:
-        from cadastre.operators.view import company_view
-
+        """The company view of this snapshot, built from only the columns it needs."""
+        from cadastre.operators.view import company_view, view_needs
+
+        needs = view_needs(columns)
+        empty = self.spark.createDataFrame([], "cnpj_basico string")
+        companies = self.companies.table_of(needs["companies"]) if needs["companies"] else empty
+        tax = self.tax_options.table_of(needs["tax_options"]) if needs["tax_options"] else empty
+        dims = self.dimensions.table_of(["table_name", "codigo", "descricao"]) if needs["descriptions"] else None
         return company_view(
-            self.establishments.table,
-            self.companies.table,
-            self.tax_options.table,
-            self.dimensions.table,
-            columns=columns,
+            self.establishments.table_of(needs["establishments"]), companies, tax, dims, columns=columns,
         )
