@@ -89,8 +89,12 @@ def company_view(
 
     wanted_dims = [d for d in DESCRIPTIONS if d[0] in needs["descriptions"]]
     if wanted_dims:
-        codes = dimensions.select("table_name", "codigo", "descricao")
+        # The code tables feed six joins; keep the deduplicated rows once when
+        # they are small enough to broadcast instead of rebuilding them per join.
+        codes = dimensions.select("table_name", "codigo", "descricao").cache()
         small = fits_broadcast(codes)
+        if not small:
+            codes.unpersist()
         for col_name, table, src, _ in wanted_dims:
             dim = codes.filter(F.col("table_name") == table).select(
                 F.col("codigo").alias(f"_{col_name}_code"), F.col("descricao").alias(col_name)
