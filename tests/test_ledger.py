@@ -9,7 +9,7 @@ from cadastre.tables import read_table
 
 
 def replay_runs(events: pd.DataFrame) -> dict:
-    """The in-place updates, applied one event at a time (a brute-force reference)."""
+    """The in-place updates, applied one event at a time (a brute-force replay)."""
     runs = {}
     for e in events.sort_values("event_id").itertuples():
         if e.kind == "start":
