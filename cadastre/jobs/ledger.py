@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cadastre.functions.dates import snapshot_date
 from cadastre.operators import ledger
+from cadastre.session import new_work_dir
 from cadastre.sources.listings import list_snapshots
 from cadastre.tables import read_table
 
@@ -55,8 +56,11 @@ def snapshots_needing_sync_job(spark: SparkSession, tables_dir: str, force: bool
 
 
 def run_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per run: files by outcome, rows and failed names."""
-    return ledger.run_summary(files(spark, tables_dir))
+    """Per run: files by outcome, rows and failed names, also written as a JSON report."""
+    summary = ledger.run_summary(files(spark, tables_dir))
+    path = new_work_dir(spark, "run-summary") + "/report.json"
+    summary.write.mode("overwrite").json(path)
+    return spark.read.schema(summary.schema).json(path)
 
 
 def recent_runs_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,7 +26,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        .config("spark.sql.execution.arrow.maxRecordsPerBatch", "64")
+        # Landed archives travel to Python one per Arrow batch: a row can be a
+        # whole multi-gigabyte ZIP, so a batch must never hold many of them.
+        .config("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
         .getOrCreate()
     )
 

@@ -97,3 +97,55 @@ def test_snapshot_states(spark):
     assert got == {dt.date(2025, 1, 1): "pending", dt.date(2025, 2, 1): "busy", dt.date(2025, 3, 1): "done",
                    dt.date(2025, 4, 1): "pending"}
     assert {r[1] for r in ledger.snapshot_states(runs, dates, force=True).collect()} == {"pending"}
+
+
+def _value(v):
+    if v is None or (not isinstance(v, str) and pd.isna(v)):
+        return None
+    if isinstance(v, pd.Timestamp):
+        return v.to_pydatetime()
+    return v
+
+
+def test_file_ledger_matches_replay(spark, sf001):
+    events = read_table(spark, sf001, "file_events")
+    expected = {}
+    for e in events.toPandas().sort_values("event_id").itertuples():
+        f = expected.get(e.id_arquivo)
+        if f is None:
+            expected[e.id_arquivo] = dict(
+                id_execucao=e.id_execucao, grupo_arquivo=_value(e.grupo_arquivo), nome_arquivo=_value(e.nome_arquivo),
+                status=e.status, data_inicio=_value(e.event_time), data_fim=None, total_registros=None,
+                registros_invalidos=None, erro_mensagem=None)
+            continue
+        f["status"], f["data_fim"] = e.status, _value(e.event_time)
+        for c in ("total_registros", "registros_invalidos"):
+            if _value(getattr(e, c)) is not None:
+                f[c] = int(getattr(e, c))
+        if isinstance(e.erro_mensagem, str) and e.erro_mensagem:
+            f["erro_mensagem"] = e.erro_mensagem[:2000]
+    got = {r["id_arquivo"]: r.asDict() for r in ledger.file_ledger(events).collect()}
+    assert set(got) == set(expected)
+    for fid, exp in expected.items():
+        for col, value in exp.items():
+            assert got[fid][col] == value, (fid, col)
+
+
+def test_downloads_match_replay(spark, sf001):
+    events = read_table(spark, sf001, "download_events")
+    expected = {}
+    for e in events.toPandas().sort_values("event_id").itertuples():
+        key = (e.snapshot_date, e.nome_arquivo)
+        d = expected.setdefault(key, dict(grupo_arquivo=e.grupo_arquivo, data_inicio=_value(e.event_time),
+                                          tamanho_bytes=None, caminho_local=None))
+        d["status"], d["data_fim"] = e.status, _value(e.event_time)
+        d["erro_mensagem"] = _value(e.erro_mensagem)[:2000] if _value(e.erro_mensagem) else _value(e.erro_mensagem)
+        if _value(e.tamanho_bytes) is not None:
+            d["tamanho_bytes"] = int(e.tamanho_bytes)
+        if _value(e.caminho_local) is not None:
+            d["caminho_local"] = e.caminho_local
+    got = {(r["snapshot_date"], r["nome_arquivo"]): r.asDict() for r in ledger.upsert_downloads(events).collect()}
+    assert set(got) == set(expected)
+    for key, exp in expected.items():
+        for col, value in exp.items():
+            assert got[key][col] == value, (key, col)
