@@ -26,6 +26,7 @@ BLANK_CHARACTERS = (
     + "\u2028\u2029\u202f\u205f\u3000"
 )
 BLANK_CHARACTERS_SQL = "||".join(f"chr({ord(c)})" for c in BLANK_CHARACTERS)
+BLANK_CLASS_RE2 = "[" + "".join(f"\\x{{{ord(c):x}}}" for c in BLANK_CHARACTERS) + "]"
 _ALL_BLANK = f"^[{_BLANKS}]*$"
 
 

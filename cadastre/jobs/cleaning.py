@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cadastre.functions.dates import flexible_date, reshape_compact_dates, validate_iso_dates
 from cadastre.functions.text import (
+    BLANK_CLASS_RE2,
     default_required_text,
     is_blank,
     nullify_sentinels,
@@ -20,11 +21,100 @@ from cadastre.functions.text import (
 )
 from cadastre.functions.values import compose_full_key, format_full_key, pad_key, parse_comma_decimal
 from cadastre.operators.load import filter_dimension_codes, stamp_lineage
-from cadastre.specs import ESTABELECIMENTOS
+from cadastre.specs import ESTABELECIMENTOS, SENTINEL_TOKENS
 from cadastre.tables import DEFAULT_LOAD_TIME, read_table
 
 META = ["snapshot", "source_file", "row_no"]
 
+# ---------------------------------------------------------------------------
+# The column rules stated again in SQL over the raw tables, to test the jobs.
+_STRIP = "regexp_replace(@COL@, '^" + BLANK_CLASS_RE2 + "+|" + BLANK_CLASS_RE2 + "+$', '', 'g')"
+_TOKENS = ", ".join(f"'{t}'" for t in ("", *SENTINEL_TOKENS))
+
+
+def _strip_sql(c: str) -> str:
+    return _STRIP.replace("@COL@", c)
+
+
+def _pad_sql(c: str, width: int) -> str:
+    s = _strip_sql(c)
+    return f"(CASE WHEN length({s}) < {width} THEN lpad({s}, {width}, '0') ELSE {s} END)"
+
+
+def _reshape_sql(c: str) -> str:
+    s = _strip_sql(c)
+    p = f"lpad({s}, 8, '0')"
+    return (f"(CASE WHEN {s} IS NULL OR {s} = '' OR {s} = '0' THEN '' "
+            f"WHEN regexp_full_match({s}, '[0-9]{{1,8}}') THEN substring({p}, 1, 4) || '-' || substring({p}, 5, 2) "
+            f"|| '-' || substring({p}, 7, 2) ELSE '' END)")
+
+
+def _full_key_sql() -> str:
+    return f"({_pad_sql('cnpj_basico', 8)} || {_pad_sql('cnpj_ordem', 4)} || {_pad_sql('cnpj_dv', 2)})"
+
+
+STRIP_TEXT_SQL = (
+    f"SELECT snapshot, source_file, row_no, {_strip_sql('nome_fantasia')} AS nome_fantasia, "
+    f"{_strip_sql('logradouro')} AS logradouro FROM establishment_rows"
+)
+NULLIFY_SENTINELS_SQL = (
+    "SELECT snapshot, source_file, row_no, "
+    f"CASE WHEN razao_social IN ({_TOKENS}) THEN NULL ELSE razao_social END AS razao_social, "
+    f"CASE WHEN natureza_juridica IN ({_TOKENS}) THEN NULL ELSE natureza_juridica END AS natureza_juridica "
+    "FROM company_rows"
+)
+RESHAPE_COMPACT_DATES_SQL = (
+    f"SELECT snapshot, source_file, row_no, {_reshape_sql('data_situacao_cadastral')} AS data_situacao_cadastral, "
+    f"{_reshape_sql('data_inicio_atividade')} AS data_inicio_atividade FROM establishment_rows"
+)
+VALIDATE_ISO_DATES_SQL = (
+    "SELECT snapshot, source_file, row_no, "
+    + ", ".join(
+        f"CASE WHEN regexp_full_match(d{i}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND substring(d{i}, 1, 4) <> '0000' "
+        f"THEN TRY_CAST(d{i} AS DATE) END AS {c}"
+        for i, c in enumerate(("data_situacao_cadastral", "data_inicio_atividade"))
+    )
+    + f" FROM (SELECT *, {_reshape_sql('data_situacao_cadastral')} AS d0, {_reshape_sql('data_inicio_atividade')} AS d1 "
+    "FROM establishment_rows) AS reshaped"
+)
+PARSE_COMMA_DECIMAL_SQL = (
+    "SELECT snapshot, source_file, row_no, CASE WHEN regexp_full_match(v, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') "
+    "THEN TRY_CAST(v AS DECIMAL(18,2)) END AS capital_social FROM ("
+    f"SELECT *, {_strip_sql('replace(capital_social, chr(44), chr(46))')} AS v FROM company_rows) AS t"
+)
+PAD_KEYS_SQL = f"SELECT snapshot, source_file, row_no, {_pad_sql('cnpj_basico', 8)} AS cnpj_basico FROM company_rows"
+COMPOSE_FULL_KEY_SQL = f"SELECT snapshot, source_file, row_no, {_full_key_sql()} AS cnpj_completo FROM establishment_rows"
+TRUNCATE_TO_WIDTH_SQL = (
+    "SELECT snapshot, source_file, row_no, substring(nome_fantasia, 1, 55) AS nome_fantasia, "
+    "substring(complemento, 1, 156) AS complemento, substring(cnae_fiscal_secundaria, 1, 1000) AS cnae_fiscal_secundaria "
+    "FROM establishment_rows"
+)
+_SCRUB = "replace(replace(replace(replace({c}, chr(0), ''), chr(9), ' '), chr(10), ' '), chr(13), ' ')"
+SCRUB_CONTROL_CHARS_SQL = (
+    f"SELECT snapshot, source_file, row_no, {_SCRUB.replace('{c}', 'nome_fantasia')} AS nome_fantasia, "
+    f"{_SCRUB.replace('{c}', 'logradouro')} AS logradouro FROM establishment_rows"
+)
+DEFAULT_REQUIRED_TEXT_SQL = (
+    "SELECT 'code_rows' AS table_name, snapshot, source_file, row_no, coalesce(descricao, '') AS value FROM code_rows "
+    "UNION ALL SELECT 'partner_rows', snapshot, source_file, row_no, coalesce(nome_socio_razao_social, '') "
+    "FROM partner_rows"
+)
+FORMAT_FULL_KEY_SQL = (
+    "SELECT snapshot, source_file, row_no, k AS cnpj_completo, substring(k, 1, 2) || '.' || substring(k, 3, 3) || '.' "
+    "|| substring(k, 6, 3) || '/' || substring(k, 9, 4) || '-' || substring(k, 13, 2) AS cnpj_formatado "
+    f"FROM (SELECT *, {_full_key_sql()} AS k FROM establishment_rows) AS keyed"
+)
+_BLANK_KEY = f"(cnpj_basico IS NULL OR {_strip_sql('cnpj_basico')} = '')"
+SPLIT_MISSING_KEY_SQL = (
+    f"SELECT snapshot, source_file, row_no, cnpj_basico, CASE WHEN {_BLANK_KEY} THEN 'missing_key' END AS reject_reason "
+    "FROM establishment_rows"
+)
+FILTER_FULL_KEY_SQL = (
+    "SELECT snapshot, source_file, row_no, k AS cnpj_completo, "
+    "CASE WHEN k IS NULL OR length(k) <> 14 THEN 'bad_key_length' END AS reject_reason "
+    f"FROM (SELECT *, {_full_key_sql()} AS k FROM establishment_rows WHERE NOT {_BLANK_KEY}) AS kept"
+)
+
 
 def _establishments(spark, tables_dir) -> DataFrame:
     return read_table(spark, tables_dir, "establishment_rows")
