@@ -53,6 +53,30 @@ def _full_key_sql() -> str:
     return f"({_pad_sql('cnpj_basico', 8)} || {_pad_sql('cnpj_ordem', 4)} || {_pad_sql('cnpj_dv', 2)})"
 
 
+def nullify_sql(expr: str) -> str:
+    return f"(CASE WHEN {expr} IN ({_TOKENS}) THEN NULL ELSE {expr} END)"
+
+
+def text_chain_sql(c: str, width: int | None, first_sentinel_step: bool = True) -> str:
+    """The curated text rule in SQL: strip, sentinels, width, sentinels, controls, '' to NULL."""
+    v = _strip_sql(c)
+    if first_sentinel_step:
+        v = nullify_sql(v)
+    if width is not None:
+        v = f"substring({v}, 1, {width})"
+    v = nullify_sql(v)
+    v = _SCRUB_SQL.replace("@COL@", v)
+    return f"NULLIF({v}, '')"
+
+
+def pad_sql(c: str, width: int) -> str:
+    return _pad_sql(c, width)
+
+
+def reshape_sql(c: str) -> str:
+    return _reshape_sql(c)
+
+
 STRIP_TEXT_SQL = (
     f"SELECT snapshot, source_file, row_no, {_strip_sql('nome_fantasia')} AS nome_fantasia, "
     f"{_strip_sql('logradouro')} AS logradouro FROM establishment_rows"
@@ -90,6 +114,7 @@ TRUNCATE_TO_WIDTH_SQL = (
     "FROM establishment_rows"
 )
 _SCRUB = "replace(replace(replace(replace({c}, chr(0), ''), chr(9), ' '), chr(10), ' '), chr(13), ' ')"
+_SCRUB_SQL = _SCRUB.replace("{c}", "@COL@")
 SCRUB_CONTROL_CHARS_SQL = (
     f"SELECT snapshot, source_file, row_no, {_SCRUB.replace('{c}', 'nome_fantasia')} AS nome_fantasia, "
     f"{_SCRUB.replace('{c}', 'logradouro')} AS logradouro FROM establishment_rows"

@@ -81,6 +81,207 @@ GROUP BY snapshot
 """
 
 
+def _load_companies_sql(label: str, load_time: str) -> str:
+    from cadastre.jobs.cleaning import pad_sql, text_chain_sql
+
+    w = {"razao_social": 150, "natureza_juridica": 4, "qualificacao_responsavel": 2, "porte_empresa": 2,
+         "ente_federativo_responsavel": 50}
+    texts = ", ".join(f"{text_chain_sql(c, n, False)} AS {c}" for c, n in w.items())
+    capital = (
+        "CASE WHEN regexp_full_match(v, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST(v AS DECIMAL(18,2)) END"
+    )
+    from cadastre.jobs.cleaning import _strip_sql
+
+    strip_key = _strip_sql("raw_key")
+    return f"""
+WITH cleaned AS (
+    SELECT source_file, row_no, cnpj_basico AS raw_key,
+           substring({pad_sql('cnpj_basico', 8)}, 1, 8) AS cnpj_basico, {texts},
+           {_strip_sql('replace(capital_social, chr(44), chr(46))')} AS v
+    FROM company_rows WHERE snapshot = '{label}'
+), kept AS (
+    SELECT * FROM cleaned
+    WHERE raw_key IS NOT NULL AND {strip_key} <> ''
+      AND razao_social IS NOT NULL AND natureza_juridica IS NOT NULL AND qualificacao_responsavel IS NOT NULL
+)
+SELECT cnpj_basico, razao_social, natureza_juridica, qualificacao_responsavel, {capital} AS capital_social,
+       porte_empresa, ente_federativo_responsavel, CAST('{label}-01' AS DATE) AS snapshot_date,
+       TIMESTAMP '{load_time}' AS data_carga
+FROM kept
+QUALIFY row_number() OVER (PARTITION BY cnpj_basico ORDER BY source_file DESC, row_no DESC) = 1
+"""
+
+
+# The companies of 2025-12 loaded with the fixed load time, stated in SQL.
+LOAD_COMPANIES_SQL = _load_companies_sql("2025-12", "2026-01-01 00:00:00")
+
+
+def _count_by_status_sql(label: str) -> str:
+    from cadastre.jobs.cleaning import _strip_sql, pad_sql, text_chain_sql
+    from cadastre.specs import SITUACAO_LABELS
+
+    labels = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in SITUACAO_LABELS.items())
+    key = f"({pad_sql('cnpj_basico', 8)} || {pad_sql('cnpj_ordem', 4)} || {pad_sql('cnpj_dv', 2)})"
+    return f"""
+WITH cleaned AS (
+    SELECT source_file, row_no, {_strip_sql('cnpj_basico')} AS stripped_key, {key} AS cnpj_completo,
+           {text_chain_sql('situacao_cadastral', 2)} AS situacao_cadastral
+    FROM establishment_rows WHERE snapshot = '{label}'
+), latest AS (
+    SELECT * FROM cleaned
+    WHERE stripped_key IS NOT NULL AND stripped_key <> '' AND length(cnpj_completo) = 14
+    QUALIFY row_number() OVER (PARTITION BY cnpj_completo ORDER BY source_file DESC, row_no DESC) = 1
+)
+SELECT CASE situacao_cadastral {labels} ELSE situacao_cadastral END AS situacao_cadastral_descricao,
+       COUNT(*) AS count
+FROM latest GROUP BY 1
+"""
+
+
+# Establishments of 2025-12 per decoded registration status, stated in SQL.
+COUNT_BY_STATUS_SQL = _count_by_status_sql("2025-12")
+
+
+def _date_sql(c: str) -> str:
+    from cadastre.jobs.cleaning import reshape_sql
+
+    r = reshape_sql(c)
+    return (f"(CASE WHEN regexp_full_match({r}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND substring({r}, 1, 4) <> '0000' "
+            f"THEN TRY_CAST({r} AS DATE) END)")
+
+
+def _establishments_sql(label: str, load_time: str) -> str:
+    from cadastre.jobs.cleaning import _strip_sql, pad_sql, text_chain_sql
+    from cadastre.specs import ESTABELECIMENTOS as spec
+
+    parts = ("cnpj_basico", "cnpj_ordem", "cnpj_dv")
+    cols = []
+    for c in spec.raw_columns:
+        if c in parts:
+            cols.append(f"{pad_sql(c, spec.widths[c])} AS {c}")
+        elif c in spec.dates:
+            cols.append(f"{_date_sql(c)} AS {c}")
+        else:
+            cols.append(f"{text_chain_sql(c, spec.widths[c])} AS {c}")
+    return f"""
+    SELECT {pad_sql('cnpj_basico', 8)} || {pad_sql('cnpj_ordem', 4)} || {pad_sql('cnpj_dv', 2)} AS cnpj_completo,
+           {", ".join(cols)}, CAST('{label}-01' AS DATE) AS snapshot_date, TIMESTAMP '{load_time}' AS data_carga
+    FROM establishment_rows
+    WHERE snapshot = '{label}' AND {_strip_sql('cnpj_basico')} <> ''
+      AND length({pad_sql('cnpj_basico', 8)} || {pad_sql('cnpj_ordem', 4)} || {pad_sql('cnpj_dv', 2)}) = 14
+    QUALIFY row_number() OVER (PARTITION BY cnpj_completo ORDER BY source_file DESC, row_no DESC) = 1
+"""
+
+
+def _tax_options_sql(label: str, load_time: str) -> str:
+    from cadastre.jobs.cleaning import _SCRUB_SQL, _strip_sql, nullify_sql, pad_sql
+    from cadastre.specs import SIMPLES as spec
+
+    def flag(c):
+        return f"NULLIF({_SCRUB_SQL.replace('@COL@', nullify_sql(_strip_sql(c)))}, '')"
+
+    dates = ", ".join(f"{_date_sql(c)} AS {c}" for c in spec.dates)
+    return f"""
+    SELECT cnpj_basico, opcao_pelo_simples, data_opcao_simples, data_exclusao_simples, opcao_mei, data_opcao_mei,
+           data_exclusao_mei, snapshot_date, data_carga FROM (
+        SELECT source_file, row_no, {pad_sql('cnpj_basico', 8)} AS cnpj_basico,
+               {flag('opcao_pelo_simples')} AS opcao_pelo_simples, {flag('opcao_mei')} AS opcao_mei, {dates},
+               CAST('{label}-01' AS DATE) AS snapshot_date, TIMESTAMP '{load_time}' AS data_carga
+        FROM tax_option_rows WHERE snapshot = '{label}' AND {_strip_sql('cnpj_basico')} <> ''
+    ) AS cleaned
+    WHERE length(cnpj_basico) <= 8 AND coalesce(length(opcao_pelo_simples), 0) <= 1
+      AND coalesce(length(opcao_mei), 0) <= 1
+    QUALIFY row_number() OVER (PARTITION BY cnpj_basico ORDER BY source_file DESC, row_no DESC) = 1
+"""
+
+
+def _dimensions_sql(label: str, load_time: str) -> str:
+    from cadastre.jobs.cleaning import _SCRUB_SQL, _strip_sql, nullify_sql
+    from cadastre.specs import DIMENSIONS
+
+    widths = " ".join(f"WHEN '{d.table}' THEN {d.widths['codigo']}" for d in DIMENSIONS)
+    groups = "|".join(d.group for d in DIMENSIONS)
+    desc = _strip_sql(_SCRUB_SQL.replace("@COL@", f"coalesce({nullify_sql(_strip_sql('descricao'))}, '')"))
+    return f"""
+    SELECT table_name, codigo, descricao, snapshot_date, data_carga FROM (
+        SELECT source_file, row_no, lower(regexp_extract(source_file, '^({groups})[.]zip$', 1)) AS table_name,
+               {_strip_sql('codigo')} AS codigo, {desc} AS descricao, length({_strip_sql('descricao')}) AS desc_len,
+               CAST('{label}-01' AS DATE) AS snapshot_date, TIMESTAMP '{load_time}' AS data_carga
+        FROM code_rows WHERE snapshot = '{label}'
+    ) AS cleaned
+    WHERE table_name <> '' AND {nullify_sql('codigo')} IS NOT NULL
+      AND length(codigo) <= CASE table_name {widths} END AND coalesce(desc_len, 0) <= 255
+    QUALIFY row_number() OVER (PARTITION BY table_name, codigo ORDER BY source_file DESC, row_no DESC) = 1
+"""
+
+
+def _company_view_sql(label: str, load_time: str, columns: str = "*", tail: str = "") -> str:
+    from cadastre.specs import PORTE_LABELS, SITUACAO_LABELS
+
+    def case(c, labels, otherwise):
+        return f"CASE {c} " + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in labels.items()) + f" ELSE {otherwise} END"
+
+    joins = "\n".join(
+        f"LEFT JOIN (SELECT codigo, descricao FROM d WHERE table_name = '{table}') AS {alias} ON {alias}.codigo = {src}"
+        for alias, table, src in (
+            ("nat", "naturezas", "c.natureza_juridica"), ("qual", "qualificacoes", "c.qualificacao_responsavel"),
+            ("mot", "motivos", "e.motivo_situacao_cadastral"), ("cnae", "cnaes", "e.cnae_fiscal"),
+            ("mun", "municipios", "e.municipio"), ("pais", "paises", "e.pais"),
+        )
+    )
+    return f"""
+WITH e AS ({_establishments_sql(label, load_time)}),
+     c AS ({_load_companies_sql(label, load_time)}),
+     t AS ({_tax_options_sql(label, load_time)}),
+     d AS ({_dimensions_sql(label, load_time)}),
+     v AS (
+    SELECT e.*, c.razao_social, c.natureza_juridica, c.qualificacao_responsavel, c.capital_social, c.porte_empresa,
+           c.ente_federativo_responsavel, t.opcao_pelo_simples, t.data_opcao_simples, t.data_exclusao_simples,
+           t.opcao_mei, t.data_opcao_mei, t.data_exclusao_mei,
+           nat.descricao AS natureza_juridica_descricao, qual.descricao AS qualificacao_responsavel_descricao,
+           mot.descricao AS motivo_situacao_cadastral_descricao, cnae.descricao AS cnae_fiscal_descricao,
+           mun.descricao AS municipio_descricao, pais.descricao AS pais_descricao,
+           substring(e.cnpj_completo, 1, 2) || '.' || substring(e.cnpj_completo, 3, 3) || '.'
+             || substring(e.cnpj_completo, 6, 3) || '/' || substring(e.cnpj_completo, 9, 4) || '-'
+             || substring(e.cnpj_completo, 13, 2) AS cnpj_formatado,
+           {case('c.porte_empresa', PORTE_LABELS, 'c.porte_empresa')} AS porte_empresa_descricao,
+           CASE e.identificador_matriz_filial WHEN '1' THEN 'Matriz' WHEN '2' THEN 'Filial' ELSE 'Desconhecido' END
+             AS tipo_unidade,
+           {case('e.situacao_cadastral', SITUACAO_LABELS, 'e.situacao_cadastral')} AS situacao_cadastral_descricao
+    FROM e
+    LEFT JOIN c ON c.cnpj_basico = e.cnpj_basico
+    LEFT JOIN t ON t.cnpj_basico = e.cnpj_basico
+    {joins})
+SELECT {columns} FROM v {tail}
+"""
+
+
+_T = "2026-01-01 00:00:00"
+# The curated tables and the company view of 2025-12, stated in SQL.
+LOAD_ESTABLISHMENTS_SQL = _establishments_sql("2025-12", _T)
+LOAD_TAX_ELECTIONS_SQL = _tax_options_sql("2025-12", _T)
+LOAD_DIMENSIONS_SQL = _dimensions_sql("2025-12", _T)
+COMPANY_VIEW_SQL = _company_view_sql("2025-12", _T)
+DECODE_CODES_SQL = _company_view_sql(
+    "2025-12", _T, "cnpj_completo, porte_empresa_descricao, tipo_unidade, situacao_cadastral_descricao"
+)
+VIEW_QUALITY_REPORT_SQL = _company_view_sql("2025-12", _T, """
+    COUNT(*) AS total_rows,
+    COUNT(*) FILTER (WHERE length(cnpj_completo) <> 14) AS bad_key_length,
+    COUNT(*) FILTER (WHERE NOT regexp_full_match(cnpj_formatado, '[0-9]{2}[.][0-9]{3}[.][0-9]{3}/[0-9]{4}-[0-9]{2}'))
+      AS bad_mask,
+    COUNT(*) FILTER (WHERE situacao_cadastral IS NOT NULL AND situacao_cadastral_descricao IS NULL)
+      AS missing_status_label,
+    COUNT(*) FILTER (WHERE razao_social IS NULL OR razao_social = '') AS missing_name,
+    COUNT(*) FILTER (WHERE snapshot_date IS NULL) AS missing_snapshot_date,
+    COUNT(*) FILTER (WHERE uf = 'SP') AS rows_in_state,
+    COUNT(*) FILTER (WHERE opcao_pelo_simples IS NULL) AS no_tax_option""")
+SEARCH_COMPANIES_SQL = _company_view_sql(
+    "2025-12", _T, "cnpj_formatado, razao_social, municipio_descricao, cnae_fiscal_descricao",
+    "WHERE situacao_cadastral = '02' AND uf = 'SP' AND starts_with(cnae_fiscal, '62') ORDER BY cnpj_completo LIMIT 100",
+)
+
+
 def count_duplicate_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per snapshot, all raw company rows whose exact key occurs more than once."""
     rows = read_table(spark, tables_dir, "company_rows")

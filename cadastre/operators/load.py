@@ -38,7 +38,10 @@ from cadastre.specs import (
     SPEC_BY_TABLE,
 )
 
-ORDER_COLUMNS = ("source_file", "row_no")
+# Input order of raw rows: file name as text, record ordinal, then a hash of
+# the raw record so that two different records sharing an ordinal are ordered
+# the same way whichever columns a query keeps.
+ORDER_COLUMNS = ("source_file", "row_no", "_tie")
 
 
 @dataclass
@@ -105,10 +108,12 @@ def dedupe_keep_last(df: DataFrame, key: list[str], order: tuple[str, ...] = ORD
     group in one task. NULL keys form one group.
     """
     cols = df.columns
+    order = tuple(c for c in order if c in cols)
     rest = [c for c in cols if c not in order]
     ranking = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
     best = F.max_by(F.struct(*[F.col(c) for c in cols]), ranking).alias("_best")
-    return df.groupBy(*key).agg(best).select("_best.*")
+    out = df.groupBy(*key).agg(best).select("_best.*")
+    return out.drop("_tie") if "_tie" in out.columns else out
 
 
 def _for_snapshot(raw: DataFrame, label: str | None) -> DataFrame:
@@ -119,9 +124,15 @@ def _meta() -> list[Column]:
     return [F.col("snapshot"), F.col("source_file"), F.col("row_no")]
 
 
+def _tie(columns) -> Column:
+    return F.xxhash64(*[F.col(c) for c in columns]).alias("_tie")
+
+
 def _stripped(raw: DataFrame, label: str | None, columns) -> DataFrame:
     """Rows of one snapshot with every raw column stripped once, plus the missing-key flag."""
-    rows = _for_snapshot(raw, label).select(*_meta(), *[strip_text(c).alias(c) for c in columns])
+    rows = _for_snapshot(raw, label).select(
+        *_meta(), _tie(columns), *[strip_text(c).alias(c) for c in columns]
+    )
     if "cnpj_basico" in columns:
         k = F.col("cnpj_basico")
         rows = rows.withColumn("_missing_key", k.isNull() | (k == ""))
@@ -257,6 +268,7 @@ def clean_dimensions(code_rows: DataFrame, label: str | None, load_time) -> Load
     desc_clean = strip_text(scrub_control_chars(F.coalesce(nullify_sentinels(desc), F.lit(""))))
     cleaned = rows.select(
         *_meta(),
+        _tie(["codigo", "descricao"]),
         "table_name",
         codigo.alias("codigo"),
         desc_clean.alias("descricao"),

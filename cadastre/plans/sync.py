@@ -112,7 +112,7 @@ class Loader:
                 F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
             ).collect()
         }
-        self.store.quarantine(table, staged.filter(F.col("reject_reason").isNotNull()))
+        self.store.quarantine(table, staged.filter(F.col("reject_reason").isNotNull()).drop("_tie"))
         kept = staged.filter(F.col("reject_reason").isNull())
         target = self.store.read(table)
         if load_group == "Socios":
