@@ -14,6 +14,82 @@ from cadastre.sources.listings import list_snapshots
 from cadastre.tables import read_table
 
 
+# ---------------------------------------------------------------------------
+# The file and download folds stated in SQL over the event tables, to test the
+# jobs. Values are wrapped in structs so that a NULL value still counts as the
+# value of the last event.
+_FILE_LEDGER_CTE = """
+file_ledger AS (
+    SELECT id_arquivo, first.r AS id_execucao, first.g AS grupo_arquivo, first.n AS nome_arquivo, status,
+           first.t AS data_inicio,
+           CASE WHEN last_id > first.e THEN last_time END AS data_fim,
+           CASE WHEN tot.i > first.e THEN tot.v END AS total_registros,
+           CASE WHEN inv.i > first.e THEN inv.v END AS registros_invalidos,
+           CASE WHEN err.i > first.e THEN err.v END AS erro_mensagem
+    FROM (
+        SELECT id_arquivo,
+               arg_min({'e': event_id, 'r': id_execucao, 'g': grupo_arquivo, 'n': nome_arquivo, 't': event_time},
+                       event_id) AS first,
+               max(event_id) AS last_id,
+               arg_max(status, event_id) AS status,
+               arg_max(event_time, event_id) AS last_time,
+               arg_max({'i': event_id, 'v': total_registros}, event_id) FILTER (WHERE total_registros IS NOT NULL) AS tot,
+               arg_max({'i': event_id, 'v': registros_invalidos}, event_id)
+                   FILTER (WHERE registros_invalidos IS NOT NULL) AS inv,
+               arg_max({'i': event_id, 'v': left(erro_mensagem, 2000)}, event_id)
+                   FILTER (WHERE erro_mensagem IS NOT NULL AND erro_mensagem <> '') AS err
+        FROM file_events GROUP BY id_arquivo
+    ) AS folded
+)"""
+_RUNS_CTE = """
+runs AS (
+    SELECT id_execucao, arg_min(snapshot_date, event_id) AS snapshot_date
+    FROM run_events WHERE kind = 'start' GROUP BY id_execucao
+)"""
+_LOADED_CTE = """
+loaded AS (
+    SELECT r.snapshot_date, f.nome_arquivo,
+           CAST(coalesce(arg_max({'v': f.total_registros}, f.id_arquivo).v, 0) AS BIGINT) AS total_registros
+    FROM file_ledger AS f JOIN runs AS r ON r.id_execucao = f.id_execucao
+    WHERE f.status = 'SUCESSO'
+    GROUP BY r.snapshot_date, f.nome_arquivo
+)"""
+_DOWNLOADS_CTE = """
+downloads AS (
+    SELECT snapshot_date, nome_arquivo,
+           arg_min({'v': grupo_arquivo}, event_id).v AS grupo_arquivo,
+           arg_max(status, event_id) AS status,
+           arg_max({'v': tamanho_bytes}, event_id) FILTER (WHERE tamanho_bytes IS NOT NULL).v AS tamanho_bytes,
+           arg_max({'v': caminho_local}, event_id) FILTER (WHERE caminho_local IS NOT NULL).v AS caminho_local,
+           arg_min(event_time, event_id) AS data_inicio,
+           arg_max(event_time, event_id) AS data_fim,
+           arg_max({'v': left(erro_mensagem, 2000)}, event_id).v AS erro_mensagem
+    FROM download_events GROUP BY snapshot_date, nome_arquivo
+)"""
+
+FILE_LEDGER_SQL = "WITH" + _FILE_LEDGER_CTE + " SELECT * FROM file_ledger"
+UPSERT_DOWNLOADS_SQL = "WITH" + _DOWNLOADS_CTE + " SELECT * FROM downloads"
+LOADED_FILES_SQL = "WITH" + _FILE_LEDGER_CTE + "," + _RUNS_CTE + "," + _LOADED_CTE + " SELECT * FROM loaded"
+RUN_SUMMARY_SQL = "WITH" + _FILE_LEDGER_CTE + """
+SELECT id_execucao, COUNT(*) AS files,
+       COUNT(*) FILTER (WHERE status = 'SUCESSO') AS succeeded,
+       COUNT(*) FILTER (WHERE status = 'FALHA') AS failed,
+       COUNT(*) FILTER (WHERE status IS NULL OR status NOT IN ('SUCESSO', 'FALHA')) AS other,
+       CAST(coalesce(sum(CASE WHEN status = 'SUCESSO' THEN coalesce(total_registros, 0) END), 0) AS BIGINT) AS rows,
+       coalesce(list_sort(list(nome_arquivo) FILTER (WHERE status = 'FALHA' AND nome_arquivo IS NOT NULL)), [])
+           AS failed_files,
+       COUNT(*) FILTER (WHERE status = 'FALHA') = 0 AS success
+FROM file_ledger GROUP BY id_execucao"""
+FAILED_FILES_LAST_RUN_SQL = "WITH" + _FILE_LEDGER_CTE + """
+SELECT id_arquivo, nome_arquivo, status, erro_mensagem FROM file_ledger
+WHERE status = 'FALHA' AND id_execucao = (SELECT max(id_execucao) FROM run_events WHERE kind = 'start')"""
+DOWNLOADED_NOT_LOADED_SQL = "WITH" + _FILE_LEDGER_CTE + "," + _RUNS_CTE + "," + _LOADED_CTE + "," + _DOWNLOADS_CTE + """
+SELECT d.snapshot_date, d.nome_arquivo, coalesce(d.caminho_local, '') AS caminho_local
+FROM downloads AS d
+WHERE d.status = 'BAIXADO' AND NOT EXISTS (
+    SELECT 1 FROM loaded AS l WHERE l.snapshot_date = d.snapshot_date AND l.nome_arquivo = d.nome_arquivo)"""
+
+
 def runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger.run_ledger(read_table(spark, tables_dir, "run_events"))
 
