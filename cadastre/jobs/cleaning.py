@@ -141,6 +141,42 @@ FILTER_FULL_KEY_SQL = (
 )
 
 
+STAMP_LINEAGE_SQL = (
+    "SELECT snapshot, source_file, row_no, CASE WHEN regexp_full_match(snapshot, '[0-9]{4}-[0-9]{2}') "
+    "THEN TRY_CAST(snapshot || '-01' AS DATE) WHEN regexp_full_match(snapshot, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+    "THEN TRY_CAST(snapshot AS DATE) END AS snapshot_date, TIMESTAMP '2026-01-01 00:00:00' AS data_carga "
+    "FROM company_rows"
+)
+FILTER_DIMENSION_CODES_SQL = (
+    f"SELECT snapshot, source_file, row_no, {nullify_sql(_strip_sql('codigo'))} AS codigo, "
+    f"{nullify_sql(_strip_sql('descricao'))} AS descricao FROM code_rows "
+    f"WHERE {nullify_sql(_strip_sql('codigo'))} IS NOT NULL"
+)
+
+
+def _real_date_sql(d: str) -> str:
+    return (f"(CASE WHEN regexp_full_match({d}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND substring({d}, 1, 4) <> '0000' "
+            f"THEN TRY_CAST({d} AS DATE) END)")
+
+
+def _flexible_date_sql(c: str) -> str:
+    s = _strip_sql(c)
+    p = f"(CASE WHEN length({s}) < 8 THEN lpad({s}, 8, '0') ELSE {s} END)"
+    hyph = f"substring({p}, 1, 4) || '-' || substring({p}, 5, 2) || '-' || substring({p}, 7, 2)"
+    return (f"(CASE WHEN {s} IS NULL OR {s} = '' THEN NULL "
+            f"WHEN length({s}) = 10 AND substring({s}, 5, 1) = '-' AND substring({s}, 8, 1) = '-' "
+            f"THEN {_real_date_sql(s)} "
+            f"WHEN regexp_full_match({p}, '[0-9]{{8}}') AND {p} <> '00000000' THEN {_real_date_sql(hyph)} END)")
+
+
+CLEAN_FRAME_SQL = (
+    f"SELECT snapshot, source_file, row_no, CASE WHEN {_strip_sql('nome_fantasia')} IN ('', 'nan', 'None') THEN NULL "
+    f"ELSE {_strip_sql('nome_fantasia')} END AS nome_fantasia, "
+    + ", ".join(f"{_flexible_date_sql(c)} AS {c}" for c in ESTABELECIMENTOS.dates)
+    + " FROM establishment_rows"
+)
+
+
 def _establishments(spark, tables_dir) -> DataFrame:
     return read_table(spark, tables_dir, "establishment_rows")
 

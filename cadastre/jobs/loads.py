@@ -336,3 +336,31 @@ def lookup_company_job(spark: SparkSession, tables_dir: str, key: str | None = N
     return view.join(F.broadcast(first), F.col("cnpj_completo") == F.col("_k"), "left_semi").select(
         *views.LOOKUP_COLUMNS
     )
+
+
+_C11 = _load_companies_sql("2025-11", _T)
+_C12 = _load_companies_sql("2025-12", _T)
+# Companies of 2025-12 merged over those of 2025-11, and the merge's counts, stated in SQL.
+UPSERT_SQL = f"""
+WITH target AS ({_C11}), batch AS ({_C12})
+SELECT * FROM batch
+UNION ALL
+SELECT * FROM target WHERE cnpj_basico NOT IN (SELECT cnpj_basico FROM batch)
+"""
+UPSERT_COUNTS_SQL = f"""
+WITH target AS ({_C11}), batch AS ({_C12})
+SELECT COUNT(*) FILTER (WHERE t.cnpj_basico IS NULL) AS inserted,
+       COUNT(*) FILTER (WHERE t.cnpj_basico IS NOT NULL) AS updated
+FROM batch AS b LEFT JOIN target AS t ON t.cnpj_basico = b.cnpj_basico
+"""
+# Unknown status and unit-type values of the 2025-12 view, stated in SQL.
+UNKNOWN_CODES_SQL = _company_view_sql("2025-12", _T, "DISTINCT 'situacao_cadastral' AS column_name, situacao_cadastral AS value", """
+    WHERE situacao_cadastral IS NOT NULL AND situacao_cadastral NOT IN ('01', '02', '03', '04', '08')
+    UNION SELECT DISTINCT 'tipo_unidade', tipo_unidade FROM v
+    WHERE tipo_unidade IS NOT NULL AND tipo_unidade NOT IN ('Matriz', 'Filial', 'Desconhecido')""")
+# The view row of the smallest full key, stated in SQL.
+LOOKUP_COMPANY_SQL = _company_view_sql(
+    "2025-12", _T,
+    "cnpj_completo, cnpj_formatado, razao_social, situacao_cadastral_descricao, municipio_descricao",
+    "WHERE cnpj_completo = (SELECT min(cnpj_completo) FROM v)",
+)
