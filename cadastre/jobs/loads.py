@@ -67,6 +67,19 @@ def upsert_counts_job(spark: SparkSession, tables_dir: str, load_time=DEFAULT_LO
     return upsert_counts(target, batch, ["cnpj_basico"])
 
 
+# Raw company rows, the last per snapshot and exact key, stated in SQL: ties on the
+# ordinal go to the greatest remaining values, NULL counting as smallest.
+DEDUPE_KEEP_LAST_SQL = """
+SELECT * FROM company_rows
+QUALIFY row_number() OVER (
+    PARTITION BY snapshot, cnpj_basico
+    ORDER BY source_file DESC, row_no DESC, snapshot DESC NULLS LAST, cnpj_basico DESC NULLS LAST,
+             razao_social DESC NULLS LAST, natureza_juridica DESC NULLS LAST,
+             qualificacao_responsavel DESC NULLS LAST, capital_social DESC NULLS LAST,
+             porte_empresa DESC NULLS LAST, ente_federativo_responsavel DESC NULLS LAST) = 1
+"""
+
+
 def dedupe_keep_last_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw company rows, the last per snapshot and exact raw key."""
     rows = read_table(spark, tables_dir, "company_rows")

@@ -17,6 +17,48 @@ from cadastre.operators.load import (
 from cadastre.specs import ROW_TABLES
 
 
+def _check_constraints_sql(label: str) -> str:
+    from cadastre.jobs.cleaning import pad_sql
+    from cadastre.jobs.ledger import _FILE_LEDGER_CTE
+
+    key = f"({pad_sql('cnpj_basico', 8)} || {pad_sql('cnpj_ordem', 4)} || {pad_sql('cnpj_dv', 2)})"
+    return f"""
+WITH{_FILE_LEDGER_CTE},
+est AS (
+    SELECT source_file || ':' || CAST(row_no AS VARCHAR) AS chave, {pad_sql('cnpj_basico', 8)} AS b,
+           {pad_sql('cnpj_ordem', 4)} AS o, {pad_sql('cnpj_dv', 2)} AS d, {key} AS k
+    FROM establishment_rows WHERE snapshot = '{label}'
+),
+starts AS (
+    SELECT id_execucao, min(event_id) AS start_id FROM run_events WHERE kind = 'start' GROUP BY id_execucao
+),
+run_status AS (
+    SELECT e.id_execucao,
+           arg_max(CASE WHEN e.kind = 'start' THEN 'EM_EXECUCAO' ELSE e.status END, e.event_id) AS status
+    FROM run_events AS e JOIN starts AS s ON s.id_execucao = e.id_execucao
+    WHERE e.event_id >= s.start_id AND (e.kind <> 'start' OR e.event_id = s.start_id)
+    GROUP BY e.id_execucao
+)
+SELECT DISTINCT * FROM (
+    SELECT 'estabelecimentos' AS table_name, 'not_null' AS rule, chave FROM est
+    WHERE b IS NULL OR o IS NULL OR d IS NULL
+    UNION ALL SELECT 'estabelecimentos', 'width', chave FROM est WHERE length(k) <> 14
+    UNION ALL SELECT 'estabelecimentos', 'unique', chave FROM est
+    WHERE k IN (SELECT k FROM est WHERE k IS NOT NULL GROUP BY k HAVING COUNT(*) > 1)
+    UNION ALL SELECT 'controle_sincronizacao', 'status_domain', CAST(id_execucao AS VARCHAR) FROM run_status
+    WHERE status IS NULL OR status NOT IN ('EM_EXECUCAO', 'SUCESSO', 'FALHA', 'CANCELADO')
+    UNION ALL SELECT 'controle_arquivos', 'status_domain', CAST(id_arquivo AS VARCHAR) FROM file_ledger
+    WHERE status IS NULL OR status NOT IN ('PENDENTE', 'DOWNLOAD', 'EXTRACAO', 'PROCESSAMENTO', 'SUCESSO', 'FALHA')
+    UNION ALL SELECT 'controle_arquivos', 'run_reference', CAST(id_arquivo AS VARCHAR) FROM file_ledger
+    WHERE id_execucao IS NULL OR id_execucao NOT IN (SELECT id_execucao FROM starts)
+) AS broken
+"""
+
+
+# Rule violations of the 2025-12 establishments and of the ledger, stated in SQL.
+CHECK_CONSTRAINTS_SQL = _check_constraints_sql("2025-12")
+
+
 def establishment_violations(cleaned: DataFrame) -> DataFrame:
     """not_null, width and unique violations of cleaned establishments (before quarantine).
 
