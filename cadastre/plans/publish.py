@@ -20,6 +20,10 @@ MAIN_KEYS = {
     "socios": ["id_socio"],
     "simples": ["cnpj_basico"],
 }
+# Tables joined on the company key are bucketed by it, so the view's joins
+# read matching buckets side by side instead of shuffling both sides.
+BUCKET_COLUMN = "cnpj_basico"
+BUCKETED = {"empresas", "estabelecimentos", "simples", "socios"}
 VIEW_NAME = "vw_empresas_completo"
 PUBLISHED_TABLES = [*MAIN_KEYS, *[d.table for d in DIMENSIONS]]
 
@@ -35,21 +39,30 @@ def _published_frames(store: CuratedStore) -> dict[str, tuple[DataFrame, list[st
     return frames
 
 
-def publish_tables(spark: SparkSession, store: CuratedStore, database: str | None = None) -> DataFrame:
+def publish_tables(spark: SparkSession, store: CuratedStore, database: str | None = None,
+                   buckets: int | None = None) -> DataFrame:
     """Write each curated table sorted by key, register it by name, and register the view.
 
     Each table is written to a fixed folder under the store with overwrite,
-    from the store's versioned input, then registered as an external
-    Parquet table; publishing again replaces both with the same content.
-    Returns (table_name, row_count, column_count) per published name.
+    from the store's versioned input, and registered as an external Parquet
+    table; publishing again replaces both with the same content. The tables
+    joined on the company key are bucketed by it (`buckets`, default the
+    session's shuffle partitions) and sorted by their own key within each
+    bucket. Returns (table_name, row_count, column_count) per published name.
     """
     prefix = f"{database}." if database else ""
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = []
     for name, (df, key) in _published_frames(store).items():
         path = store.path("published", name)
-        df.orderBy(*key).write.mode("overwrite").parquet(path)
         spark.sql(f"DROP TABLE IF EXISTS {prefix}{name}")
-        spark.catalog.createTable(f"{prefix}{name}", path=path, source="parquet")
+        if name in BUCKETED:
+            sort = [BUCKET_COLUMN] + [k for k in key if k != BUCKET_COLUMN]
+            (df.repartition(buckets, BUCKET_COLUMN).write.mode("overwrite").option("path", path)
+             .bucketBy(buckets, BUCKET_COLUMN).sortBy(*sort).format("parquet").saveAsTable(f"{prefix}{name}"))
+        else:
+            df.orderBy(*key).write.mode("overwrite").parquet(path)
+            spark.catalog.createTable(f"{prefix}{name}", path=path, source="parquet")
         rows.append((name, len(df.columns)))
     tables = {name: spark.table(f"{prefix}{name}") for name, _ in rows}
     dims = None
