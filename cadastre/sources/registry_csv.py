@@ -8,9 +8,10 @@ the record text with its quoted spans removed, so quoted ';' do not count.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadastre.operators.joins import join_small
 from cadastre.specs import SPEC_BY_GROUP, TableSpec
 
 CSV_OPTIONS = {"sep": ";", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
@@ -55,8 +56,11 @@ def scan_registry_csv(spark: SparkSession, paths: str | list[str], group: str) -
 
     Files sit in one folder per snapshot; the folder name becomes `snapshot`,
     the file name `source_file` and the record ordinal within the file
-    `row_no`. Quoted newlines need `multiLine`, which reads each file in one
-    task, so numbering records within a file adds no extra skew.
+    `row_no`. Quoted newlines need `multiLine`, which reads each file whole
+    and in order within one task, so the ids given right at the scan are
+    consecutive within a file; the ordinal is the id minus the file's first
+    id. The first ids come from a small per-file aggregate (map-side
+    partial), not from a window that would pull a whole file into one task.
     """
     spec = layout_of(group)
     schema = spec.raw_schema().add("_corrupt_record", "string")
@@ -69,12 +73,13 @@ def scan_registry_csv(spark: SparkSession, paths: str | list[str], group: str) -
         .withColumn("_path", F.col("_metadata.file_path"))
         .withColumn("_seq", F.monotonically_increasing_id())
     )
-    order = Window.partitionBy("_path").orderBy("_seq")
+    firsts = df.groupBy("_path").agg(F.min("_seq").alias("_first"))
+    df = join_small(df, firsts, on="_path", how="inner")
     width = len(spec.raw_columns)
     df = df.select(
         F.element_at(F.split("_path", "/"), -2).alias("snapshot"),
         F.element_at(F.split("_path", "/"), -1).alias("source_file"),
-        F.row_number().over(order).cast("bigint").alias("row_no"),
+        (F.col("_seq") - F.col("_first") + 1).alias("row_no"),
         *spec.raw_columns,
         F.when(F.col("_corrupt_record").isNotNull(), field_count("_corrupt_record")).alias("_n"),
         "_corrupt_record",
