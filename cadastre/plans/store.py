@@ -9,6 +9,7 @@ under the cluster's spark.checkpoint.dir), never a machine-local one.
 
 from __future__ import annotations
 
+import itertools
 import json
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +40,7 @@ class CuratedStore:
         self.base_file_events = base_file_events
         self._run_event_batches: list[str] = []
         self._file_event_batches: list[str] = []
-        self._next_batch = 0
+        self._batch_ids = itertools.count(1)
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
@@ -71,8 +72,7 @@ class CuratedStore:
 
     # Ledger ---------------------------------------------------------------
     def _bump(self) -> int:
-        self._next_batch += 1
-        return self._next_batch
+        return next(self._batch_ids)
 
     def append_run_events(self, rows: list[tuple]) -> None:
         path = self.path("ledger", "run_events", f"b{self._bump():05d}")

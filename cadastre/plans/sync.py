@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +47,11 @@ SYNC_RESULT_SCHEMA = (
 )
 
 
+def label_date(label: str) -> _dt.date:
+    """A 'YYYY-MM' label is its month's first day; 'YYYY-MM-DD' is that day."""
+    return _dt.date.fromisoformat(label if len(label) == 10 else f"{label}-01")
+
+
 def load_group_of(grupo: str) -> str:
     return "Dimensoes" if grupo in DIMENSION_GROUPS else grupo
 
@@ -94,8 +100,7 @@ class Loader:
 
     def loaded_counts(self, label: str) -> dict[str, int]:
         done = loaded_files(self.store.runs(), self.store.files())
-        day = self.spark.range(1).select(snapshot_date(F.lit(label))).collect()[0][0]
-        rows = done.filter(F.col("snapshot_date") == F.lit(day)).collect()
+        rows = done.filter(F.col("snapshot_date") == snapshot_date(F.lit(label))).collect()
         return {r["nome_arquivo"]: int(r["total_registros"] or 0) for r in rows}
 
     def _load_group(self, load_group: str, label: str, names: list[str], all_names: list[str]) -> dict:
@@ -128,7 +133,7 @@ class Loader:
         """Load one snapshot; files already loaded for it are skipped unless forced."""
         run_id, file_id, run_ev, file_ev = self.store.next_ids()
         now = self.load_time
-        day = self.spark.range(1).select(snapshot_date(F.lit(label))).collect()[0][0]
+        day = label_date(label)
         files = self.snapshot_files(label)
         done = {} if force else self.loaded_counts(label)
         result = SyncResult(run_id, label)
@@ -146,11 +151,13 @@ class Loader:
                 else:
                     by_group.setdefault(load_group_of(f.grupo), []).append(f)
             partner_files = [f.name for f in result.files if f.grupo == "Socios"]
-            for load_group, group_files in sorted(by_group.items()):
+
+            def load(item):
+                load_group, group_files = item
                 if load_group not in GROUP_LOADS:
                     for f in group_files:
                         f.status, f.error = "FALHA", f"unknown group {f.grupo}"
-                    continue
+                    return
                 try:
                     counts = self._load_group(load_group, label, [f.name for f in group_files], partner_files)
                     for f in group_files:
@@ -160,6 +167,11 @@ class Loader:
                     log.exception("loading %s of %s failed", load_group, label)
                     for f in group_files:
                         f.status, f.error = "FALHA", str(exc)[:2000]
+
+            # Groups write different tables, so their Spark jobs run side by side;
+            # a failed group only fails its own files.
+            with ThreadPoolExecutor(max_workers=max(1, len(by_group))) as pool:
+                list(pool.map(load, sorted(by_group.items())))
         finally:
             self._record(result, run_id, file_id, run_ev + 2, file_ev, now)
         return result
