@@ -13,13 +13,6 @@ from cadastre.specs import SENTINEL_TOKENS
 
 # Characters removed from both ends of a value: ASCII white space, the
 # separator controls U+001C-U+001F, NEL, NBSP and the other Unicode spaces.
-_BLANKS = (
-    "\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
-    "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}"
-)
-_EDGE_BLANKS = f"^[{_BLANKS}]+|[{_BLANKS}]+$"
-
-# The same characters as text, for SQL that states the rule elsewhere.
 BLANK_CHARACTERS = (
     "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
     + "".join(chr(c) for c in range(0x2000, 0x200B))
@@ -27,7 +20,6 @@ BLANK_CHARACTERS = (
 )
 BLANK_CHARACTERS_SQL = "||".join(f"chr({ord(c)})" for c in BLANK_CHARACTERS)
 BLANK_CLASS_RE2 = "[" + "".join(f"\\x{{{ord(c):x}}}" for c in BLANK_CHARACTERS) + "]"
-_ALL_BLANK = f"^[{_BLANKS}]*$"
 
 
 def col_of(c: Column | str) -> Column:
@@ -35,14 +27,18 @@ def col_of(c: Column | str) -> Column:
 
 
 def strip_text(c: Column | str) -> Column:
-    """Remove leading and trailing white space; NULL stays NULL."""
-    return F.regexp_replace(col_of(c), _EDGE_BLANKS, "")
+    """Remove leading and trailing white space; NULL stays NULL.
+
+    `trim` with an explicit character set strips without a regular
+    expression, which matters when thirty columns are stripped per row.
+    """
+    return F.trim(col_of(c), F.lit(BLANK_CHARACTERS))
 
 
 def is_blank(c: Column | str) -> Column:
     """True when a value is NULL or made only of characters strip_text removes."""
     c = col_of(c)
-    return c.isNull() | c.rlike(_ALL_BLANK)
+    return c.isNull() | (strip_text(c) == "")
 
 
 def nullify_sentinels(c: Column | str) -> Column:
