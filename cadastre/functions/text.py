@@ -41,10 +41,15 @@ def is_blank(c: Column | str) -> Column:
     return c.isNull() | (strip_text(c) == "")
 
 
+# '' and the placeholder tokens as one SQL array literal: building it from a
+# single expression keeps the driver-side plan construction cheap.
+_EMPTY_MARKERS_SQL = "array(" + ", ".join("'" + t.replace("'", "''") + "'" for t in ("", *SENTINEL_TOKENS)) + ")"
+
+
 def nullify_sentinels(c: Column | str) -> Column:
     """'' and the exact placeholder tokens become NULL."""
     c = col_of(c)
-    return F.when(~c.isin("", *SENTINEL_TOKENS), c)
+    return F.when(~F.array_contains(F.expr(_EMPTY_MARKERS_SQL), c), c)
 
 
 def empty_to_null(c: Column | str) -> Column:

@@ -128,10 +128,23 @@ def _tie(columns) -> Column:
     return F.xxhash64(*[F.col(c) for c in columns]).alias("_tie")
 
 
-def _stripped(raw: DataFrame, label: str | None, columns) -> DataFrame:
-    """Rows of one snapshot with every raw column stripped once, plus the missing-key flag."""
+def _wanted(all_columns, columns, always=()) -> list[str]:
+    """The raw columns to clean: all of them, or those asked for plus the ones rules need."""
+    if columns is None:
+        return list(all_columns)
+    keep = set(columns) | set(always)
+    return [c for c in all_columns if c in keep]
+
+
+def _stripped(raw: DataFrame, label: str | None, columns, all_columns=None) -> DataFrame:
+    """Rows of one snapshot with the given raw columns stripped once, plus the missing-key flag.
+
+    The tie-break hash covers every raw column of the layout, so it does not
+    depend on which columns a query keeps.
+    """
+    all_columns = list(all_columns or columns)
     rows = _for_snapshot(raw, label).select(
-        *_meta(), _tie(columns), *[strip_text(c).alias(c) for c in columns]
+        *_meta(), _tie(all_columns), *[strip_text(c).alias(c) for c in columns]
     )
     if "cnpj_basico" in columns:
         k = F.col("cnpj_basico")
@@ -146,16 +159,18 @@ def _finish(cleaned: DataFrame, reason: Column, load_time) -> DataFrame:
     return stamp_lineage(out, load_time)
 
 
-def clean_companies(raw: DataFrame, label: str | None, load_time) -> Load:
+def clean_companies(raw: DataFrame, label: str | None, load_time, columns: list[str] | None = None) -> Load:
     spec = EMPRESAS
     w = spec.widths
-    rows = _stripped(raw, label, spec.raw_columns)
-    rows = rows.withColumns({
-        "cnpj_basico": F.substring(pad_left(F.col("cnpj_basico"), 8), 1, 8),
-        "capital_social": parse_comma_decimal("capital_social"),
-    })
+    required = ("cnpj_basico", "razao_social", "natureza_juridica", "qualificacao_responsavel")
+    cols = _wanted(spec.raw_columns, columns, required)
+    rows = _stripped(raw, label, cols, spec.raw_columns)
+    fixes = {"cnpj_basico": F.substring(pad_left(F.col("cnpj_basico"), 8), 1, 8)}
+    if "capital_social" in cols:
+        fixes["capital_social"] = parse_comma_decimal("capital_social")
+    rows = rows.withColumns(fixes)
     texts = {c: w[c] for c in ("razao_social", "natureza_juridica", "qualificacao_responsavel",
-                               "porte_empresa", "ente_federativo_responsavel")}
+                               "porte_empresa", "ente_federativo_responsavel") if c in cols}
     rows = with_text_chain(rows, texts, first_sentinel_step=False, already_stripped=True)
     reason = first_reason(
         (F.col("_missing_key"), "missing_key"),
@@ -166,34 +181,42 @@ def clean_companies(raw: DataFrame, label: str | None, load_time) -> Load:
         ),
     )
     cleaned = _finish(rows, reason, load_time)
-    return Load("empresas", cleaned, list(spec.raw_columns) + ["snapshot_date", "data_carga"], spec.key)
+    return Load("empresas", cleaned, cols + ["snapshot_date", "data_carga"], spec.key)
 
 
 ESTABLISHMENT_COLUMNS = ["cnpj_completo", *ESTABELECIMENTOS.raw_columns, "snapshot_date", "data_carga"]
 
 
-def clean_establishments(raw: DataFrame, label: str | None, load_time) -> Load:
+def clean_establishments(raw: DataFrame, label: str | None, load_time, columns: list[str] | None = None) -> Load:
     spec = ESTABELECIMENTOS
-    rows = _stripped(raw, label, spec.raw_columns)
     key_parts = ("cnpj_basico", "cnpj_ordem", "cnpj_dv")
+    cols = _wanted(spec.raw_columns, columns, key_parts)
+    rows = _stripped(raw, label, cols, spec.raw_columns)
     rows = rows.withColumns({c: pad_left(F.col(c), spec.widths[c]) for c in key_parts})
     rows = rows.withColumn("cnpj_completo", F.concat(*[F.col(c) for c in key_parts]))
-    rows = with_registry_dates(rows, spec.dates, already_stripped=True)
-    texts = {c: spec.widths[c] for c in spec.raw_columns if c not in key_parts and c not in spec.dates}
-    rows = with_text_chain(rows, texts, already_stripped=True)
+    dates = [c for c in spec.dates if c in cols]
+    if dates:
+        rows = with_registry_dates(rows, dates, already_stripped=True)
+    texts = {c: spec.widths[c] for c in cols if c not in key_parts and c not in spec.dates}
+    if texts:
+        rows = with_text_chain(rows, texts, already_stripped=True)
     reason = first_reason(
         (F.col("_missing_key"), "missing_key"),
         (F.col("cnpj_completo").isNull() | (F.length("cnpj_completo") != 14), "bad_key_length"),
     )
     cleaned = _finish(rows, reason, load_time)
-    return Load("estabelecimentos", cleaned, ESTABLISHMENT_COLUMNS, spec.key)
+    curated = [c for c in ESTABLISHMENT_COLUMNS if c in cols or c in ("cnpj_completo", "snapshot_date", "data_carga")]
+    return Load("estabelecimentos", cleaned, curated, spec.key)
 
 
-def clean_tax_elections(raw: DataFrame, label: str | None, load_time) -> Load:
+def clean_tax_elections(raw: DataFrame, label: str | None, load_time, columns: list[str] | None = None) -> Load:
     spec = SIMPLES
-    rows = _stripped(raw, label, spec.raw_columns)
+    cols = _wanted(spec.raw_columns, columns, ("cnpj_basico", "opcao_pelo_simples", "opcao_mei"))
+    rows = _stripped(raw, label, cols, spec.raw_columns)
     rows = rows.withColumn("cnpj_basico", pad_left(F.col("cnpj_basico"), 8))
-    rows = with_registry_dates(rows, spec.dates, already_stripped=True)
+    dates = [c for c in spec.dates if c in cols]
+    if dates:
+        rows = with_registry_dates(rows, dates, already_stripped=True)
     flags = ("opcao_pelo_simples", "opcao_mei")
     rows = rows.withColumns({c: nullify_sentinels(c) for c in flags})
     rows = rows.withColumns({c: scrub_control_chars(c) for c in flags})
@@ -207,7 +230,7 @@ def clean_tax_elections(raw: DataFrame, label: str | None, load_time) -> Load:
         ),
     )
     cleaned = _finish(rows, reason, load_time)
-    return Load("simples", cleaned, list(spec.raw_columns) + ["snapshot_date", "data_carga"], spec.key)
+    return Load("simples", cleaned, cols + ["snapshot_date", "data_carga"], spec.key)
 
 
 PARTNER_COLUMNS = ["id_socio", *SOCIOS.raw_columns, "snapshot_date", "data_carga"]

@@ -60,10 +60,20 @@ class Curated:
         from cadastre.operators.view import company_view, view_needs
 
         needs = view_needs(columns)
+        pruned = columns is not None
         empty = self.spark.createDataFrame([], "cnpj_basico string")
-        companies = self.companies.table_of(needs["companies"]) if needs["companies"] else empty
-        tax = self.tax_options.table_of(needs["tax_options"]) if needs["tax_options"] else empty
+        companies = tax = empty
+        if needs["companies"]:
+            load = clean_companies(self.raw("company_rows"), self.label, self.load_time,
+                                   needs["companies"] if pruned else None)
+            companies = load.table_of(needs["companies"])
+        if needs["tax_options"]:
+            load = clean_tax_elections(self.raw("tax_option_rows"), self.label, self.load_time,
+                                       needs["tax_options"] if pruned else None)
+            tax = load.table_of(needs["tax_options"])
         dims = self.dimensions.table_of(["table_name", "codigo", "descricao"]) if needs["descriptions"] else None
+        est_load = clean_establishments(self.raw("establishment_rows"), self.label, self.load_time,
+                                        needs["establishments"] if pruned else None)
         return company_view(
-            self.establishments.table_of(needs["establishments"]), companies, tax, dims, columns=columns,
+            est_load.table_of(needs["establishments"]), companies, tax, dims, columns=columns,
         )
