@@ -67,6 +67,105 @@ downloads AS (
     FROM download_events GROUP BY snapshot_date, nome_arquivo
 )"""
 
+_RUN_LEDGER_CTE = """
+first_starts AS (
+    SELECT id_execucao, min(event_id) AS start_id FROM run_events WHERE kind = 'start' GROUP BY id_execucao
+),
+opened AS (
+    SELECT e.id_execucao, e.event_id AS start_id, e.event_time AS inicio, e.snapshot_date AS run_date
+    FROM run_events AS e JOIN first_starts AS f ON f.id_execucao = e.id_execucao AND f.start_id = e.event_id
+),
+live AS (
+    SELECT e.*, o.run_date, o.inicio
+    FROM run_events AS e JOIN opened AS o ON o.id_execucao = e.id_execucao
+    WHERE e.event_id >= o.start_id AND (e.kind <> 'start' OR e.event_id = o.start_id)
+),
+forced AS (SELECT event_id AS f_id, event_time AS f_time, run_date FROM live WHERE kind = 'start' AND force),
+marked AS (
+    SELECT l.id_execucao, l.event_id, l.run_date,
+           CASE WHEN l.kind = 'start' THEN TRUE ELSE l.status = 'EM_EXECUCAO' END AS running,
+           (SELECT min(n.event_id) FROM live AS n WHERE n.id_execucao = l.id_execucao AND n.event_id > l.event_id)
+               AS next_own,
+           (SELECT min(f.f_id) FROM forced AS f WHERE f.run_date = l.run_date AND f.f_id > l.event_id) AS next_force
+    FROM live AS l
+),
+stops AS (
+    SELECT m.id_execucao, m.next_force AS event_id, f.f_time AS event_time
+    FROM marked AS m JOIN forced AS f ON f.f_id = m.next_force
+    WHERE m.running AND (m.next_own IS NULL OR m.next_force < m.next_own)
+),
+steps AS (
+    SELECT id_execucao, event_id, event_time, kind,
+           CASE WHEN kind = 'start' THEN 'EM_EXECUCAO' ELSE status END AS status,
+           total_arquivos, arquivos_processados, arquivos_falha, total_registros, erro_mensagem
+    FROM live
+    UNION ALL
+    SELECT id_execucao, event_id, event_time, 'stop', 'FALHA', NULL, NULL, NULL, NULL, 'Interrompida por --force'
+    FROM stops
+),
+folded AS (
+    SELECT id_execucao,
+           arg_max(status, event_id) AS status,
+           arg_max(total_arquivos, event_id) FILTER (WHERE kind = 'update' AND total_arquivos IS NOT NULL)
+               AS total_arquivos,
+           arg_max(arquivos_processados, event_id)
+               FILTER (WHERE kind = 'update' AND arquivos_processados IS NOT NULL) AS arquivos_processados,
+           arg_max(arquivos_falha, event_id) FILTER (WHERE kind = 'update' AND arquivos_falha IS NOT NULL)
+               AS arquivos_falha,
+           arg_max(total_registros, event_id) FILTER (WHERE kind = 'update' AND total_registros IS NOT NULL)
+               AS total_registros,
+           arg_max(left(erro_mensagem, 4000), event_id)
+               FILTER (WHERE kind <> 'start' AND erro_mensagem IS NOT NULL AND erro_mensagem <> '') AS erro_mensagem,
+           arg_max(event_time, event_id)
+               FILTER (WHERE kind = 'stop' OR (kind = 'update' AND status IN ('SUCESSO', 'FALHA', 'CANCELADO')))
+               AS data_fim_execucao,
+           arg_max(event_time, event_id) FILTER (WHERE kind = 'update' AND status IN ('SUCESSO', 'FALHA', 'CANCELADO'))
+               AS last_final
+    FROM steps GROUP BY id_execucao
+),
+run_ledger AS (
+    SELECT o.id_execucao, o.run_date AS snapshot_date, f.status, o.inicio AS data_inicio_execucao,
+           f.data_fim_execucao, f.total_arquivos, f.arquivos_processados, f.arquivos_falha, f.total_registros,
+           CAST(round_even((epoch_us(f.last_final) - epoch_us(o.inicio)) / 1000000.0, 0) AS INTEGER)
+               AS duracao_segundos,
+           f.erro_mensagem
+    FROM opened AS o JOIN folded AS f ON f.id_execucao = o.id_execucao
+)"""
+
+# The run ledger, with forced stops, and the reports read from it, stated in SQL.
+RUN_LEDGER_SQL = "WITH" + _RUN_LEDGER_CTE + " SELECT * FROM run_ledger"
+RECENT_RUNS_SQL = "WITH" + _RUN_LEDGER_CTE + """
+SELECT * FROM run_ledger ORDER BY data_inicio_execucao DESC, id_execucao DESC LIMIT 5"""
+RUN_STATUS_SQL = "WITH" + _RUN_LEDGER_CTE + "," + _FILE_LEDGER_CTE + """,
+latest AS (SELECT * FROM run_ledger ORDER BY data_inicio_execucao DESC, id_execucao DESC LIMIT 1)
+SELECT r.id_execucao, r.status AS run_status, r.data_inicio_execucao, r.data_fim_execucao,
+       CASE WHEN f.id_arquivo IS NOT NULL THEN
+           CAST(row_number() OVER (ORDER BY f.data_inicio NULLS LAST, f.id_arquivo NULLS LAST) AS INTEGER) END
+           AS file_order,
+       f.id_arquivo, f.grupo_arquivo, f.nome_arquivo, f.status, f.data_inicio, f.data_fim, f.total_registros,
+       f.registros_invalidos, f.erro_mensagem
+FROM latest AS r LEFT JOIN file_ledger AS f ON f.id_execucao = r.id_execucao"""
+SNAPSHOTS_NEEDING_SYNC_SQL = "WITH" + _RUN_LEDGER_CTE + """,
+hrefs AS (
+    SELECT unnest(regexp_extract_all(body, '<(?:[A-Za-z_][A-Za-z0-9_.-]*:)?href>([^<]*)</', 1)) AS href
+    FROM listing_pages
+    WHERE source = 'primary'
+      AND NOT regexp_full_match(regexp_extract(rtrim(url, '/'), '([^/]*)$', 1), '[0-9]{4}-[0-9]{2}(-[0-9]{2})?')
+),
+labels AS (
+    SELECT DISTINCT regexp_extract(rtrim(href, '/'), '([^/]*)$', 1) AS label FROM hrefs
+),
+dates AS (
+    SELECT TRY_CAST(CASE WHEN length(label) = 7 THEN label || '-01' ELSE label END AS DATE) AS snapshot_date
+    FROM labels WHERE regexp_full_match(label, '[0-9]{4}-[0-9]{2}(-[0-9]{2})?')
+    UNION SELECT snapshot_date FROM run_ledger
+)
+SELECT d.snapshot_date,
+       CASE WHEN bool_or(r.status = 'SUCESSO') THEN 'done' WHEN bool_or(r.status = 'EM_EXECUCAO') THEN 'busy'
+            ELSE 'pending' END AS state
+FROM dates AS d LEFT JOIN run_ledger AS r ON r.snapshot_date = d.snapshot_date
+WHERE d.snapshot_date IS NOT NULL
+GROUP BY d.snapshot_date"""
 FILE_LEDGER_SQL = "WITH" + _FILE_LEDGER_CTE + " SELECT * FROM file_ledger"
 UPSERT_DOWNLOADS_SQL = "WITH" + _DOWNLOADS_CTE + " SELECT * FROM downloads"
 LOADED_FILES_SQL = "WITH" + _FILE_LEDGER_CTE + "," + _RUNS_CTE + "," + _LOADED_CTE + " SELECT * FROM loaded"

@@ -207,8 +207,14 @@ def loaded_files(runs: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def snapshot_states(runs: DataFrame, snapshot_dates: DataFrame, force: bool = False) -> DataFrame:
-    """Per snapshot date: 'done', 'busy' or 'pending'; everything is pending when forced."""
-    dates = snapshot_dates.select("snapshot_date").unionByName(runs.select("snapshot_date")).distinct()
+    """Per snapshot date: 'done', 'busy' or 'pending'; everything is pending when forced.
+
+    A run whose start named no date belongs to no snapshot and adds no row.
+    """
+    dates = (
+        snapshot_dates.select("snapshot_date").unionByName(runs.select("snapshot_date"))
+        .filter(F.col("snapshot_date").isNotNull()).distinct()
+    )
     flags = runs.groupBy("snapshot_date").agg(
         F.bool_or(F.col("status") == "SUCESSO").alias("_done"),
         F.bool_or(F.col("status") == "EM_EXECUCAO").alias("_busy"),
