@@ -69,6 +69,143 @@ FROM stems
 """
 
 
+_TAG = "(?:[A-Za-z_][A-Za-z0-9_.-]*:)?"
+_WEBDAV_ENTRIES_CTE = rf"""
+dav_pages AS (
+    SELECT source, url AS page_url, body FROM listing_pages
+    WHERE source = 'primary' AND regexp_matches(url, '/[0-9]{{4}}-[0-9]{{2}}(-[0-9]{{2}})?/$')
+), dav_responses AS (
+    SELECT source, page_url, unnest(regexp_extract_all(body, '(?s)<{_TAG}response>(.*?)</{_TAG}response>', 1)) AS r
+    FROM dav_pages
+), dav_fields AS (
+    SELECT source, page_url,
+           regexp_extract(r, '<{_TAG}href>([^<]*)</', 1) AS href,
+           NULLIF(regexp_extract(r, '<{_TAG}getcontentlength>([^<]*)</', 1), '') AS size_text,
+           NULLIF(regexp_extract(r, '<{_TAG}getlastmodified>([^<]*)</', 1), '') AS time_text
+    FROM dav_responses
+), dav_named AS (
+    SELECT *, coalesce(url_decode(replace(regexp_extract(rtrim(href, '/'), '([^/]*)$', 1), '+', '%2B')),
+                       regexp_extract(rtrim(href, '/'), '([^/]*)$', 1)) AS name
+    FROM dav_fields
+), webdav_entries AS (
+    SELECT source, page_url, name, page_url || name AS url, replace(name, '.zip', '') AS stem,
+           CASE WHEN regexp_full_match(trim(size_text), '[0-9]+') THEN TRY_CAST(trim(size_text) AS BIGINT) END
+               AS size_bytes,
+           time_text,
+           try_strptime(regexp_extract(trim(time_text),
+                        '^[A-Za-z]{{3}}, ([0-9]{{2}} [A-Za-z]{{3}} [0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}) [A-Za-z]+$', 1),
+                        '%d %b %Y %H:%M:%S') AS last_modified
+    FROM dav_named WHERE ends_with(name, '.zip')
+)"""
+
+
+def _html_entries_sql() -> str:
+    from cadastre.functions.text import BLANK_CHARACTERS_SQL
+
+    strip = "trim({x}, " + BLANK_CHARACTERS_SQL + ")"
+    cell_time = strip.replace("{x}", "cells[3]")
+    cell_size = strip.replace("{x}", "cells[4]")
+    return rf"""
+pages AS (
+    SELECT source, url AS page_url, body,
+           regexp_extract(body, '(?is)<pre[^>]*>(.*?)</pre>', 1) AS pre
+    FROM listing_pages
+    WHERE source = 'mirror' AND regexp_matches(url, '/[0-9]{{4}}-[0-9]{{2}}(-[0-9]{{2}})?/$')
+), pre_links AS (
+    SELECT source, page_url,
+           unnest(regexp_extract_all(pre, '(?i)<a\s[^>]*href="([^"]*)"[^>]*>.*?</a>([^
+]*)', 1)) AS href,
+           unnest(regexp_extract_all(pre, '(?i)<a\s[^>]*href="([^"]*)"[^>]*>.*?</a>([^
+]*)', 2)) AS rest
+    FROM pages
+), pre_items AS (
+    SELECT source, page_url, href,
+           NULLIF(regexp_extract(rest, '([0-9]+(?:\.[0-9]+)?[ 	]*[KkMmGg])(?:[^A-Za-z]|$)', 1), '') AS size_text,
+           NULLIF(regexp_extract(rest, '([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}})', 1), '') AS time_text
+    FROM pre_links WHERE ends_with(href, '.zip')
+), table_rows AS (
+    SELECT source, page_url, regexp_extract_all(row_html, '(?is)<td[^>]*>(.*?)</td>', 1) AS cells
+    FROM (SELECT source, page_url, unnest(regexp_extract_all(body, '(?is)<tr[^>]*>(.*?)</tr>', 1)) AS row_html
+          FROM pages) AS r
+), row_items AS (
+    SELECT source, page_url, regexp_extract(cells[2], '(?i)href="([^"]*)"', 1) AS href,
+           {cell_size} AS size_text, {cell_time} AS time_text
+    FROM table_rows
+    WHERE len(cells) >= 4 AND ends_with(regexp_extract(cells[2], '(?i)href="([^"]*)"', 1), '.zip')
+), items AS (
+    SELECT * FROM pre_items
+    UNION ALL
+    SELECT * FROM row_items WHERE page_url NOT IN (SELECT page_url FROM pre_items)
+), html_entries AS (
+    SELECT source, page_url, name, rtrim(page_url, '/') || '/' || name AS url, stem, size_text, time_text,
+           regexp_extract({strip.replace('{x}', 'size_text')},
+                          '^([0-9]+[.]?[0-9]*|[.][0-9]+)[ 	]*([KkMmGg]?)$', ['n', 'u']) AS sz,
+           {strip.replace('{x}', 'time_text')} AS tt
+    FROM (SELECT *, regexp_extract(href, '([^/]*)$', 1) AS name,
+                 replace(regexp_extract(href, '([^/]*)$', 1), '.zip', '') AS stem FROM items) AS n
+)"""
+
+
+_CLASSES = """
+       CASE WHEN regexp_full_match(stem, '(Empresas|Estabelecimentos|Socios)[0-9]+')
+            THEN regexp_extract(stem, '^(Empresas|Estabelecimentos|Socios)', 1) ELSE stem END AS grupo,
+       CASE WHEN regexp_full_match(stem, '(Empresas|Estabelecimentos|Socios)[0-9]+')
+            THEN TRY_CAST(regexp_extract(stem, '([0-9]+)$', 1) AS INTEGER) END AS partition"""
+_HTML_SIZE = """
+       CASE WHEN sz.n <> '' THEN CAST(floor(TRY_CAST(sz.n AS DECIMAL(38,10)) *
+            CASE upper(sz.u) WHEN 'K' THEN 1024 WHEN 'M' THEN 1048576 WHEN 'G' THEN 1073741824 ELSE 1 END) AS BIGINT)
+       END AS size_bytes"""
+_HTML_TIME = """
+       coalesce(
+           CASE WHEN regexp_full_match(tt, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}')
+                THEN try_strptime(tt, '%Y-%m-%d %H:%M') END,
+           CASE WHEN regexp_full_match(tt, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}')
+                THEN try_strptime(tt, '%Y-%m-%dT%H:%M') END,
+           try_strptime(regexp_extract(tt, '^[A-Za-z]{3}, ([0-9]{2} [A-Za-z]{3} [0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}) [A-Za-z]+$', 1),
+                        '%d %b %Y %H:%M:%S')) AS last_modified"""
+
+# Manifest rows of both servers' folder listings, their size and time texts, the
+# volume per folder, the source preferred per folder and the folders each root
+# lists, stated in SQL with regular expressions over the fetched pages.
+MANIFEST_FROM_WEBDAV_SQL = ("WITH " + _WEBDAV_ENTRIES_CTE + " SELECT page_url, name, url," + _CLASSES
+                            + ", size_bytes, last_modified FROM webdav_entries")
+MANIFEST_FROM_HTML_SQL = ("WITH " + _html_entries_sql() + " SELECT page_url, name, url," + _CLASSES + ","
+                          + _HTML_SIZE + "," + _HTML_TIME + " FROM html_entries")
+MANIFEST_SIZES_SQL = ("WITH " + _html_entries_sql() + " SELECT page_url, name, size_text," + _HTML_SIZE
+                      + " FROM html_entries")
+_BOTH = ("WITH " + _WEBDAV_ENTRIES_CTE + ", " + _html_entries_sql() + """,
+all_entries AS (
+    SELECT source, page_url, name, url, stem, size_bytes, time_text, last_modified FROM webdav_entries
+    UNION ALL
+    SELECT source, page_url, name, url, stem,""" + _HTML_SIZE + ", time_text," + _HTML_TIME + """ FROM html_entries
+), labelled AS (SELECT *, regexp_extract(rtrim(page_url, '/'), '([^/]*)$', 1) AS snapshot_label FROM all_entries)""")
+MANIFEST_TIMESTAMPS_SQL = _BOTH + " SELECT page_url, name, time_text, last_modified FROM labelled"
+SNAPSHOT_VOLUME_SQL = _BOTH + """
+SELECT source, snapshot_label, COUNT(*) AS files, CAST(coalesce(sum(coalesce(size_bytes, 0)), 0) AS BIGINT) AS total_bytes
+FROM labelled GROUP BY source, snapshot_label"""
+PREFER_PRIMARY_SOURCE_SQL = _BOTH + """
+SELECT snapshot_label, source, name, url,""" + _CLASSES + """, size_bytes, last_modified FROM labelled
+WHERE source = 'primary'
+   OR snapshot_label NOT IN (SELECT snapshot_label FROM labelled WHERE source = 'primary')"""
+LIST_SNAPSHOTS_SQL = rf"""
+WITH roots AS (
+    SELECT source, body FROM listing_pages
+    WHERE NOT regexp_full_match(regexp_extract(rtrim(url, '/'), '([^/]*)$', 1), '[0-9]{{4}}-[0-9]{{2}}(-[0-9]{{2}})?')
+), hrefs AS (
+    SELECT source, unnest(regexp_extract_all(body, '<{_TAG}href>([^<]*)</', 1)) AS href
+    FROM roots WHERE source = 'primary'
+    UNION ALL
+    SELECT source, unnest(regexp_extract_all(body, '(?i)<a\s[^>]*href="([^"]*)"', 1)) FROM roots WHERE source <> 'primary'
+), labels AS (
+    SELECT source, coalesce(url_decode(replace(regexp_extract(rtrim(href, '/'), '([^/]*)$', 1), '+', '%2B')),
+                            regexp_extract(rtrim(href, '/'), '([^/]*)$', 1)) AS snapshot_label
+    FROM hrefs
+)
+SELECT DISTINCT source, snapshot_label FROM labels
+WHERE regexp_full_match(snapshot_label, '[0-9]{{4}}-[0-9]{{2}}(-[0-9]{{2}})?')
+"""
+
+
 def manifest_sizes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size texts of the mirror indexes parsed into bytes."""
     return listings.html_entries(_pages(spark, tables_dir)).select("page_url", "name", "size_text", "size_bytes")
