@@ -206,6 +206,62 @@ WHERE regexp_full_match(snapshot_label, '[0-9]{{4}}-[0-9]{{2}}(-[0-9]{{2}})?')
 """
 
 
+def _build_manifest_sql(request: str | None) -> str:
+    """The manifest of one requested label: primary folder first, else the mirror's."""
+    from cadastre.functions.text import BLANK_CHARACTERS_SQL
+
+    q = "NULL" if request is None else "'" + request.replace("'", "''") + "'"
+    stripped = f"trim({q}, {BLANK_CHARACTERS_SQL})"
+    q2 = f"regexp_replace({stripped}, '/$', '')"
+    offered = LIST_SNAPSHOTS_SQL.strip().replace("SELECT DISTINCT source, snapshot_label FROM labels",
+                                                 ", offered AS (SELECT DISTINCT source, snapshot_label FROM labels")
+    offered = offered.replace("WITH roots AS", "roots AS", 1) + ")"
+    return _BOTH + ", " + offered + f""",
+resolved AS (
+    SELECT source,
+           CASE WHEN {q} IS NULL OR {stripped} = '' THEN max(snapshot_label)
+                WHEN bool_or(snapshot_label = {q2}) THEN {q2}
+                WHEN regexp_full_match({q2}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                     AND bool_or(snapshot_label = substring({q2}, 1, 7)) THEN substring({q2}, 1, 7)
+                WHEN regexp_full_match({q2}, '[0-9]{{4}}-[0-9]{{2}}')
+                     THEN max(snapshot_label) FILTER (WHERE starts_with(snapshot_label, {q2} || '-'))
+           END AS label
+    FROM offered GROUP BY source
+), primary_rows AS (
+    SELECT l.* FROM labelled AS l JOIN resolved AS r ON r.source = 'primary' AND l.source = 'primary'
+      AND l.snapshot_label = r.label
+), mirror_rows AS (
+    SELECT l.* FROM labelled AS l JOIN resolved AS r ON r.source = 'mirror' AND l.source = 'mirror'
+      AND l.snapshot_label = r.label
+), chosen AS (
+    SELECT * FROM primary_rows
+    UNION ALL
+    SELECT * FROM mirror_rows WHERE NOT EXISTS (SELECT 1 FROM primary_rows)
+), manifest AS (
+    SELECT snapshot_label, source, name, url, {_CLASSES.strip()}, size_bytes, last_modified FROM chosen
+)"""
+
+
+BUILD_MANIFEST_SQL = _build_manifest_sql(None) + " SELECT * FROM manifest"
+SELECT_FILES_SQL = (_build_manifest_sql("2025-12")
+                    + " SELECT * FROM manifest WHERE lower(grupo) IN ('empresas', 'simples')")
+
+
+def _pending_files_sql(label: str) -> str:
+    from cadastre.jobs.ledger import _FILE_LEDGER_CTE, _LOADED_CTE, _RUNS_CTE
+
+    return (_build_manifest_sql(label) + "," + _FILE_LEDGER_CTE + "," + _RUNS_CTE + "," + _LOADED_CTE + """
+SELECT m.* FROM manifest AS m
+WHERE NOT EXISTS (
+    SELECT 1 FROM loaded AS l
+    WHERE l.nome_arquivo = m.name
+      AND l.snapshot_date = TRY_CAST(CASE WHEN length(m.snapshot_label) = 7 THEN m.snapshot_label || '-01'
+                                          ELSE m.snapshot_label END AS DATE))""")
+
+
+PENDING_FILES_SQL = _pending_files_sql("2025-12")
+
+
 def manifest_sizes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size texts of the mirror indexes parsed into bytes."""
     return listings.html_entries(_pages(spark, tables_dir)).select("page_url", "name", "size_text", "size_bytes")
