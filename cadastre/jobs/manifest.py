@@ -262,6 +262,28 @@ WHERE NOT EXISTS (
 PENDING_FILES_SQL = _pending_files_sql("2025-12")
 
 
+def _reusable_artifacts_sql(label: str) -> str:
+    from cadastre.functions.text import BLANK_CHARACTERS_SQL
+
+    pending = _pending_files_sql(label).replace("\nSELECT m.* FROM manifest AS m", ",\npending AS (SELECT m.* FROM manifest AS m", 1) + ")"
+    blank = f"(cnpj_basico IS NULL OR trim(cnpj_basico, {BLANK_CHARACTERS_SQL}) = '')"
+    staged = " UNION ALL ".join(
+        f"SELECT source_file, {blank} AS blank FROM {t} WHERE snapshot = '{label}'"
+        for t in ("establishment_rows", "company_rows", "partner_rows", "tax_option_rows")
+    ) + f" UNION ALL SELECT source_file, FALSE FROM code_rows WHERE snapshot = '{label}'"
+    return pending + f""",
+staged AS (
+    SELECT source_file, COUNT(*) FILTER (WHERE NOT blank) AS rows_written, COUNT(*) FILTER (WHERE blank) AS rows_rejected
+    FROM ({staged}) AS s GROUP BY source_file
+)
+SELECT p.name, CASE WHEN s.source_file IS NOT NULL THEN 'reuse' ELSE 'process' END AS action,
+       s.rows_written, s.rows_rejected
+FROM pending AS p LEFT JOIN staged AS s ON s.source_file = p.name"""
+
+
+REUSABLE_ARTIFACTS_SQL = _reusable_artifacts_sql("2025-12")
+
+
 def manifest_sizes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size texts of the mirror indexes parsed into bytes."""
     return listings.html_entries(_pages(spark, tables_dir)).select("page_url", "name", "size_text", "size_bytes")
