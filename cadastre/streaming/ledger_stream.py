@@ -35,8 +35,13 @@ def _apply_batch(state_dir: str):
         events = events.dropDuplicates(["event_id"])
         touched_runs = batch.select("id_execucao").distinct()
         starts = events.filter(F.col("kind") == "start").select("id_execucao", F.col("snapshot_date").alias("_d"))
-        touched_dates = starts.join(touched_runs, "id_execucao", "left_semi").select("_d").distinct()
-        runs_of_dates = starts.join(touched_dates, "_d", "left_semi").select("id_execucao")
+        touched_dates = (
+            starts.join(touched_runs, "id_execucao", "left_semi").select(F.col("_d").alias("_t")).distinct()
+        )
+        # A run whose start named no date is its own NULL group, so match dates null-safely.
+        runs_of_dates = starts.join(
+            touched_dates, starts["_d"].eqNullSafe(touched_dates["_t"]), "left_semi"
+        ).select("id_execucao")
         affected = events.join(runs_of_dates, "id_execucao", "left_semi")
         state = run_ledger(affected)
         if state.limit(1).count() == 0:
