@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastre.llm import importance, packing, spot_signatures, token_counts, token_files, toxicity, url_rules, warc
+from cadastre.llm import decontamination, importance, packing, shingle_join, spot_signatures, token_counts, token_files, toxicity, url_rules, warc
 from cadastre.session import new_work_dir
 from cadastre.tables import read_table
 
@@ -73,3 +73,15 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which site rule decides on each page's URL, and its verdict."""
     return url_rules.judge_urls(read_table(spark, tables_dir, "pages"), SITE_RULES)
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents connected by at least 85 % equal shingles of four words."""
+    docs, folder = read_table(spark, tables_dir, "documents"), new_work_dir(spark, "near-duplicates")
+    return shingle_join.near_duplicates(docs, folder, shingle_join.Similarity(words=4, percent=85)).drop("class_key")
+
+
+def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where documents hold items of the benchmark."""
+    docs, benchmark = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
+    return decontamination.find_leaks(docs, benchmark, new_work_dir(spark, "leaks")).drop("row_key")
