@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cadastre.llm.sieve import fetch
+
 BITS = 64
 _LANE = 16  # bits of a counter; four counters share a long
 
@@ -94,7 +96,7 @@ def find_leaks(
     windows = stored(found.join(grams, "gram").select("row_key", start, "size").distinct(), "windows")
 
     hit = windows.groupBy("row_key").agg(F.collect_set(F.struct("start", "size")).alias("windows"))
-    texts = keyed.join(hit, "row_key").dropDuplicates(["row_key"]).withColumn("all_words", words_of(F.col("text")))
+    texts = fetch(keyed, hit, "row_key").dropDuplicates(["row_key"]).withColumn("all_words", words_of(F.col("text")))
     cut = texts.select("row_key", "doc_id", "all_words", F.explode("windows").alias("w"))
     cut = stored(cut.select("row_key", "doc_id", "w.*", F.slice("all_words", F.col("w.start") + 1, F.col("w.size")).alias("words")), "window_words")
 

@@ -22,12 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadastre.llm.components import components
+from cadastre.llm.sieve import fetch
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _COUNTERS = 1 << 20
 _BLOCK = 1 << 14
-_SPREAD = 16
-SET_SCHEMA = "doc_id bigint, key bigint, n int, prefix array<bigint>, spread array<int>"
+SET_SCHEMA = "doc_id bigint, key bigint, n int, prefix array<bigint>, spread bigint"
 
 
 @dataclass(frozen=True)
@@ -64,6 +64,13 @@ def shingles(text: str, words: int) -> np.ndarray:
     return np.unique(mixed)
 
 
+def class_key(grams: np.ndarray) -> int | None:
+    """A 64-bit hash of the whole set; null for an empty one."""
+    if len(grams):
+        return int.from_bytes(hashlib.blake2b(grams.tobytes(), digest_size=8).digest(), "little", signed=True)
+    return None
+
+
 def shingle_counters(docs: DataFrame, words: int) -> np.ndarray:
     """How many documents have a shingle, in hashed counters of fixed number.
 
@@ -75,7 +82,7 @@ def shingle_counters(docs: DataFrame, words: int) -> np.ndarray:
         total, pack = np.zeros(_COUNTERS, np.int64), zstandard.ZstdCompressor(level=1).compress
         for batch in batches:
             for text in batch.column(0):
-                total += 0 if not text.as_py() else np.bincount((shingles(text.as_py(), words) % np.uint64(_COUNTERS)).astype(np.int64), minlength=_COUNTERS)
+                np.add.at(total, (shingles(text.as_py(), words) % np.uint64(_COUNTERS)).astype(np.int64), 1)
         yield blocks({i: total[i * _BLOCK : (i + 1) * _BLOCK] for i in range(_COUNTERS // _BLOCK)}, pack)
 
     def blocks(sums: dict, pack) -> pa.RecordBatch:
@@ -110,11 +117,12 @@ def shingle_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
             for text in batch.column(1):
                 grams = shingles(text.as_py(), similarity.words)
                 order = np.lexsort((grams, counters.value[(grams % np.uint64(_COUNTERS)).astype(np.int64)]))
-                keys.append(int.from_bytes(hashlib.blake2b(grams.tobytes(), digest_size=8).digest(), "little", signed=True) if len(grams) else None)
+                keys.append(class_key(grams))
                 sizes.append(len(grams))
                 prefixes.append(grams[order[: similarity.prefix(len(grams))]].view(np.int64))
-                spreads.append(np.bincount((grams >> np.uint64(60)).astype(np.int64), minlength=_SPREAD))
-            columns = [batch.column(0), pa.array(keys, pa.int64()), pa.array(sizes, pa.int32()), pa.array(prefixes, pa.list_(pa.int64())), pa.array(spreads, pa.list_(pa.int32()))]
+                # shingles in each eighth of the hash range, up to 127, one byte each
+                spreads.append(int.from_bytes(np.bincount((grams >> np.uint64(61)).astype(np.int64), minlength=8).clip(max=127).astype(np.uint8).tobytes(), "little"))
+            columns = [batch.column(0), pa.array(keys, pa.int64()), pa.array(sizes, pa.int32()), pa.array(prefixes, pa.list_(pa.int64())), pa.array(spreads, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "key", "n", "prefix", "spread"])
 
     return docs.select("doc_id", "text").mapInArrow(describe, SET_SCHEMA)
@@ -125,7 +133,8 @@ def _may_be_alike(percent: int) -> F.Column:
     need = F.expr(f"ceil({percent} * (l.n + r.n) / {100 + percent})")
     length = F.expr(f"100 * least(l.n, r.n) >= {percent} * greatest(l.n, r.n)")
     position = F.expr("least(l.n - l.pos, r.n - r.pos)") >= need
-    apart = F.expr("aggregate(zip_with(l.spread, r.spread, (x, y) -> abs(x - y)), 0, (s, x) -> s + x)")
+    byte = "(shiftright({}.spread, {}) & 127)"
+    apart = F.expr(" + ".join(f"abs({byte.format('l', i)} - {byte.format('r', i)})" for i in range(0, 64, 8)))
     return length & position & (apart <= F.expr("l.n + r.n") - 2 * need)
 
 
@@ -133,15 +142,15 @@ def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are alike enough."""
     left, right = (sets.select(F.col("key").alias(k), F.col("grams").alias(f"{k}_grams")) for k in "ab")
     common = F.size(F.array_intersect("a_grams", "b_grams"))
-    union = F.size("a_grams") + F.size("b_grams") - common
-    return pairs.join(left, "a").join(right, "b").where(100 * common >= percent * union).select("a", "b")
+    both = pairs.join(left, "a").join(right, "b").select("a", "b", common.alias("common"), (F.size("a_grams") + F.size("b_grams")).alias("sum"))
+    return both.where(f"100 * common >= {percent} * (sum - common)").select("a", "b")
 
 
 def near_duplicates(
     docs: DataFrame,
     folder: str,
     similarity: Similarity = Similarity(),
-    star_rounds: int = 2,
+    hubs: int = 2,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -160,43 +169,53 @@ def near_duplicates(
         frame.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    rows = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    nobody = -(2**63)  # stands for a null id, which could not be looked up
+    rows = docs.select(
+        F.coalesce(F.col(id_column).cast("bigint"), F.lit(nobody)).alias("doc_id"),
+        F.coalesce(F.col(text_column), F.lit("")).alias("text"),
+    )
     described = stored(shingle_sets(rows, similarity), "sets")
     members = described.select("doc_id", "key", "n")
 
-    # Where two or more classes meet: their rarest shingles, with position and set size.
+    # Where two or more classes meet: the classes that share one of their rarest shingles.
     classes = described.where("key is not null").dropDuplicates(["key"])
-    first = classes.select("key", "n", "spread", F.posexplode("prefix").alias("pos", "gram"))
+    first = classes.select("key", F.posexplode("prefix").alias("pos", "gram"))
     shared = first.groupBy("gram").agg(F.count("*").alias("times")).where("times > 1").select("gram")
-    meetings = stored(first.join(shared, "gram"), "meetings")
-
-    # One document of each class that meets another gives the class's whole set.
-    wanted = members.join(meetings.select("key").distinct(), "key", "left_semi").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
-    sets = stored(_whole_sets(rows.join(wanted, "doc_id"), similarity.words), "grams")
-
-    links = spark.createDataFrame([], "a bigint, b bigint")
-    roots = spark.createDataFrame([], "node bigint, root bigint")
-    for number in range(star_rounds + 1):
-        placed = meetings.join(roots, meetings["key"] == roots["node"], "left").select(
-            "gram", "key", "n", "pos", "spread", F.coalesce("root", "key").alias("root")
-        )
-        hub = F.min_by(F.struct("key", "n", "pos", "spread", "root"), F.xxhash64("key", F.lit(number)))
-        hubs = placed.groupBy("gram").agg(hub.alias("hub"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        hubs = hubs.select("gram", "hub.*")
-        if number < star_rounds:
-            met = placed.alias("l").join(hubs.alias("r"), "gram")
-        else:  # every pair of components has a member outside the hub's component
-            outside = placed.join(hubs.select("gram", F.col("root").alias("main")), "gram").where("root != main")
-            met = placed.alias("l").join(outside.alias("r"), "gram")
+    facts = described.where("key is not null").groupBy("key").agg(F.min("n").alias("n"), F.min("spread").alias("spread"), F.min("doc_id").alias("doc_id"))
+    meetings = stored(first.join(shared, "gram").join(facts, "key"), "meetings")
+
+    def linked(met: DataFrame, name: str) -> DataFrame:
+        """Compare each pair of classes that met and passes the filters once."""
         pairs = met.where((F.col("l.root") != F.col("r.root")) & _may_be_alike(percent))
-        pairs = pairs.select(F.expr("least(l.key, r.key)").alias("a"), F.expr("greatest(l.key, r.key)").alias("b")).distinct()
-        found = stored(_alike(pairs, sets, percent), f"links-{number}")
-        if not found.isEmpty():
-            links = links.unionByName(found)
-            roots = components(links, f"{folder}/components-{number}")
+        a, b = (F.struct(F.expr(f"{side}.key"), F.expr(f"{side}.doc_id")) for side in "lr")
+        pairs = stored(pairs.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct(), f"pairs-{name}")
+        wanted = pairs.select("a.*").unionByName(pairs.select("b.*")).distinct()
+        sets = stored(_whole_sets(fetch(rows, wanted, "doc_id"), similarity.words), f"grams-{name}")
+        sets = sets.dropDuplicates(["key"])
+        return stored(_alike(pairs.select("a.key", "b.key").toDF("a", "b"), sets, percent), f"links-{name}")
+
+    # First each meeting's classes are compared with a few of them,
+    placed = meetings.withColumn("root", F.col("key"))
+    facts_of = F.struct("key", "n", "pos", "spread", "root", "doc_id")
+    some = placed.groupBy("gram").agg(*[F.min_by(facts_of, F.xxhash64("key", F.lit(i))).alias(f"hub{i}") for i in range(hubs)])
+    some = some.select("gram", F.explode(F.array_distinct(F.array(*[f"hub{i}" for i in range(hubs)]))).alias("hub")).select("gram", "hub.*")
+    links = linked(placed.alias("l").join(some.alias("r"), "gram"), "hubs")
+    roots = components(links, f"{folder}/components-hubs")
+
+    # then with all that are not in one component yet: one of a pair is outside the largest root's.
+    placed = stored(
+        meetings.join(roots, meetings["key"] == roots["node"], "left").withColumn("root", F.coalesce("root", "key")).drop("node"), "placed"
+    )
+    main = placed.groupBy("gram", "root").agg(F.count("*").alias("times")).groupBy("gram").agg(
+        F.max_by("root", F.struct("times", "root")).alias("main"), F.count("*").alias("roots")
+    ).where("roots > 1")
+    outside = placed.join(main, "gram").where("root != main")
+    rest = linked(placed.alias("l").join(outside.alias("r"), "gram"), "rest")
+    if not rest.isEmpty():
+        roots = components(links.unionByName(rest), f"{folder}/components-all")
 
     named = members.join(roots, members["key"] == roots["node"], "left").select(
-        "doc_id", "n", "key", F.coalesce("root", "key").alias("root")
+        F.expr(f"nullif(doc_id, {nobody + 1} - 1)").alias("doc_id"), "n", "key", F.coalesce("root", "key").alias("root")
     )
     smallest = named.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("size")).where("size > 1")
     return named.join(smallest, "root", "left").select(
@@ -219,7 +238,8 @@ def keep_one_each(docs: DataFrame, folder: str, similarity: Similarity = Similar
 def _whole_sets(docs: DataFrame, words: int) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams = [shingles(t.as_py(), words).view(np.int64) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(grams, pa.list_(pa.int64()))], names=["key", "grams"])
+            grams = [shingles(t.as_py(), words) for t in batch.column(0)]
+            columns = [pa.array(map(class_key, grams), pa.int64()), pa.array([g.view(np.int64) for g in grams], pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["key", "grams"])
 
-    return docs.select("key", "text").mapInArrow(read, "key bigint, grams array<bigint>")
+    return docs.select("text").distinct().mapInArrow(read, "key bigint, grams array<bigint>")
