@@ -27,7 +27,8 @@ from cadastre.llm.sieve import fetch
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _COUNTERS = 1 << 20
 _BLOCK = 1 << 14
-SET_SCHEMA = "doc_id bigint, key bigint, n int, prefix array<bigint>, spread bigint"
+_SPREAD = 128  # equal parts of the hash range in which a set's shingles are counted
+SET_SCHEMA = "doc_id bigint, key bigint, n int, prefix array<bigint>, spread array<smallint>"
 
 
 @dataclass(frozen=True)
@@ -120,22 +121,27 @@ def shingle_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
                 keys.append(class_key(grams))
                 sizes.append(len(grams))
                 prefixes.append(grams[order[: similarity.prefix(len(grams))]].view(np.int64))
-                # shingles in each eighth of the hash range, up to 127, one byte each
-                spreads.append(int.from_bytes(np.bincount((grams >> np.uint64(61)).astype(np.int64), minlength=8).clip(max=127).astype(np.uint8).tobytes(), "little"))
-            columns = [batch.column(0), pa.array(keys, pa.int64()), pa.array(sizes, pa.int32()), pa.array(prefixes, pa.list_(pa.int64())), pa.array(spreads, pa.int64())]
+                spreads.append(np.bincount((grams >> np.uint64(57)).astype(np.int64), minlength=_SPREAD).clip(max=32_767).astype(np.int16))
+            columns = [batch.column(0), pa.array(keys, pa.int64()), pa.array(sizes, pa.int32()), pa.array(prefixes, pa.list_(pa.int64())), pa.array(spreads, pa.list_(pa.int16()))]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "key", "n", "prefix", "spread"])
 
     return docs.select("doc_id", "text").mapInArrow(describe, SET_SCHEMA)
 
 
 def _may_be_alike(percent: int) -> F.Column:
-    """Length, position and suffix filter for a pair l, r that meets on a shingle."""
-    need = F.expr(f"ceil({percent} * (l.n + r.n) / {100 + percent})")
+    """Length and position filter for a pair l, r that meets on a shingle."""
     length = F.expr(f"100 * least(l.n, r.n) >= {percent} * greatest(l.n, r.n)")
-    position = F.expr("least(l.n - l.pos, r.n - r.pos)") >= need
-    byte = "(shiftright({}.spread, {}) & 127)"
-    apart = F.expr(" + ".join(f"abs({byte.format('l', i)} - {byte.format('r', i)})" for i in range(0, 64, 8)))
-    return length & position & (apart <= F.expr("l.n + r.n") - 2 * need)
+    return length & F.expr(f"least(l.n - l.pos, r.n - r.pos) >= ceil({percent} * (l.n + r.n) / {100 + percent})")
+
+
+def _spread_alike(pairs: DataFrame, described: DataFrame, percent: int) -> DataFrame:
+    """Suffix filter: drop pairs whose shingle counts per part of the hash range differ too much."""
+    spreads = described.select("key", "n", "spread").dropDuplicates(["key"])
+    for side in "ab":
+        own = spreads.select(F.col("key").alias(f"{side}_key"), F.col("n").alias(f"{side}_n"), F.col("spread").alias(f"{side}_spread"))
+        pairs = pairs.join(own, pairs[f"{side}.key"] == own[f"{side}_key"])
+    apart = "aggregate(zip_with(a_spread, b_spread, (x, y) -> abs(x - y)), 0, (s, x) -> s + x)"
+    return pairs.where(f"{apart} <= a_n + b_n - 2 * ceil({percent} * (a_n + b_n) / {100 + percent})").select("a", "b")
 
 
 def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -150,7 +156,7 @@ def near_duplicates(
     docs: DataFrame,
     folder: str,
     similarity: Similarity = Similarity(),
-    hubs: int = 2,
+    hubs: int = 8,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -181,14 +187,15 @@ def near_duplicates(
     classes = described.where("key is not null").dropDuplicates(["key"])
     first = classes.select("key", F.posexplode("prefix").alias("pos", "gram"))
     shared = first.groupBy("gram").agg(F.count("*").alias("times")).where("times > 1").select("gram")
-    facts = described.where("key is not null").groupBy("key").agg(F.min("n").alias("n"), F.min("spread").alias("spread"), F.min("doc_id").alias("doc_id"))
+    facts = described.where("key is not null").groupBy("key").agg(F.min("n").alias("n"), F.min("doc_id").alias("doc_id"))
     meetings = stored(first.join(shared, "gram").join(facts, "key"), "meetings")
 
     def linked(met: DataFrame, name: str) -> DataFrame:
         """Compare each pair of classes that met and passes the filters once."""
         pairs = met.where((F.col("l.root") != F.col("r.root")) & _may_be_alike(percent))
         a, b = (F.struct(F.expr(f"{side}.key"), F.expr(f"{side}.doc_id")) for side in "lr")
-        pairs = stored(pairs.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct(), f"pairs-{name}")
+        pairs = pairs.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+        pairs = stored(_spread_alike(pairs, described, percent), f"pairs-{name}")
         wanted = pairs.select("a.*").unionByName(pairs.select("b.*")).distinct()
         sets = stored(_whole_sets(fetch(rows, wanted, "doc_id"), similarity.words), f"grams-{name}")
         sets = sets.dropDuplicates(["key"])
@@ -196,7 +203,7 @@ def near_duplicates(
 
     # First each meeting's classes are compared with a few of them,
     placed = meetings.withColumn("root", F.col("key"))
-    facts_of = F.struct("key", "n", "pos", "spread", "root", "doc_id")
+    facts_of = F.struct("key", "n", "pos", "root", "doc_id")
     some = placed.groupBy("gram").agg(*[F.min_by(facts_of, F.xxhash64("key", F.lit(i))).alias(f"hub{i}") for i in range(hubs)])
     some = some.select("gram", F.explode(F.array_distinct(F.array(*[f"hub{i}" for i in range(hubs)]))).alias("hub")).select("gram", "hub.*")
     links = linked(placed.alias("l").join(some.alias("r"), "gram"), "hubs")
