@@ -49,11 +49,11 @@ def _forced_stops(events: DataFrame) -> DataFrame:
 
     A run that is running after its event r is stopped by the first forced
     start of its snapshot date after r, unless its own next event comes
-    first. The next forced start is found with one ordered window per date,
-    so no pairs of runs are formed.
+    first. The next forced start is found with one window per date, read from
+    the latest event back, so that each row only adds to the result so far.
     """
     force_mark = (F.col("kind") == "start") & F.coalesce(F.col("force"), F.lit(False))
-    per_date = Window.partitionBy("run_date").orderBy("event_id").rowsBetween(1, Window.unboundedFollowing)
+    per_date = Window.partitionBy("run_date").orderBy(F.desc("event_id")).rowsBetween(Window.unboundedPreceding, -1)
     per_run = Window.partitionBy("id_execucao").orderBy("event_id")
     marked = events.withColumns({
         "_next_force": F.min(F.when(force_mark, F.struct("event_id", "event_time"))).over(per_date),

@@ -302,21 +302,3 @@ def clean_dimensions(code_rows: DataFrame, label: str | None, load_time) -> Load
     )
     cleaned = stamp_lineage(cleaned.withColumn("reject_reason", reason).drop("_desc_len"), load_time)
     return Load("dimensoes", cleaned, DIMENSION_COLUMNS, ("table_name", "codigo"))
-
-
-LOADERS = {
-    "empresas": clean_companies,
-    "estabelecimentos": clean_establishments,
-    "simples": clean_tax_elections,
-    "socios": clean_partners,
-}
-
-
-def curated_schema_columns(table_name: str) -> list[str]:
-    if table_name == "estabelecimentos":
-        return ESTABLISHMENT_COLUMNS
-    if table_name == "socios":
-        return PARTNER_COLUMNS
-    if table_name == "dimensoes":
-        return DIMENSION_COLUMNS
-    return list(SPEC_BY_TABLE[table_name].raw_columns) + ["snapshot_date", "data_carga"]

@@ -85,7 +85,9 @@ def manifest_from_webdav(pages: DataFrame) -> DataFrame:
     return webdav_entries(pages).select(*MANIFEST_COLUMNS)
 
 
-_PRE_LINK = r'(?i)<a\s[^>]*href="([^"]*)"[^>]*>.*?</a>([^\n]*)'
+# A link in either kind of quotes, and the text after it up to the next link or line end.
+_PRE_LINK = r"""(?i)<a\s[^>]*?href=(["'])([^"'>]*)\1[^>]*>.*?</a>((?:(?!<a\s)[^\n])*)"""
+_CELL_LINK = r"""(?i)href=(["'])([^"'>]*)\1"""
 _SIZE_TOKEN = r"([0-9]+(?:\.[0-9]+)?[ \t]*[KkMmGg])(?![A-Za-z])"
 _MINUTE_TIME = r"([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2})"
 
@@ -95,8 +97,8 @@ def html_entries(pages: DataFrame) -> DataFrame:
     folders = pages.filter((F.col("source") == "mirror") & F.col("url").rlike(_FOLDER_URL))
     pre = F.regexp_extract(F.col("body"), r"(?is)<pre[^>]*>(.*?)</pre>", 1)
     pre_links = F.arrays_zip(
-        F.regexp_extract_all(pre, F.lit(_PRE_LINK), 1).alias("href"),
-        F.regexp_extract_all(pre, F.lit(_PRE_LINK), 2).alias("rest"),
+        F.regexp_extract_all(pre, F.lit(_PRE_LINK), 2).alias("href"),
+        F.regexp_extract_all(pre, F.lit(_PRE_LINK), 3).alias("rest"),
     )
     pre_items = F.transform(
         F.filter(pre_links, lambda x: x["href"].endswith(".zip")),
@@ -114,10 +116,10 @@ def html_entries(pages: DataFrame) -> DataFrame:
         F.filter(
             rows,
             lambda cells: (F.size(cells) >= 4)
-            & F.regexp_extract(cells[1], r'(?i)href="([^"]*)"', 1).endswith(".zip"),
+            & F.regexp_extract(cells[1], _CELL_LINK, 2).endswith(".zip"),
         ),
         lambda cells: F.struct(
-            F.regexp_extract(cells[1], r'(?i)href="([^"]*)"', 1).alias("href"),
+            F.regexp_extract(cells[1], _CELL_LINK, 2).alias("href"),
             strip_text(cells[3]).alias("size_text"),
             strip_text(cells[2]).alias("time_text"),
         ),

@@ -137,7 +137,6 @@ ROW_TABLES = {
     "partner_rows": SOCIOS,
     "tax_option_rows": SIMPLES,
 }
-CODE_ROWS_TABLE = "code_rows"
 
 # Placeholder tokens that stand for a missing value (exact, case-sensitive).
 SENTINEL_TOKENS = (
@@ -180,10 +179,6 @@ SITUACAO_LABELS = {
 RUN_STATUSES = ("EM_EXECUCAO", "SUCESSO", "FALHA", "CANCELADO")
 RUN_FINAL_STATUSES = ("SUCESSO", "FALHA", "CANCELADO")
 FILE_STATUSES = ("PENDENTE", "DOWNLOAD", "EXTRACAO", "PROCESSAMENTO", "SUCESSO", "FALHA")
-DOWNLOAD_STATUSES = ("PENDENTE", "BAIXANDO", "BAIXADO", "FALHA")
-
-# Quarantine reasons, in the order they are tested.
-REJECT_REASONS = ("missing_key", "bad_key_length", "missing_required", "too_long")
 
 RUN_ERROR_WIDTH = 4000
 FILE_ERROR_WIDTH = 2000
