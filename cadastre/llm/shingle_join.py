@@ -6,7 +6,8 @@ spread of the remaining shingles rule out most of the pairs that meet, and each
 compared exactly once. Equal sets are one class from the start.
 
 Groups of near copies would meet in all their pairs. Therefore each group first compares its
-members with one of them, and only documents that are not yet in one component are paired.
+members with a few of them, then those left over with some more, and only documents that are
+not in one component by then are paired with all others.
 """
 
 from __future__ import annotations
@@ -201,25 +202,28 @@ def near_duplicates(
         sets = sets.dropDuplicates(["key"])
         return stored(_alike(pairs.select("a.key", "b.key").toDF("a", "b"), sets, percent), f"links-{name}")
 
-    # First each meeting's classes are compared with a few of them,
-    placed = meetings.withColumn("root", F.col("key"))
+    # Each meeting's classes are compared with a few of them, those still outside its largest
+    # component with some more, and the ones outside after that with all the others.
     facts_of = F.struct("key", "n", "pos", "root", "doc_id")
-    some = placed.groupBy("gram").agg(*[F.min_by(facts_of, F.xxhash64("key", F.lit(i))).alias(f"hub{i}") for i in range(hubs)])
-    some = some.select("gram", F.explode(F.array_distinct(F.array(*[f"hub{i}" for i in range(hubs)]))).alias("hub")).select("gram", "hub.*")
-    links = linked(placed.alias("l").join(some.alias("r"), "gram"), "hubs")
-    roots = components(links, f"{folder}/components-hubs")
-
-    # then with all that are not in one component yet: one of a pair is outside the largest root's.
-    placed = stored(
-        meetings.join(roots, meetings["key"] == roots["node"], "left").withColumn("root", F.coalesce("root", "key")).drop("node"), "placed"
-    )
-    main = placed.groupBy("gram", "root").agg(F.count("*").alias("times")).groupBy("gram").agg(
-        F.max_by("root", F.struct("times", "root")).alias("main"), F.count("*").alias("roots")
-    ).where("roots > 1")
-    outside = placed.join(main, "gram").where("root != main")
-    rest = linked(placed.alias("l").join(outside.alias("r"), "gram"), "rest")
-    if not rest.isEmpty():
-        roots = components(links.unionByName(rest), f"{folder}/components-all")
+    outside = placed = meetings.withColumn("root", F.col("key"))
+    roots = None
+    for name, parts in (("few", hubs), ("some", 8 * hubs), ("all", None)):
+        others = placed
+        if parts:
+            part, draw = F.pmod(F.xxhash64("key"), F.lit(parts)).alias("part"), F.xxhash64("key", F.lit(parts))
+            others = placed.groupBy("gram", part).agg(F.min_by(facts_of, draw).alias("hub")).select("gram", "hub.*")
+        links = linked(outside.alias("l").join(others.alias("r"), "gram"), name)
+        if roots is not None:
+            if links.isEmpty():
+                continue
+            links = links.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b")))
+        roots = components(links, f"{folder}/components-{name}")
+        if parts:
+            rooted = meetings.join(roots, meetings["key"] == roots["node"], "left")
+            placed = stored(rooted.withColumn("root", F.coalesce("root", "key")).drop("node"), f"placed-{name}")
+            times = placed.groupBy("gram", "root").agg(F.count("*").alias("times"))
+            main = times.groupBy("gram").agg(F.max_by("root", F.struct("times", "root")).alias("main"), F.count("*").alias("roots"))
+            outside = placed.join(main.where("roots > 1"), "gram").where("root != main").select(*placed.columns)
 
     named = members.join(roots, members["key"] == roots["node"], "left").select(
         F.expr(f"nullif(doc_id, {nobody + 1} - 1)").alias("doc_id"), "n", "key", F.coalesce("root", "key").alias("root")
