@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadastre.jobs.stores import loaded_group
 from cadastre.operators import view as views
 from cadastre.operators.load import PARTNER_COLUMNS, dedupe_keep_last
 from cadastre.operators.merge import assign_partner_ids, upsert, upsert_counts
@@ -14,32 +15,31 @@ from cadastre.tables import DEFAULT_LOAD_TIME, DEFAULT_SNAPSHOT, Curated, read_t
 def load_companies_job(spark: SparkSession, tables_dir: str, label: str = DEFAULT_SNAPSHOT,
                        load_time=DEFAULT_LOAD_TIME) -> DataFrame:
     """Typed companies of one snapshot, one row per key."""
-    return Curated(spark, tables_dir, label, load_time).companies.table
+    return loaded_group(spark, tables_dir, "Empresas", label, load_time)
 
 
 def load_establishments_job(spark: SparkSession, tables_dir: str, label: str = DEFAULT_SNAPSHOT,
                             load_time=DEFAULT_LOAD_TIME) -> DataFrame:
     """Typed establishments of one snapshot, one row per full key."""
-    return Curated(spark, tables_dir, label, load_time).establishments.table
+    return loaded_group(spark, tables_dir, "Estabelecimentos", label, load_time)
 
 
 def load_tax_elections_job(spark: SparkSession, tables_dir: str, label: str = DEFAULT_SNAPSHOT,
                            load_time=DEFAULT_LOAD_TIME) -> DataFrame:
     """Typed tax-option rows of one snapshot, one row per company key."""
-    return Curated(spark, tables_dir, label, load_time).tax_options.table
+    return loaded_group(spark, tables_dir, "Simples", label, load_time)
 
 
 def load_dimensions_job(spark: SparkSession, tables_dir: str, label: str = DEFAULT_SNAPSHOT,
                         load_time=DEFAULT_LOAD_TIME) -> DataFrame:
     """The six code tables of one snapshot as (table_name, codigo, descricao, ...)."""
-    return Curated(spark, tables_dir, label, load_time).dimensions.table
+    return loaded_group(spark, tables_dir, "Dimensoes", label, load_time)
 
 
 def replace_partners_job(spark: SparkSession, tables_dir: str, label: str = DEFAULT_SNAPSHOT,
                          load_time=DEFAULT_LOAD_TIME) -> DataFrame:
     """Partners of one snapshot loaded into an empty table, with surrogate ids."""
-    kept = Curated(spark, tables_dir, label, load_time).partners.kept
-    return assign_partner_ids(kept, 0).select(*PARTNER_COLUMNS)
+    return loaded_group(spark, tables_dir, "Socios", label, load_time).select(*PARTNER_COLUMNS)
 
 
 def assign_partner_ids_job(spark: SparkSession, tables_dir: str, label: str = DEFAULT_SNAPSHOT,

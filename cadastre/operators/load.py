@@ -103,17 +103,16 @@ def first_reason(*rules: tuple[Column, str]) -> Column:
 def dedupe_keep_last(df: DataFrame, key: list[str], order: tuple[str, ...] = ORDER_COLUMNS) -> DataFrame:
     """Keep per key the row that comes last by `order`, then by all columns.
 
-    A `max_by` hash aggregate: partial aggregation on the map side collapses
-    a hot key before the shuffle, unlike a window that sorts a whole key
-    group in one task. NULL keys form one group.
+    One `max` of a struct that starts with the order columns, so each row is
+    carried once and a hot key is collapsed on the map side. The key columns
+    stay the grouping columns: a later join on them needs no new shuffle, and
+    a filter on them reaches the scan. NULL keys form one group.
     """
     cols = df.columns
-    order = tuple(c for c in order if c in cols)
-    rest = [c for c in cols if c not in order]
-    ranking = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
-    best = F.max_by(F.struct(*[F.col(c) for c in cols]), ranking).alias("_best")
-    out = df.groupBy(*key).agg(best).select("_best.*")
-    return out.drop("_tie") if "_tie" in out.columns else out
+    order = [c for c in order if c in cols]
+    rest = [c for c in cols if c not in order and c not in key]
+    last = df.groupBy(*key).agg(F.max(F.struct(*order, *rest)).alias("_last"))
+    return last.select(*[F.col(c) if c in key else F.col(f"_last.{c}") for c in cols if c != "_tie"])
 
 
 def _for_snapshot(raw: DataFrame, label: str | None) -> DataFrame:

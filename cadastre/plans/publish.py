@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,25 +44,25 @@ def publish_tables(spark: SparkSession, store: CuratedStore, database: str | Non
                    buckets: int | None = None) -> DataFrame:
     """Write each curated table sorted by key, register it by name, and register the view.
 
-    Each table is written to a fixed folder under the store with overwrite,
-    from the store's versioned input, and registered as an external Parquet
-    table; publishing again replaces both with the same content. The tables
+    Each table is written from the store's current version to a new folder
+    under the store and registered as an external Parquet table; publishing
+    again registers a new folder with the same content. The tables
     joined on the company key are bucketed by it (`buckets`, default the
     session's shuffle partitions) and sorted by their own key within each
     bucket. Returns (table_name, row_count, column_count) per published name.
     """
     prefix = f"{database}." if database else ""
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = []
+    rows, edition = [], uuid.uuid4().hex[:12]
     for name, (df, key) in _published_frames(store).items():
-        path = store.path("published", name)
+        path = store.path("published", edition, name)
         spark.sql(f"DROP TABLE IF EXISTS {prefix}{name}")
         if name in BUCKETED:
             sort = [BUCKET_COLUMN] + [k for k in key if k != BUCKET_COLUMN]
-            (df.repartition(buckets, BUCKET_COLUMN).write.mode("overwrite").option("path", path)
+            (df.repartition(buckets, BUCKET_COLUMN).write.option("path", path)
              .bucketBy(buckets, BUCKET_COLUMN).sortBy(*sort).format("parquet").saveAsTable(f"{prefix}{name}"))
         else:
-            df.orderBy(*key).write.mode("overwrite").parquet(path)
+            df.orderBy(*key).write.parquet(path)
             spark.catalog.createTable(f"{prefix}{name}", path=path, source="parquet")
         rows.append((name, len(df.columns)))
     tables = {name: spark.table(f"{prefix}{name}") for name, _ in rows}
@@ -100,3 +101,15 @@ def analyze_tables(spark: SparkSession, names: list[str]) -> DataFrame:
         except Exception as exc:
             log.warning("refreshing statistics of %s failed: %s", name, exc)
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
+
+
+def refresh_statistics(spark: SparkSession, store: CuratedStore, tables: list[str]) -> DataFrame:
+    """Register the current version of curated tables as `curated_<table>` and analyse them."""
+    for table in tables:
+        name, path = f"curated_{table}", store.location(table)
+        if spark.catalog.tableExists(name):
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(name)
+        else:
+            spark.catalog.createTable(name, path=path, source="parquet")
+    return analyze_tables(spark, [f"curated_{table}" for table in tables])

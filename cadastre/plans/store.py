@@ -1,16 +1,19 @@
 """Where curated tables, quarantine and ledger events of a load live.
 
 Parquet has no in-place MERGE, and a job must not overwrite its own input,
-so every merge writes the next version of a table to a new folder and
-later readers take the latest committed version. Quarantined rows and
-ledger events are append-only. The root is a shared folder (for example
-under the cluster's spark.checkpoint.dir), never a machine-local one.
+so every merge writes the next version of a table to a new folder. A row in
+`commits` makes that version the current one; a write that broke off has no
+such row and is never read. Rejected rows and ledger events are append-only.
+The root is a folder that driver and executors share. Opening a store on the
+same root again, in any process, finds its tables and its ledger. Old
+versions are kept for whoever still reads them; removing them is up to the
+owner of the root.
 """
 
 from __future__ import annotations
 
-import itertools
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +29,8 @@ FILE_EVENT_SCHEMA = (
     "event_id bigint, id_arquivo bigint, id_execucao bigint, event_time timestamp_ntz, grupo_arquivo string, "
     "nome_arquivo string, status string, total_registros bigint, registros_invalidos bigint, erro_mensagem string"
 )
+COMMIT_SCHEMA = "table_name string, version bigint, folder string"
+LOAD_SCHEMA = "table_name string, snapshot string, source_file string, id_execucao bigint"
 
 
 class CuratedStore:
@@ -35,69 +40,82 @@ class CuratedStore:
                  base_file_events: DataFrame | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.versions: dict[str, int] = {}
         self.base_run_events = base_run_events
         self.base_file_events = base_file_events
-        self._run_event_batches: list[str] = []
-        self._file_event_batches: list[str] = []
-        self._batch_ids = itertools.count(1)
+        latest = self._log("commits", COMMIT_SCHEMA).groupBy("table_name").agg(
+            F.max("version"), F.max_by("folder", "version")
+        )
+        self.versions: dict[str, tuple[int, str]] = {r[0]: (r[1], r[2]) for r in latest.collect()}
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
+    def _log(self, name: str, schema: str) -> DataFrame:
+        """An append-only table of the store; empty before its first rows.
+
+        Each addition has a folder of its own, so groups loaded side by side don't disturb each other.
+        """
+        self.spark.createDataFrame([], schema).write.mode("ignore").parquet(self.path(name, "start"))
+        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(self.path(name))
+
+    def _append(self, name: str, rows: list[tuple], schema: str) -> None:
+        self.spark.createDataFrame(rows, schema).coalesce(1).write.parquet(self.path(name, uuid.uuid4().hex))
+
     # Curated tables -------------------------------------------------------
+    def location(self, table: str) -> str:
+        return self.path("tables", table, self.versions[table][1])
+
     def read(self, table: str) -> DataFrame | None:
-        v = self.versions.get(table)
-        return None if v is None else self.spark.read.parquet(self.path("tables", table, f"v{v:05d}"))
+        return self.spark.read.parquet(self.location(table)) if table in self.versions else None
 
     def write(self, table: str, df: DataFrame, key: list[str] | None = None) -> DataFrame:
         """Commit the next version of `table` (rows sorted by key within files) and read it back."""
-        v = self.versions.get(table, 0) + 1
+        version = self.versions.get(table, (0, ""))[0] + 1
+        folder = f"v{version:05d}-{uuid.uuid4().hex[:8]}"
         out = df.sortWithinPartitions(*key) if key else df
-        out.write.mode("errorifexists").parquet(self.path("tables", table, f"v{v:05d}"))
-        self.versions[table] = v
+        out.write.parquet(self.path("tables", table, folder))
+        self._append("commits", [(table, version, folder)], COMMIT_SCHEMA)
+        self.versions[table] = (version, folder)
         return self.read(table)
 
     # Staging and quarantine ------------------------------------------------
     def stage(self, name: str, df: DataFrame) -> DataFrame:
         """Write an intermediate result once so several consumers read it without recomputing."""
-        path = self.path("staging", f"{name}-{self._bump()}")
-        df.write.mode("errorifexists").parquet(path)
+        path = self.path("staging", f"{name}-{uuid.uuid4().hex[:12]}")
+        df.write.parquet(path)
         return self.spark.read.parquet(path)
 
-    def quarantine(self, table: str, rejects: DataFrame) -> None:
-        """Rejected rows per snapshot and source file; rewriting a file replaces its rows."""
-        (rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("snapshot", "source_file").parquet(self.path("quarantine", table)))
+    def quarantine(self, table: str, rejects: DataFrame, run_id: int, files: list[tuple[str, str]]) -> None:
+        """Add the rows that a run rejected, and note which (snapshot, file) it read."""
+        rejects.withColumn("id_execucao", F.lit(run_id).cast("bigint")).write.mode("append").parquet(
+            self.path("quarantine", table)
+        )
+        if files:
+            self._append("loads", [(table, *file, run_id) for file in files], LOAD_SCHEMA)
+
+    def quarantined(self, table: str) -> DataFrame:
+        """The rejected rows of each file's latest load; a file mended since has none."""
+        file = ["snapshot", "source_file"]
+        latest = self._log("loads", LOAD_SCHEMA).filter(F.col("table_name") == table)
+        latest = latest.groupBy(*file).agg(F.max("id_execucao").alias("id_execucao"))
+        return self.spark.read.parquet(self.path("quarantine", table)).join(latest, [*file, "id_execucao"], "left_semi")
 
     # Ledger ---------------------------------------------------------------
-    def _bump(self) -> int:
-        return next(self._batch_ids)
-
     def append_run_events(self, rows: list[tuple]) -> None:
-        path = self.path("ledger", "run_events", f"b{self._bump():05d}")
-        self.spark.createDataFrame(rows, RUN_EVENT_SCHEMA).write.parquet(path)
-        self._run_event_batches.append(path)
+        self._append("run_events", rows, RUN_EVENT_SCHEMA)
 
     def append_file_events(self, rows: list[tuple]) -> None:
-        path = self.path("ledger", "file_events", f"b{self._bump():05d}")
-        self.spark.createDataFrame(rows, FILE_EVENT_SCHEMA).write.parquet(path)
-        self._file_event_batches.append(path)
-
-    def _events(self, base: DataFrame | None, batches: list[str], schema: str) -> DataFrame:
-        cols = [f.split(" ")[0] for f in schema.split(", ")]
-        ev = self.spark.createDataFrame([], schema)
-        if base is not None:
-            ev = ev.unionByName(base.select(*cols))
-        if batches:
-            ev = ev.unionByName(self.spark.read.schema(schema).parquet(*batches).select(*cols))
-        return ev
+        self._append("file_events", rows, FILE_EVENT_SCHEMA)
+
+    def _events(self, base: DataFrame | None, name: str, schema: str) -> DataFrame:
+        own = self._log(name, schema)
+        return own if base is None else own.unionByName(base.select(*own.columns))
 
     def run_events(self) -> DataFrame:
-        return self._events(self.base_run_events, self._run_event_batches, RUN_EVENT_SCHEMA)
+        return self._events(self.base_run_events, "run_events", RUN_EVENT_SCHEMA)
 
     def file_events(self) -> DataFrame:
-        return self._events(self.base_file_events, self._file_event_batches, FILE_EVENT_SCHEMA)
+        return self._events(self.base_file_events, "file_events", FILE_EVENT_SCHEMA)
 
     def runs(self) -> DataFrame:
         return run_ledger(self.run_events())

@@ -30,7 +30,7 @@ def test_dedupe_hot_key_is_partial(spark):
     out = dedupe_keep_last(df, ["k"])
     assert out.collect()[0]["row_no"] == 4999
     plan = out._jdf.queryExecution().executedPlan().toString()
-    assert "partial_max_by" in plan
+    assert "partial_max(" in plan
 
 
 def test_upsert_and_counts(spark):
