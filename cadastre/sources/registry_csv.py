@@ -51,7 +51,7 @@ def parse_records(records: DataFrame, spec: TableSpec, record_col: str = "record
     )
 
 
-def scan_registry_csv(spark: SparkSession, paths: str | list[str], group: str) -> tuple[DataFrame, DataFrame]:
+def scan_registry_csv(spark: SparkSession, paths: str | list[str], group: str, folder: str) -> tuple[DataFrame, DataFrame]:
     """Read registry files laid out as `group`: (rows, rejects).
 
     Files sit in one folder per snapshot; the folder name becomes `snapshot`,
@@ -73,6 +73,8 @@ def scan_registry_csv(spark: SparkSession, paths: str | list[str], group: str) -
         .withColumn("_path", F.col("_metadata.file_path"))
         .withColumn("_seq", F.monotonically_increasing_id())
     )
+    df.write.parquet(folder)
+    df = spark.read.parquet(folder)
     firsts = df.groupBy("_path").agg(F.min("_seq").alias("_first"))
     df = join_small(df, firsts, on="_path", how="inner")
     width = len(spec.raw_columns)
