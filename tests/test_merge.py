@@ -60,3 +60,13 @@ def test_assign_partner_ids(spark):
     assert len(set(ids)) == len(rows) and min(ids) > 41
     ordered = sorted(got, key=lambda r: (r["source_file"], r["row_no"], r["v"]))
     assert [r["id_socio"] for r in ordered] == sorted(ids)
+
+
+def test_keep_last_filters_at_the_scan_and_keeps_its_partitioning(spark, tmp_path):
+    spark.range(1000).selectExpr("cast(id % 7 as string) k", "'F.zip' source_file", "id row_no", "'x' v").write.parquet(f"{tmp_path}/t")
+    last = dedupe_keep_last(spark.read.parquet(f"{tmp_path}/t"), ["k"])
+    plan = last.filter("k = '3'")._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(k,3)" in plan
+    joined = last.hint("merge").join(last.select("k", F.col("v").alias("w")), "k")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # one per side, for the aggregate and the join alike
