@@ -85,22 +85,25 @@ GRAMMAR = compose(
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weights of insulting word starts, and the line that turns evidence into a probability."""
+    """Weights of insulting word starts, and the line that turns evidence into a probability.
+
+    The line has an intercept, a slope for the whole evidence and one for its density.
+    """
 
     insults: dict[str, float] = field(default_factory=dict)
-    intercept: float = -3.0
-    slope: float = 2.0
+    line: tuple[float, float, float] = (-3.0, 2.0, 0.0)
     threat: float = 3.0
 
     def insult(self, word: str) -> float:
         return max([self.insults.get(word[:n], 0.0) for n in _STARTS])
 
-    def evidence(self, text: str) -> float:
-        """Sum of the weights that the grammar gives to the clauses with an insult or a threat."""
+    def evidence(self, text: str) -> tuple[float, float]:
+        """Sum of the weights that the grammar gives to the clauses with an insult or a threat,
+        for the whole text and per hundred words."""
         text, total = text.lower(), 0.0
-        starts = self.insults
-        if not any(w[:4] in starts or w[:5] in starts or w[:6] in starts or w in THREATS for w in _WORDS.findall(text)):
-            return total
+        starts, words = self.insults, _WORDS.findall(text)
+        if not any(w[:4] in starts or w[:5] in starts or w[:6] in starts or w in THREATS for w in words):
+            return total, total
         for clause in _CLAUSE.findall(text):
             state = GRAMMAR.start
             for word in _WORDS.findall(clause):
@@ -113,10 +116,10 @@ class ToxicityModel:
                     symbol = "target" if word in TARGETS else "negation" if word in NEGATIONS else "report" if word in REPORTS else "word"
                 state, factor = GRAMMAR.step(state, symbol)
                 total += weight * factor
-        return total
+        return total, 100 * total / len(words)
 
     def score(self, text: str) -> float:
-        return float(1 / (1 + np.exp(-self.intercept - self.slope * np.log1p(self.evidence(text)))))
+        return float(1 / (1 + np.exp(-np.dot(self.line, [1.0, *np.log1p(self.evidence(text))]))))
 
 
 def _word_starts(text: str) -> set[tuple[str, int]]:
@@ -130,11 +133,15 @@ def _word_starts(text: str) -> set[tuple[str, int]]:
     return found
 
 
-def learn_insults(sample: DataFrame, least_uses: int = 5, least_odds: float = 10.0) -> dict[str, float]:
+def learn_insults(
+    sample: DataFrame, least_uses: int = 5, least_odds: float = 10.0, words_per_use: int = 200
+) -> dict[str, float]:
     """Word starts that mark toxic documents, with their log odds less one standard error.
 
     `sample` has columns text and toxic. A start has to occur in several different
     surroundings, so the words of a text that was copied many times don't count as insults.
+    A document counts for a start that it has at least once in `words_per_use` words: in a
+    long text, a harmless word may begin like an insult by chance.
     """
 
     def toxic_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,8 +158,9 @@ def learn_insults(sample: DataFrame, least_uses: int = 5, least_odds: float = 10
         counts = Counter()
         for batch in batches:
             for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                starts = {w[:n] for w in set(_WORDS.findall(text.lower())) for n in _STARTS if len(w) >= n}
-                counts.update((s, toxic) for s in starts & candidates.value)
+                words = _WORDS.findall(text.lower())
+                uses = Counter(w[:n] for w in words for n in _STARTS if len(w) >= n and w[:n] in candidates.value)
+                counts.update((s, toxic) for s, n in uses.items() if n * words_per_use >= len(words))
         if counts:
             columns = [*zip(*counts), list(counts.values())]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int32(), pa.int64()))], names=["start", "toxic", "n"])
@@ -162,7 +170,7 @@ def learn_insults(sample: DataFrame, least_uses: int = 5, least_odds: float = 10
     sizes = {r["toxic"]: r["n"] for r in sample.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     insults = {}
     for start, used in zip(often["start"], often["n"].tolist()):
-        n, other = min(used, counts[start, 1]), counts.get((start, 0), 0)
+        n, other = min(used, counts.get((start, 1), 0)), counts.get((start, 0), 0)
         odds = np.log((n + 0.5) / (sizes[1] + 1)) - np.log((other + 0.5) / (sizes.get(0, 0) + 1))
         weight = odds - np.sqrt(1 / (n + 0.5) + 1 / (other + 0.5))
         if n >= least_uses and weight >= np.log(least_odds):
@@ -170,15 +178,25 @@ def learn_insults(sample: DataFrame, least_uses: int = 5, least_odds: float = 10
     return insults
 
 
-def fit_line(evidence: np.ndarray, toxic: np.ndarray, rounds: int = 50) -> tuple[float, float]:
-    """Intercept and slope of a logistic regression on log(1 + evidence), lightly held to 0."""
-    x = np.stack([np.ones(len(evidence)), np.log1p(evidence)], axis=1)
-    line = np.zeros(2)
-    for _ in range(rounds):
-        p = 1 / (1 + np.exp(-x @ line))
-        slope = x.T @ (toxic - p) - 0.01 * line
-        line = line + np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(2), slope).clip(-2, 2)
-    return float(line[0]), float(line[1])
+def fit_line(evidence: np.ndarray, toxic: np.ndarray, rounds: int = 50) -> tuple[float, ...]:
+    """Intercept and slopes of a logistic regression on log(1 + evidence), lightly held to 0.
+
+    `evidence` has a column per slope. More evidence never lowers a score: a column whose
+    slope would be negative is left out.
+    """
+    x = np.column_stack([np.ones(len(evidence)), np.log1p(evidence)])
+    used = np.ones(x.shape[1], bool)
+    while True:
+        part, line = x[:, used], np.zeros(used.sum())
+        for _ in range(rounds):
+            p = 1 / (1 + np.exp(-part @ line))
+            slope = part.T @ (toxic - p) - 0.01 * line
+            line = line + np.linalg.solve((part * (p * (1 - p))[:, None]).T @ part + 0.01 * np.eye(len(line)), slope).clip(-2, 2)
+        whole = np.zeros(x.shape[1])
+        whole[used] = line
+        if (whole[1:] >= 0).all():
+            return tuple(whole.tolist())
+        used[1 + int(np.argmin(whole[1:]))] = False
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, folder: str, max_labels: int = 20_000) -> ToxicityModel:
@@ -196,13 +214,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, folder: str, max_labels: in
         return ToxicityModel()
     model = ToxicityModel(learn_insults(sample))
     found = _evidence(sample, model).select("evidence", "toxic").toPandas()
-    intercept, slope = fit_line(found["evidence"].to_numpy(float), found["toxic"].to_numpy(float))
-    return ToxicityModel(model.insults, intercept, max(slope, 0.0))
+    return ToxicityModel(model.insults, fit_line(np.stack(found["evidence"]), found["toxic"].to_numpy(float)))
 
 
 def _evidence(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     known = docs.sparkSession.sparkContext.broadcast(model)
-    evidence = F.pandas_udf(lambda texts: texts.map(known.value.evidence).astype(float), "double")
+    evidence = F.pandas_udf(lambda texts: texts.map(known.value.evidence).map(list), "array<double>")
     return docs.withColumn("evidence", evidence("text"))
 
 

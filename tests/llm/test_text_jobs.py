@@ -188,3 +188,19 @@ def test_url_rules(spark):
         ("x.net", "/q", "net/", "block"), ("www.example.net", "/en/1", "example.net/en/", "allow"), ("example.net", "/de/", "net/", "block"),
         ("net", "", None, "allow"), ("b.org", "/abc", "org/a", "block"), ("", "", None, "allow"), ("", "", None, "allow"),
     ]
+
+
+def test_toxicity_tells_insults_from_chance_word_starts(spark):
+    """The words are made up for the test; every clean text has one that begins like the insult."""
+    rng = random.Random(5)
+    rows = []
+    for i in range(200):
+        words = [f"{rng.choice('abcdefgh')}{rng.randrange(300)}word" for _ in range(400)]
+        toxic = int(i % 4 == 0)
+        for at in range(0, 400, 50 if toxic else 400):
+            words[at] = f"gromlish{rng.choice('abcd')}"
+        rows.append((i, " ".join(words), toxic))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    model = toxicity.fit_toxicity(docs, docs.select("doc_id", "toxic"), new_work_dir(spark, "toxic-chance"))
+    assert "grom" in model.insults
+    assert toxicity.toxicity_scores(docs, model).where("predicted != toxic").count() == 0
