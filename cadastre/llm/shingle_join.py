@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadastre.llm.components import components
+from cadastre.llm.decontamination import row_key
 from cadastre.llm.sieve import fetch
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -238,12 +239,43 @@ def near_duplicates(
 def keep_one_each(docs: DataFrame, folder: str, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows of `docs` less all but one of each component, with all their columns.
 
-    The row with the smallest id stays; of rows with equal ids the one with the smallest
-    text. Rows without words stay, as they are near copies of nothing.
+    The row with the smallest id stays, one without an id only where no other has one; of rows
+    with equal ids the one with the smallest text, and of rows with equal ids and texts any one.
+    Rows without words all stay, as they are near copies of nothing.
     """
-    grouped = near_duplicates(docs, folder, similarity)
-    others = grouped.where("class_key is not null and not doc_id <=> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    spark = docs.sparkSession
+
+    def stored(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    # Ids may repeat or be null, so rows are grouped by a key of their own.
+    keyed = docs.select(row_key(docs).alias("row_key"), "doc_id", "text")
+    grouped = near_duplicates(keyed, folder, similarity, id_column="row_key").where("class_key is not null")
+    rows = stored(grouped.groupBy(F.col("doc_id").alias("row_key"), "component_id").agg(F.count("*").alias("times")), "rows")
+    others = rows.where("row_key != component_id").select("row_key", "component_id")
+    copies = others.unionByName(others.select(F.col("component_id").alias("row_key"), "component_id").distinct())
+
+    # The smallest id of each component, and among different rows with that id the smallest text.
+    ids = stored(keyed.select("row_key", "doc_id").join(copies, "row_key"), "ids")
+    same_id = ids.groupBy("component_id", "doc_id").agg(F.min("row_key").alias("row_key"), F.max("row_key").alias("last_key"))
+    first = F.min(F.struct(F.isnull("doc_id").alias("without_id"), "doc_id", "row_key", "last_key")).alias("first")
+    smallest = stored(same_id.groupBy("component_id").agg(first).select("component_id", "first.*"), "smallest")
+    tied = smallest.where("row_key != last_key").select("component_id", F.col("doc_id").alias("smallest_id"))
+    tied = ids.join(tied, "component_id").where("doc_id <=> smallest_id").select("component_id", "row_key").distinct()
+    kept = smallest.where("row_key = last_key").select("component_id", "row_key")
+    if not tied.isEmpty():
+        texts = fetch(keyed.select("row_key", "text"), tied, "row_key")
+        kept = kept.unionByName(texts.groupBy("component_id").agg(F.min_by("row_key", "text").alias("row_key")))
+
+    removed = stored(copies.join(kept, ["component_id", "row_key"], "left_anti").select("row_key"), "removed")
+    repeated = stored(rows.where("times > 1").select("row_key").join(removed, "row_key", "left_anti"), "repeated")
+    gone = removed.unionByName(repeated)
+    single = docs.join(gone, row_key(docs) == gone["row_key"], "left_anti")
+    if repeated.isEmpty():
+        return single
+    once = fetch(docs.select(row_key(docs).alias("row_key"), F.struct("*").alias("row")), repeated, "row_key").dropDuplicates(["row_key"])
+    return single.union(once.select("row.*"))
 
 
 def _whole_sets(docs: DataFrame, words: int) -> DataFrame:

@@ -163,11 +163,27 @@ def test_near_duplicates_equal_brute_force(spark, odd):
                 root = {i: low if r == high else r for i, r in root.items()}
     got = shingle_join.near_duplicates(documents(spark, rows), new_work_dir(spark, "near"), similarity).collect()
     assert {r.doc_id: r.component_id for r in got} == root
-    kept = shingle_join.keep_one_each(odd, new_work_dir(spark, "near"))
-    assert {(r.doc_id, (r.text or "")[:5]) for r in kept.collect()} >= {(2, ""), (3, ""), (None, "a b"), (1, "other")}
+    kept = shingle_join.keep_one_each(odd, new_work_dir(spark, "near")).collect()
+    got = sorted((r.doc_id or 0, (r.text or "")[:5]) for r in kept if r.doc_id != 4)
+    assert got == [(0, "a b"), (1, "other"), (1, "the c"), (2, ""), (3, ""), (5, "xxxxx")] and len(kept) == 7
     assert shingle_join.near_duplicates(odd.limit(0), new_work_dir(spark, "near")).count() == 0
 
 
+def test_one_row_of_each_component_stays(spark):
+    """Rows made up for the test: copies differ in letter case only."""
+    rows = [
+        (1, "one two three"), (1, "one two three"),  # the same row twice
+        (2, "ONE two three"), (2, "clean text that shares its id with a copy"),
+        (None, "red green blue"), (None, "RED green blue"), (None, "Red green blue"),
+        (None, "up down left"), (7, "UP down left"), (7, "Up down left"), (8, "up down left"),
+        (9, None), (9, None), (None, " "),
+    ]
+    kept = shingle_join.keep_one_each(documents(spark, rows), new_work_dir(spark, "one-each"))
+    assert kept.columns == ["doc_id", "text", "key", "part"]
+    want = [(1, "one two three"), (2, "clean text that shares its id with a copy"), (None, "RED green blue"), (7, "UP down left"), (9, None), (9, None), (None, " ")]
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(want, key=str)
+
+
 def test_leaks_are_found(spark, odd):
     rng, words = random.Random(11), [f"word{i}" for i in range(500)]
     items = [(i, " ".join(rng.choices(words, k=40))) for i in range(10)]
