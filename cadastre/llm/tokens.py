@@ -52,8 +52,11 @@ class _Pieces(dict):
             if not line_end:
                 return self[word] + after[rest]
             return self[word] + after.line_end + (after[rest] if rest else b"")
-        if self.encoder.lowercases and piece.isascii() and not piece.islower() and piece.lower() != piece:
-            return self[piece.lower()]
+        if self.encoder.lowercases and piece.isascii() and not piece.islower():
+            # In lower case, text that only resembles an added token would become one.
+            lower = piece.lower()
+            if lower != piece and not any(token in lower for token in self.encoder.added_tokens):
+                return self[lower]
         ids = self.encoder.encode_whole(self.prefix + piece)
         if len(self) < MAX_CACHED_PIECES and len(piece) <= MAX_CACHED_PIECE_CHARS:
             self[piece] = ids
@@ -95,6 +98,7 @@ class TextEncoder:
             spec = json.load(handle)
         self.separable = _splits_at_spaces(spec)
         self.lowercases = any(n["type"] == "Lowercase" for n in (spec.get("normalizer") or {}).get("normalizers", []))
+        self.added_tokens = [t["content"].lower() for t in spec.get("added_tokens", [])]
         self.special_chars = max((len(t["content"]) for t in spec.get("added_tokens", [])), default=0)
         self.unspaced, self.spaced = _Pieces(self, ""), _Pieces(self, " ")
         self.unspaced.line_end = self.encode_whole("\n")

@@ -33,7 +33,7 @@ def odd(spark):
 @pytest.mark.parametrize("path", [BYTE_BPE, WORD_BPE])
 def test_piecewise_ids_equal_the_library(path):
     encoder, rng = text_encoder(path), random.Random(1)
-    parts = ["a", "Bc", " ", "  ", "\n", "\t", "'s", "7", ".", "é", "́", " ", "<|endoftext|>", "ß", "　", "foo.", "x,\n"]
+    parts = ["a", "Bc", " ", "  ", "\n", "\t", "'s", "7", ".", "é", "́", " ", "<|endoftext|>", "<|ENDOFTEXT|>", "<|EndOfText|>", "ß", "　", "foo.", "x,\n"]
     for _ in range(3000):
         text = "".join(rng.choices(parts, k=rng.randint(0, 12)))
         assert encoder.encode(text) == encoder.encode_whole(text), text
