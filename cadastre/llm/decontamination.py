@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cadastre.llm.sieve import fetch
 
 BITS = 64
-_LANE = 16  # bits of a counter; four counters share a long
+_LANE = 32  # bits of a counter; two counters share a long
 
 
 def words_of(text: Column) -> Column:
@@ -34,7 +34,7 @@ def shingle_hashes(words: Column, size: int) -> Column:
 def simhash(windows: DataFrame, keys: list[str], words: str) -> DataFrame:
     """`keys` with the fingerprint of the words: each bit is what most of the word hashes have there.
 
-    Four counters are added up in one number, each wide enough for 65,535 words.
+    Two counters are added up in one number, each wide enough for the longest array.
     """
     mask = F.lit(sum(1 << _LANE * i for i in range(BITS // _LANE)))
     hashed = windows.select(*keys, F.explode(words).alias("word")).withColumn("hash", F.xxhash64("word"))

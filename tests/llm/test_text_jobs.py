@@ -195,6 +195,13 @@ def test_leaks_are_found(spark, odd):
     assert decontamination.drop_leaked(odd, benchmark, new_work_dir(spark, "leaks")).count() == 8
 
 
+def test_fingerprint_of_a_very_long_text(spark):
+    """A text that repeats one word has the fingerprint of that word."""
+    words = spark.sql("select id, array_repeat(concat('word', id), 70000) as words, xxhash64(concat('word', id)) as want from range(8)")
+    got = {r.id: r.fingerprint for r in decontamination.simhash(words, ["id"], "words").collect()}
+    assert got == {r.id: r.want for r in words.select("id", "want").collect()}
+
+
 def test_url_rules(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("org", "/a", "block")]
     urls = ["http://x.NET/q", "http://www.example.net/en/1?x", "https://example.net/de/", "http://net", "http://b.org/abc#d", "nothing", None]
