@@ -18,9 +18,17 @@ BITS = 64
 _LANE = 32  # bits of a counter; two counters share a long
 
 
+# Thai, Lao, Tibetan, Burmese, Khmer, kana and Chinese characters: scripts without spaces between words.
+_UNSPACED = r"[\u0E00-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
+
+
 def words_of(text: Column) -> Column:
-    """Lower-case runs of letters and digits; a null text has none."""
-    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
+    """Lower-case runs of letters and digits; a null text has none.
+
+    In scripts without spaces each character is a word.
+    """
+    ends = rf"[^\p{{L}}\p{{N}}]+|(?<={_UNSPACED})|(?={_UNSPACED})"
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), ends), "")
 
 
 def shingle_hashes(words: Column, size: int) -> Column:
@@ -31,6 +39,11 @@ def shingle_hashes(words: Column, size: int) -> Column:
     return F.transform(words, lambda word, at: F.xxhash64(word, *(F.get(words, at + i) for i in range(1, size))))
 
 
+def full_shingles(words: Column, size: int) -> Column:
+    """The hashes of all shingles of `size` words; fewer words are one shingle."""
+    return F.slice(shingle_hashes(words, size), F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(1)))
+
+
 def simhash(windows: DataFrame, keys: list[str], words: str) -> DataFrame:
     """`keys` with the fingerprint of the words: each bit is what most of the word hashes have there.
 
@@ -70,11 +83,12 @@ def find_leaks(
     """Places where a document holds a benchmark item: row_key, doc_id, item_id, start (in words), similarity.
 
     The similarity is the weighted Jaccard similarity of the shingles, each weighing as much
-    as it occurs. Every document and every item of at least `shingle` words is searched;
-    shorter items, which could be chance, have no leaks. Null texts are empty. Rows with
-    equal ids but different texts are told apart by `row_key`; equal rows share their result,
-    as do repeated benchmark rows. Intermediate tables go under `folder`, which every
-    executor must reach. Other columns are ignored.
+    as it occurs. Every document is searched for every item that has words. An item of fewer
+    than `shingle` words is one shingle, so it is found wherever just these words stand in a
+    row, be it by chance. Null texts are empty. Rows with equal ids but different texts are
+    told apart by `row_key`; equal rows share their result, as do repeated benchmark rows.
+    Intermediate tables go under `folder`, which every executor must reach. Other columns
+    are ignored.
     """
     spark = docs.sparkSession
 
@@ -84,14 +98,17 @@ def find_leaks(
         return spark.read.parquet(f"{folder}/{name}")
 
     items = benchmark.select("item_id", words_of(F.col("text")).alias("words")).distinct()
-    items = items.withColumn("size", F.size("words")).where(F.col("size") >= shingle)
+    items = items.withColumn("size", F.size("words")).where("size > 0")
     items = stored(items.withColumn("item", F.xxhash64("item_id", "words")), "items")
-    grams = items.select("size", F.posexplode(F.slice(shingle_hashes(F.col("words"), shingle), F.lit(1), F.col("size") - shingle + 1)).alias("at", "gram"))
+    grams = items.select("size", F.posexplode(full_shingles(F.col("words"), shingle)).alias("at", "gram"))
     grams = stored(grams.distinct().coalesce(1), "item_shingles")
 
     keyed = docs.select(row_key(docs).alias("row_key"), "doc_id", "text")
     split = keyed.select("row_key", words_of(F.col("text")).alias("words"))
+    short = [size for size, in items.where(F.col("size") < shingle).select("size").distinct().collect()]
     found = split.select("row_key", F.posexplode(shingle_hashes(F.col("words"), shingle)).alias("place", "gram"))
+    for size in short:
+        found = found.unionByName(split.select("row_key", F.posexplode(shingle_hashes(F.col("words"), size)).alias("place", "gram")))
     start = F.greatest(F.col("place") - F.col("at"), F.lit(0)).alias("start")
     windows = stored(found.join(grams, "gram").select("row_key", start, "size").distinct(), "windows")
 
@@ -109,9 +126,8 @@ def find_leaks(
     near = near.select("row_key", "start", "size", "item").distinct()
 
     pair = ["row_key", "start", "item"]
-    full = lambda words: F.explode(F.slice(shingle_hashes(words, shingle), F.lit(1), F.greatest(F.size(words) - shingle + 1, F.lit(0))))
-    ours = near.join(cut, ["row_key", "start", "size"]).select(*pair, full(F.col("words")).alias("gram"), F.lit(1).alias("mine"), F.lit(0).alias("its"))
-    theirs = near.join(items, ["item", "size"]).select(*pair, full(F.col("words")).alias("gram"), F.lit(0).alias("mine"), F.lit(1).alias("its"))
+    ours = near.join(cut, ["row_key", "start", "size"]).select(*pair, F.explode(full_shingles(F.col("words"), shingle)).alias("gram"), F.lit(1).alias("mine"), F.lit(0).alias("its"))
+    theirs = near.join(items, ["item", "size"]).select(*pair, F.explode(full_shingles(F.col("words"), shingle)).alias("gram"), F.lit(0).alias("mine"), F.lit(1).alias("its"))
     weights = ours.unionByName(theirs).groupBy(*pair, "gram").agg(F.sum("mine").alias("mine"), F.sum("its").alias("its"))
     similarity = F.sum(F.least("mine", "its")) / F.sum(F.greatest("mine", "its"))
     alike = weights.groupBy(*pair).agg(similarity.alias("similarity")).where(F.col("similarity") >= least)

@@ -195,6 +195,18 @@ def test_leaks_are_found(spark, odd):
     assert decontamination.drop_leaked(odd, benchmark, new_work_dir(spark, "leaks")).count() == 8
 
 
+def test_short_items_are_found(spark):
+    """Items and documents are made up for the test."""
+    items = [(1, "Blue lamp"), (2, "zebra"), (3, "今天天气很好我们去公园"), (4, "one two three four"), (5, "..."), (6, "どこ")]
+    rows = [
+        (1, "a blue, LAMP and a blue cat"), (2, "lamp blue"), (3, "Zebra"), (4, "他说今天天气很好我们去公园散步"),
+        (5, "zero one two three four five"), (6, "one two three"), (7, "駅はどこですか"), (8, "..."),
+    ]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    found = decontamination.find_leaks(documents(spark, rows), benchmark, new_work_dir(spark, "leaks")).collect()
+    assert sorted((r.doc_id, r.item_id, r.start) for r in found if r.similarity == 1) == [(1, 1, 1), (3, 2, 0), (4, 3, 2), (5, 4, 1), (7, 6, 2)]
+
+
 def test_fingerprint_of_a_very_long_text(spark):
     """A text that repeats one word has the fingerprint of that word."""
     words = spark.sql("select id, array_repeat(concat('word', id), 70000) as words, xxhash64(concat('word', id)) as want from range(8)")
