@@ -68,6 +68,12 @@ def pack_ids(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def splits_at_spaces(path: str) -> bool:
+    """Whether the words of a tokenizer file never reach across a space."""
+    with open(path, encoding="utf-8") as handle:
+        return _splits_at_spaces(json.load(handle))
+
+
 def _splits_at_spaces(spec: dict) -> bool:
     """Whether words never reach across a space: byte-level words that take the space before
     them, or words cut out by a pattern that drops whitespace. No affix may be added per text."""
