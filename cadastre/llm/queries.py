@@ -10,7 +10,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastre.llm import decontamination, importance, packing, shingle_join, spot_signatures, token_counts, token_files, toxicity, url_rules, warc
+from cadastre.llm import (
+    decontamination, fill_middle, importance, packing, repeated_spans, shingle_join, spot_signatures, token_alignment, token_counts,
+    token_files, toxicity, url_rules, warc,
+)
 from cadastre.session import new_work_dir
 from cadastre.tables import read_table
 
@@ -85,3 +88,29 @@ def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where documents hold items of the benchmark."""
     docs, benchmark = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
     return decontamination.find_leaks(docs, benchmark, new_work_dir(spark, "leaks")).drop("row_key")
+
+
+def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document repeat an earlier passage of 20 words, and a digest of the rest."""
+    docs, folder = read_table(spark, tables_dir, "documents"), new_work_dir(spark, "repeats")
+    kept = repeated_spans.remove_repeats(docs, folder)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers lie over each other in each document."""
+    docs, folder = read_table(spark, tables_dir, "documents"), new_work_dir(spark, "alignment")
+    aligned = token_alignment.align_tokens(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    scored = token_alignment.score_alignments(aligned.withColumn("groups_sha256", digest).drop("groups"), folder)
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def fill_middle_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document as a fill-in-the-middle example, with digests of it and of the restored text."""
+    made = fill_middle.fill_in_middle(read_table(spark, tables_dir, "documents"))
+    back = fill_middle.restored(F.col("form"), F.col("output"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256"),
+    )
