@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from cadastre.llm.batches import slices
 from cadastre.llm.word_hashes import sequence_hashes, words_of_texts
+from cadastre.operators.joins import fits_broadcast
 
 _SLICE = 1 << 20
 PATH_SCHEMA = "anchor bigint, path bigint, at bigint, key bigint, start int, n int"
@@ -140,10 +141,15 @@ def remove_repeats(docs: DataFrame, folder: str, repeats: Repeats = Repeats()) -
 
     text = F.coalesce("text", F.lit(""))
     at = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(2**63 - 1))
-    rows = docs.select("doc_id", at.alias("at"), F.xxhash64(text).alias("key"), text.alias("text"))
+    # Texts tell rows with equal ids apart; a constant in their place is nothing to move around.
+    unique = docs.groupBy(at.alias("at")).agg(F.count("*").alias("times")).where("times > 1").isEmpty()
+    key = F.lit(0).cast("bigint") if unique else F.xxhash64(text)
+    rows = docs.select("doc_id", at.alias("at"), key.alias("key"), text.alias("text"))
 
     paths = stored(find_paths(rows.select("at", "key", "text"), repeats), "paths")
     branching = stored(paths.groupBy("anchor").agg(F.count("*").alias("ways")).where("ways > 1").select("anchor"), "branching")
+    if fits_broadcast(branching):
+        branching = F.broadcast(branching)
     opened = paths.join(branching, "anchor").groupBy("at", "key").agg(F.collect_list(F.struct("start", "n")).alias("paths"))
     edges = find_edges(rows.select("at", "key", "text").join(opened, ["at", "key"]), repeats)
     whole = paths.join(branching, "anchor", "left_anti").select("at", "key", "start", "n")
