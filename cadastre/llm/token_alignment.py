@@ -4,8 +4,9 @@ The spans that both libraries report cut a text where a token of each ends. Seve
 may share one character, and byte-fallback tokens have empty spans; there the decoded bytes
 of the tokens give the exact ends.
 
-Neither tokenizer joins a visible character with a following space, so a text is aligned word
-by word, and words seen before are looked up. A tokenizer that does join them gets whole texts.
+Neither tokenizer joins a visible character with a following space, or a letter with the
+punctuation after it, so a text is aligned in parts, and parts seen before are looked up. If
+one of the tokenizers could join them, both get whole texts.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, compress, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -25,10 +27,12 @@ from cadastre.llm.batches import slices
 from cadastre.llm.tokens import splits_at_spaces
 from cadastre.operators.joins import BROADCAST_ROW_LIMIT, fits_broadcast
 
-CACHED_WORDS = 1 << 17
+CACHED_WORDS = 1 << 17  # more are dropped, except those of the latest slice
 SCHEMA = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, groups string, links array<struct<a:int,b:int>>"
 _SPACE = "▁"  # stands for a space in the second tokenizer's pieces
 _WORD_END = re.compile(r"(?<=\S) (?=\S)")
+_LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+_PART_END = re.compile(rf"(?<=[{_LATIN}])(?=[.,;:!?)\n])|(?<=\S\n)(?=[{_LATIN}])")
 
 
 class Aligned(NamedTuple):
@@ -54,71 +58,121 @@ def _shifted_bytes() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-def _ends(cuts: list[int], tokens: list[bytes]) -> list[int]:
-    """Byte offsets where the tokens end: the cut, or what the token's bytes say where they differ."""
-    ends, at = [], 0
-    for cut, token in zip(cuts, tokens):
-        at = cut if cut - at == len(token) else at + len(token)
-        ends.append(at)
-    return ends
-
-
 class Aligner:
     """Both tokenizers of one worker; use `aligner` to share it."""
 
     def __init__(self, byte_bpe: str, pieces: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        import sentencepiece
+        from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
         from tokenizers import Tokenizer
 
         self.first = Tokenizer.from_file(byte_bpe)
         self.first.encode_special_tokens = True
-        self.second = sentencepiece.SentencePieceProcessor(model_file=pieces)
         added = set(self.first.get_added_tokens_decoder())
-        vocab = self.first.get_vocab()
-        self.first_bytes = {i: t.encode() if i in added else _byte_level(t) for t, i in vocab.items()}
+        self.first_bytes = {i: t.encode() if i in added else _byte_level(t) for t, i in self.first.get_vocab().items()}
+
+        # The space before the text is given explicitly, so that parts without one can be encoded too.
+        model = sentencepiece_model_pb2.ModelProto()
+        with open(pieces, "rb") as handle:
+            model.ParseFromString(handle.read())
+        model.normalizer_spec.add_dummy_prefix = False
+        self.second = SentencePieceProcessor()
+        self.second.LoadFromSerializedProto(model.SerializeToString())
+        is_byte = self.second.is_byte
         names = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
-        self.second_bytes = [
-            bytes([int(name[3:5], 16)]) if self.second.is_byte(i) else name.replace(_SPACE, " ").encode() for i, name in enumerate(names)
-        ]
-        self.by_words = splits_at_spaces(byte_bpe) and not any(_SPACE in name.lstrip(_SPACE) for name in names)
-        self.align = lru_cache(maxsize=CACHED_WORDS)(self._align)
-
-    def _align(self, text: str) -> Aligned | None:
-        """Aligns the text with a space before it; null if either tokenizer changes its bytes."""
-        spaced, whole = f" {text}", f" {text}".encode()
-        encoding = self.first.encode(spaced, add_special_tokens=False)
-        a, pieces = encoding.ids, self.second.encode(text, return_type="proto").pieces
-        b = [piece.id for piece in pieces]
-        a_tokens, b_tokens = [self.first_bytes[i] for i in a], [self.second_bytes[i] for i in b]
-        if b"".join(a_tokens) != whole or b"".join(b_tokens) != whole:
-            return None
-        a_cuts = [end for _, end in encoding.offsets]
-        if len(whole) != len(spaced):  # from characters to bytes
-            starts = [0, *np.cumsum([len(c.encode()) for c in spaced]).tolist()]
-            a_cuts = [starts[end] for end in a_cuts]
-        return _link(a, b, _ends(a_cuts, a_tokens), _ends([piece.end + 1 for piece in pieces], b_tokens))
-
-    def document(self, text: str) -> list[Aligned]:
-        """The alignments that together are the text's; none if its bytes are changed."""
-        words = (_WORD_END.split(text) if self.by_words else [text]) if text else []
-        aligned = list(map(self.align if self.by_words else self._align, words))
-        return [] if None in aligned else aligned
-
-
-def _link(a: list[int], b: list[int], a_ends: list[int], b_ends: list[int]) -> Aligned:
-    """Groups between common ends, and all pairs whose byte ranges overlap."""
-    groups, links, i, j, i0, j0 = [], [], 0, 0, 0, 0
-    while i < len(a):
-        links.append((a[i], b[j]))
-        end, other = a_ends[i], b_ends[j]
-        i += end <= other
-        j += other <= end
-        if end == other:
-            groups.append(f"{','.join(map(str, a[i0:i]))}|{','.join(map(str, b[j0:j]))}")
-            i0, j0 = i, j
-    pairs = np.array(links, "<i4")
-    return Aligned(len(a), len(b), len(groups), ";".join(groups), pairs[:, 0].tobytes(), pairs[:, 1].tobytes())
+        self.second_bytes = [bytes([int(n[3:5], 16)]) if is_byte(i) else n.replace(_SPACE, " ").encode() for i, n in enumerate(names)]
+
+        joined = {pair for name in names if not re.fullmatch("<.*>", name) for pair in pairwise(name)}
+        self.in_parts = splits_at_spaces(byte_bpe) and not any(
+            (right == _SPACE and left != _SPACE) or left == "\n" or (left.isalpha() and right in ".,;:!?)\n") for left, right in joined
+        )
+        self.words: dict[str, Aligned | None] = {}
+
+    def documents(self, texts: list[str]) -> list[list[Aligned]]:
+        """For each text the alignments that together are its own; none if a tokenizer changes its bytes."""
+        if not self.in_parts:
+            return [[found] if text and (found := self._align([f" {text}"])[0]) else [] for text in texts]
+        split = [_WORD_END.split(text) if text else [] for text in texts]
+        needed = set().union(*split)
+        self._learn(needed - self.words.keys())
+        aligned = [list(map(self.words.__getitem__, words)) for words in split]
+        if len(self.words) > CACHED_WORDS:
+            self.words = {word: self.words[word] for word in needed}
+        return [[] if None in parts else parts for parts in aligned]
+
+    def _learn(self, words: set[str]) -> None:
+        split = {word: _PART_END.split(f" {word}") for word in words}
+        parts = sorted(set().union(*split.values()))
+        found = dict(zip(parts, self._align(parts)))
+        for word, pieces in split.items():
+            known = [found[piece] for piece in pieces]
+            self.words[word] = known[0] if len(known) == 1 else None if None in known else _together(known)
+
+    def _align(self, texts: list[str]) -> list[Aligned | None]:
+        """Aligns each text; null where a tokenizer changes its bytes."""
+        encodings = self.first.encode_batch(texts, add_special_tokens=False)
+        spans = [found.pieces for found in self.second.encode(texts, return_type="proto", num_threads=1)]
+        a, b = [encoding.ids for encoding in encodings], [[piece.id for piece in pieces] for pieces in spans]
+        whole = [text.encode() for text in texts]
+
+        def decoded(ids: list[list[int]], table) -> bytes:
+            return b"".join([table[i] for part in ids for i in part])
+
+        if decoded(a, self.first_bytes) != b"".join(whole) or decoded(b, self.second_bytes) != b"".join(whole):
+            same = [decoded([i], self.first_bytes) == t == decoded([j], self.second_bytes) for i, j, t in zip(a, b, whole)]
+            if not all(same):
+                rest = iter(self._align(list(compress(texts, same))))
+                return [next(rest) if kept else None for kept in same]
+
+        # All texts lie one after the other on one line of bytes.
+        sizes = np.array([len(text) for text in whole], np.int64)
+        begins, ascii_only = np.cumsum(sizes) - sizes, np.array([text.isascii() for text in texts], bool)
+        a_cuts = [end for encoding in encodings for _, end in encoding.offsets]
+        b_cuts = [piece.end for pieces in spans for piece in pieces]
+        sides = []
+        for ids, cuts, table, in_bytes in ((a, a_cuts, self.first_bytes, ascii_only), (b, b_cuts, self.second_bytes, True)):
+            owner = np.repeat(np.arange(len(texts)), [len(part) for part in ids])
+            flat = np.fromiter(chain.from_iterable(ids), np.int64, len(owner))
+            lengths = np.fromiter((len(table[i]) for i in flat.tolist()), np.int64, len(owner))
+            sides.append((flat, owner, _ends(begins[owner] + np.array(cuts, np.int64), lengths, (ascii_only & in_bytes)[owner])))
+        return _link(*sides, len(texts))
+
+
+def _ends(cuts: np.ndarray, lengths: np.ndarray, exact: np.ndarray) -> np.ndarray:
+    """Where tokens end: at the library's cut, or where tokens may share a character, after their bytes."""
+    return np.where(exact, cuts, np.cumsum(lengths))
+
+
+def _link(first: tuple[np.ndarray, ...], second: tuple[np.ndarray, ...], count: int) -> list[Aligned]:
+    """Alignments of `count` texts from the ids, text numbers and ends of all their tokens.
+
+    Every stretch between two neighbouring ends lies in one token of each side, and these are linked.
+    """
+    (a, a_owner, a_ends), (b, b_owner, b_ends) = first, second
+    ends = np.union1d(a_ends, b_ends)
+    at = np.searchsorted(a_ends, ends)
+    links = [ids.astype("i4").tobytes() for ids in (a[at], b[np.searchsorted(b_ends, ends)])]
+    link_bounds = 4 * np.searchsorted(a_owner[at], np.arange(count + 1))
+
+    # The tokens group by group, first side first, each followed by its separator.
+    common = np.intersect1d(a_ends, b_ends)
+    a_group, b_group = np.searchsorted(common, a_ends), np.searchsorted(common, b_ends)
+    order = np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")
+    after = np.concatenate([np.where(a_ends == common[a_group], "|", ","), np.where(b_ends == common[b_group], ";", ",")])
+    written = list(map(str.__add__, map(str, np.concatenate([a, b])[order].tolist()), after[order].tolist()))
+    n_a, n_b = np.bincount(a_owner, minlength=count), np.bincount(b_owner, minlength=count)
+    n_groups = np.bincount(a_owner[np.searchsorted(a_ends, common)], minlength=count)
+    bounds = np.cumsum([0, *(n_a + n_b)]).tolist()
+    rows = zip(n_a.tolist(), n_b.tolist(), n_groups.tolist(), pairwise(bounds), pairwise(link_bounds.tolist()))
+    return [Aligned(i, j, n, "".join(written[u:v])[:-1], links[0][x:y], links[1][x:y]) for i, j, n, (u, v), (x, y) in rows]
+
+
+def _together(parts: list[Aligned]) -> Aligned:
+    n_a, n_b, n_groups, groups, a, b = zip(*parts)
+    return Aligned(sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), b"".join(a), b"".join(b))
+
+
+_NOTHING = Aligned(0, 0, 0, "", b"", b"")
 
 
 @lru_cache(maxsize=2)
@@ -140,14 +194,14 @@ def align_tokens(docs: DataFrame, byte_bpe: str, pieces: str) -> DataFrame:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = aligner(byte_bpe, pieces)
         for rows in slices(batches, "text", 1 << 20):
-            found = [own.document(text.as_py() or "") for text in rows.column("text")]
-            counts = [pa.array([sum(part[i] for part in parts) for parts in found], pa.int64()) for i in range(3)]
-            groups = pa.array([";".join([part.groups for part in parts]) for parts in found], pa.string())
-            ids = [np.frombuffer(b"".join([part[i] for parts in found for part in parts]), "<i4") for i in (4, 5)]
-            ends = np.cumsum([0, *(sum(len(part.a) for part in parts) // 4 for parts in found)], dtype=np.int32)
-            links = pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(list(map(pa.array, ids)), names=["a", "b"]))
+            found = [_together(parts) if parts else _NOTHING for parts in own.documents([t or "" for t in rows.column("text").to_pylist()])]
+            n_a, n_b, n_groups, groups, a, b = zip(*found)
+            counts = [pa.array(numbers, pa.int64()) for numbers in (n_a, n_b, n_groups)]
+            ids = pa.StructArray.from_arrays([pa.array(np.frombuffer(b"".join(side), "i4")) for side in (a, b)], names=["a", "b"])
+            links = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, a)]) // 4, pa.int32()), ids)
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), *counts, groups, links], names=["doc_id", "n_a", "n_b", "n_groups", "groups", "links"]
+                [rows.column("doc_id"), *counts, pa.array(groups, pa.string()), links],
+                names=["doc_id", "n_a", "n_b", "n_groups", "groups", "links"],
             )
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(align, SCHEMA)

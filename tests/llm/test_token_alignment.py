@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 from cadastre.llm.token_alignment import Aligner, align_tokens, score_alignments
 from cadastre.session import new_work_dir
@@ -18,7 +19,8 @@ def tokens(own, text):
     if not text:
         return [], []
     sides = []
-    for ids, table in ((own.first.encode(f" {text}", add_special_tokens=False).ids, own.first_bytes), (own.second.encode(text), own.second_bytes)):
+    assert SentencePieceProcessor(model_file=FILES[1]).encode(text) == own.second.encode(f" {text}")
+    for ids, table in ((own.first.encode(f" {text}", add_special_tokens=False).ids, own.first_bytes), (own.second.encode(f" {text}"), own.second_bytes)):
         at, side = 0, []
         for i in ids:
             side.append((i, at, at := at + len(table[i])))
@@ -47,7 +49,7 @@ def by_hand(texts):
 @pytest.mark.parametrize("limit", [1_000_000, 10])
 def test_alignments_equal_a_plain_search(spark, limit):
     rng = random.Random(5)
-    parts = ["the", "lamp,", " ", " ", " ", "  ", "\n", "\t", "'s", "7", "é", "é", "漢字", "🦄", "　", "\x85", "▁", "\x00", "<|endoftext|>", "<s>", "<0x41>"]
+    parts = ["the", "lamp,", "Lamp.\nNext", "(lit)\n\nup", "×,", " ", " ", " ", "  ", "\n", "\t", "'s", "7", "é", "é", "漢字", "🦄", "　", "\x85", "▁", "\x00", "<|endoftext|>", "<s>", "<0x41>"]
     weights = [1 if p == "▁" else 20 for p in parts]
     texts = ["".join(rng.choices(parts, weights, k=rng.randint(0, 40))) for _ in range(400)]
     texts += [None, "", " ", "x ", " x", "same text", "same text", "漢" * 3000]
