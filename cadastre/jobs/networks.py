@@ -1,0 +1,26 @@
+"""Jobs on the network of companies and their partners in one snapshot."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cadastre.operators import ownership
+from cadastre.session import new_work_dir
+from cadastre.tables import DEFAULT_SNAPSHOT, Curated
+
+
+def _ownership(spark: SparkSession, tables_dir: str, label: str, folder: str) -> ownership.Ownership:
+    tables = Curated(spark, tables_dir, label)
+    return ownership.read_ownership(tables.companies.table_of(["cnpj_basico"]), tables.partners.table, f"{folder}/ownership")
+
+
+def economic_groups_job(spark: SparkSession, tables_dir: str, label: str = DEFAULT_SNAPSHOT) -> DataFrame:
+    """Groups of companies tied together by ownership or shared partners, through any number of steps."""
+    folder = new_work_dir(spark, "economic-groups")
+    return ownership.economic_groups(_ownership(spark, tables_dir, label, folder), folder)
+
+
+def ultimate_owners_job(spark: SparkSession, tables_dir: str, label: str = DEFAULT_SNAPSHOT) -> DataFrame:
+    """Persons and foreign owners at the end of each company's chains of owning companies."""
+    folder = new_work_dir(spark, "ultimate-owners")
+    return ownership.ultimate_owners(_ownership(spark, tables_dir, label, folder), folder)
