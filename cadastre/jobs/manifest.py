@@ -13,6 +13,7 @@ from cadastre.functions.values import archive_group, archive_partition
 from cadastre.operators import ledger
 from cadastre.sources import archives, listings
 from cadastre.specs import ROW_TABLES
+from cadastre.session import new_work_dir
 from cadastre.tables import DEFAULT_SNAPSHOT, read_table
 
 log = logging.getLogger(__name__)
@@ -408,5 +409,5 @@ def classify_members_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_zipped_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records of every member of every sound landed archive."""
-    return archives.scan_zipped_csv(_landed(spark, tables_dir))
+    """Records of every member of every sound landed archive; a report names the archives that were not read."""
+    return archives.scan_zipped_csv(_landed(spark, tables_dir), new_work_dir(spark, "archives"))[0]

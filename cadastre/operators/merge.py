@@ -23,15 +23,13 @@ def upsert(target: DataFrame | None, batch: DataFrame, key: list[str]) -> DataFr
     return kept.unionByName(batch.select(*target.columns))
 
 
-def upsert_counts(target: DataFrame | None, batch: DataFrame, key: list[str]) -> DataFrame:
-    """One row: batch keys inserted (new) and updated (already in the target)."""
-    keys = batch.select(*key)
+def upsert_counts(target: DataFrame | None, batch: DataFrame, key: list[str], by: list[str] | None = None) -> DataFrame:
+    """Batch keys inserted (new) and updated (already in the target): one row, or one per value of `by`."""
     if target is None:
-        return keys.agg(F.count(F.lit(1)).alias("inserted")).withColumn("updated", F.lit(0).cast("bigint"))
-    present = target.select(*key).withColumn("_present", F.lit(True))
-    # Keys are unique in both sides, so a left join does not fan out.
-    joined = keys.join(present, on=key, how="left")
-    return joined.agg(
+        batch = batch.withColumn("_present", F.lit(None).cast("boolean"))
+    else:  # keys are unique in both sides, so a left join does not fan out
+        batch = batch.join(target.select(*key, F.lit(True).alias("_present")), on=key, how="left")
+    return batch.groupBy(*(by or [])).agg(
         F.count_if(F.col("_present").isNull()).alias("inserted"),
         F.count_if(F.col("_present").isNotNull()).alias("updated"),
     )

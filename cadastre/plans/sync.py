@@ -172,21 +172,27 @@ class Loader:
                 loaded = loaded.groupBy(*key).agg(F.max("source_file").alias("_loaded"))
                 batch = batch.join(loaded, key, "left").filter("_loaded IS NULL OR source_file > _loaded")
             batch = self.store.stage(table, batch.select(*load.curated_columns))
-            result.merged[table] = upsert_counts(target, batch, key).first().asDict()
+            by = ["table_name"] if "table_name" in key else []
+            for counted in upsert_counts(target, batch, key, by).collect():
+                result.merged[counted["table_name"] if by else table] = {name: counted[name] for name in ("inserted", "updated")}
             self.store.write(table, upsert(target, batch, key), key)
         for f in files:
             if not f.skipped and f.name not in errors:
                 f.status, (f.registros, f.invalidos) = "SUCESSO", counts.get(f.name, (0, 0))
 
-    def sync(self, label: str, force: bool = False, groups: list[str] | None = None, statistics: bool = True) -> SyncResult:
+    def sync(self, label: str, force: bool = False, groups: list[str] | None = None, statistics: bool = True,
+             files: dict[str, str] | None = None, unreadable: dict[str, str] | None = None) -> SyncResult:
         """Load one snapshot, or some of its groups; files already loaded for it are skipped unless forced.
 
-        After a load without failures, the statistics of the curated tables are refreshed.
+        The files, with their groups, are those in the row tables unless `files` names them;
+        `unreadable` names the ones that can't be loaded, with the reason. After a load without
+        failures, the statistics of the curated tables are refreshed.
         """
         groups = list(groups or GROUP_LOADS)
         run_id, file_id, run_ev, file_ev = self.store.next_ids()
         now = self.load_time
-        files = self.snapshot_files(label, groups)
+        files = self.snapshot_files(label, groups) if files is None else sorted(files.items())
+        unreadable = unreadable or {}
         done = {} if force else self.loaded_counts(label)
         result = SyncResult(run_id, label)
         by_group: dict[str, list[FileOutcome]] = {group: [] for group in groups}
@@ -195,7 +201,9 @@ class Loader:
             if outcome.skipped:
                 outcome.status, outcome.registros = "SUCESSO", done[name]
             result.files.append(outcome)
-            if load_group_of(grupo) in by_group:
+            if name in unreadable and not outcome.skipped:
+                outcome.status, outcome.error = "FALHA", unreadable[name]
+            elif load_group_of(grupo) in by_group:
                 by_group[load_group_of(grupo)].append(outcome)
             elif not outcome.skipped:
                 outcome.status, outcome.error = "FALHA", f"unknown group {grupo}"
