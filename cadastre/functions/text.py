@@ -6,6 +6,8 @@ so the whole cleaning chain stays inside whole-stage code generation.
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -105,3 +107,21 @@ def with_text_chain(df: DataFrame, widths: dict[str, int | None], first_sentinel
 def default_required_text(c: Column | str) -> Column:
     """A missing required text becomes ''."""
     return F.coalesce(col_of(c), F.lit(""))
+
+
+def _plain_letters() -> tuple[str, str]:
+    """Letters with marks, and the letter that each becomes without them."""
+    plain = {}
+    for code in range(0xC0, 0x2000):
+        first, *marks = unicodedata.normalize("NFD", chr(code))
+        if marks and all(map(unicodedata.combining, marks)):
+            plain[chr(code)] = first
+    return "".join(plain), "".join(plain.values())
+
+
+def comparable_name(c: Column | str) -> Column:
+    """A name without accents, in upper case, with single spaces between and around its words."""
+    plain = F.translate(col_of(c), *_plain_letters())
+    plain = F.upper(F.regexp_replace(plain, r"\p{M}+", ""))
+    blanks = "[" + "".join(f"\\x{{{ord(b):x}}}" for b in BLANK_CHARACTERS) + "]+"
+    return F.concat(F.lit(" "), F.regexp_replace(strip_text(plain), blanks, " "), F.lit(" "))

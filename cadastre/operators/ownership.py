@@ -1,8 +1,7 @@
 """Companies tied together by ownership and by shared partners.
 
-The partner table names an owning company by a document number that need not be a registered
-one, so owners are drawn from the registered companies: numbered by key, the owner is the one
-whose number is the document's first eight digits modulo their count.
+A partner that is a company itself is known by a 14-character document, whose first eight
+characters are its key.
 """
 
 from __future__ import annotations
@@ -13,34 +12,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadastre.operators.components import components
-from cadastre.operators.ranks import numbered
 
 PERSON = ["identificador_socio", "cnpj_cpf_socio", "nome_socio_razao_social"]
 
 
 @dataclass
 class Ownership:
-    """Numbered companies, the partners of each, and which company owns part of which."""
+    """Company keys, the distinct partners of each, and which company owns part of which."""
 
-    companies: DataFrame  # cnpj_basico, number
-    partners: DataFrame  # number and the columns of PERSON
-    owners: DataFrame  # owner, number
+    companies: DataFrame  # cnpj_basico
+    partners: DataFrame  # cnpj_basico and the columns of PERSON
+    owners: DataFrame  # owner, owned
 
 
 def read_ownership(companies: DataFrame, partners: DataFrame, folder: str) -> Ownership:
-    """Numbers the companies and keeps the distinct partners of those companies.
+    """The partners and owners that belong to registered companies.
 
     Tables that are read several times are written under `folder`, which every executor must reach.
     """
     spark = companies.sparkSession
-    known = numbered(companies.select("cnpj_basico"), "cnpj_basico", f"{folder}/companies")
-    own = partners.select("cnpj_basico", *PERSON).distinct().join(known, "cnpj_basico").select("number", *PERSON)
-    own.write.parquet(f"{folder}/partners")
+    companies.select("cnpj_basico").write.parquet(f"{folder}/companies")
+    known = spark.read.parquet(f"{folder}/companies")
+    partners.select("cnpj_basico", *PERSON).distinct().join(known, "cnpj_basico", "left_semi").write.parquet(f"{folder}/partners")
     own = spark.read.parquet(f"{folder}/partners")
-    count = max(known.count(), 1)
-    is_company = (F.col("identificador_socio") == "1") & F.col("cnpj_cpf_socio").rlike("^[0-9]{14}$")
-    owner = F.pmod(F.substring("cnpj_cpf_socio", 1, 8).cast("bigint"), F.lit(count))
-    return Ownership(known, own, own.where(is_company).select(owner.alias("owner"), "number").distinct())
+    owners = own.where("identificador_socio = '1' AND length(cnpj_cpf_socio) = 14")
+    owners = owners.select(F.substring("cnpj_cpf_socio", 1, 8).alias("owner"), F.col("cnpj_basico").alias("owned")).distinct()
+    return Ownership(known, own, owners.join(known, F.col("owner") == F.col("cnpj_basico"), "left_semi"))
 
 
 def economic_groups(ownership: Ownership, folder: str) -> DataFrame:
@@ -52,13 +49,12 @@ def economic_groups(ownership: Ownership, folder: str) -> DataFrame:
     """
     person = ["cnpj_cpf_socio", "nome_socio_razao_social"]
     persons = ownership.partners.where("identificador_socio = '2' AND cnpj_cpf_socio IS NOT NULL AND nome_socio_razao_social <> ''")
-    smallest = persons.groupBy(*person).agg(F.min("number").alias("a"), F.count("*").alias("companies")).where("companies > 1")
-    shared = persons.join(smallest, person).select("a", F.col("number").alias("b"))
+    smallest = persons.groupBy(*person).agg(F.min("cnpj_basico").alias("a"), F.count("*").alias("companies")).where("companies > 1")
+    shared = persons.join(smallest, person).select("a", F.col("cnpj_basico").alias("b"))
     roots = components(ownership.owners.toDF("a", "b").unionByName(shared), f"{folder}/components")
-    placed = ownership.companies.join(roots, F.col("number") == F.col("node"), "left")
-    placed = placed.select("cnpj_basico", F.coalesce("root", "number").alias("root"))
-    groups = placed.groupBy("root").agg(F.min("cnpj_basico").alias("grupo"), F.count("*").alias("empresas"))
-    return placed.join(groups, "root").select("cnpj_basico", "grupo", "empresas")
+    placed = ownership.companies.join(roots, F.col("cnpj_basico") == F.col("node"), "left")
+    placed = placed.select("cnpj_basico", F.coalesce("root", "cnpj_basico").alias("grupo"))
+    return placed.join(placed.groupBy("grupo").agg(F.count("*").alias("empresas")), "grupo").select("cnpj_basico", "grupo", "empresas")
 
 
 def ultimate_owners(ownership: Ownership, folder: str) -> DataFrame:
@@ -77,11 +73,13 @@ def ultimate_owners(ownership: Ownership, folder: str) -> DataFrame:
     ends = ownership.partners.where("identificador_socio IN ('2', '3')")
     people = stored(ends.select(*PERSON).distinct().withColumn("person", F.monotonically_increasing_id()), "people")
     same = [F.col(f"e.{c}").eqNullSafe(F.col(f"p.{c}")) for c in PERSON]
-    newest = stored(ends.alias("e").join(people.alias("p"), same).select("number", "person", F.lit(1).alias("nivel")), "level-1")
-    owners, found, level = ownership.owners.select("owner", F.col("number").alias("owned")), newest, 1
+    newest = stored(ends.alias("e").join(people.alias("p"), same).select("cnpj_basico", "person", F.lit(1).alias("nivel")), "level-1")
+    found, level = newest, 1
     while not newest.isEmpty():
         level += 1
-        passed = newest.join(owners, F.col("number") == F.col("owner")).select(F.col("owned").alias("number"), "person").distinct()
-        newest = stored(passed.join(found, ["number", "person"], "left_anti").withColumn("nivel", F.lit(level)), f"level-{level}")
+        passed = newest.join(ownership.owners, F.col("cnpj_basico") == F.col("owner"))
+        passed = passed.select(F.col("owned").alias("cnpj_basico"), "person").distinct()
+        newest = passed.join(found, ["cnpj_basico", "person"], "left_anti").withColumn("nivel", F.lit(level))
+        newest = stored(newest, f"level-{level}")
         found = found.unionByName(newest)
-    return found.join(people, "person").join(ownership.companies, "number").select("cnpj_basico", *PERSON, "nivel")
+    return found.join(people, "person").select("cnpj_basico", *PERSON, "nivel")

@@ -17,11 +17,11 @@ def case(seed, companies=60, partners=80):
     rows = []
     for _ in range(partners):
         kind = rng.choice("12223")
-        document = f"{rng.randrange(10**8):08d}000199" if kind == "1" else rng.choice([None, *(f"***{n}**" for n in range(100_000, 100_012))])
+        document = f"{rng.choice([*keys, '88888888'])}000199" if kind == "1" else rng.choice([None, *(f"***{n}**" for n in range(100_000, 100_012))])
         rows.append((rng.choice([*keys, "99999999"]), kind, rng.choice([document, document, "short"]), rng.choice(["ANA", "RUI", ""])))
     # A chain, a circle, a company that owns itself, and repeated rows.
-    rows += [(keys[i + 1], "1", f"{i:08d}000199", "OWNER") for i in range(8)] + [(keys[0], "1", "00000008000199", "OWNER")]
-    rows += [(keys[20], "1", "00000020000199", "ITSELF"), (keys[0], "3", None, "ABROAD")] + rows[:10]
+    rows += [(keys[i + 1], "1", f"{keys[i]}000199", "OWNER") for i in range(8)] + [(keys[0], "1", f"{keys[8]}000199", "OWNER")]
+    rows += [(keys[20], "1", f"{keys[20]}000199", "ITSELF"), (keys[0], "3", None, "ABROAD")] + rows[:10]
     return keys, rows
 
 
@@ -34,7 +34,7 @@ def network(request, spark):
 
 
 def owned_by(keys, rows):
-    return {(keys[int(d[:8]) % len(keys)], k) for k, kind, d, _ in rows if k in keys and kind == "1" and d and len(d) == 14}
+    return {(d[:8], k) for k, kind, d, _ in rows if {k, (d or "")[:8]} <= set(keys) and kind == "1" and len(d) == 14}
 
 
 def test_groups_equal_union_find(network):
