@@ -79,9 +79,9 @@ def _scored(docs: DataFrame, log_ratio: np.ndarray, seed: int, id_column: str, t
     """The documents with `log_weight` and, with Gumbel noise drawn from id, text and seed, `draw_key`."""
     table = docs.sparkSession.sparkContext.broadcast(log_ratio.astype(np.float32))
 
-    @F.pandas_udf("double")
-    def weight(texts):
-        return texts.map(lambda text: float(table.value[bucket_ids(text, len(table.value))].sum(dtype=float)))
+    @F.arrow_udf("double")
+    def weight(texts: pa.Array) -> pa.Array:  # one text at a time, so memory doesn't follow the batch
+        return pa.array([float(table.value[bucket_ids(text.as_py(), len(table.value))].sum(dtype=float)) for text in texts], pa.float64())
 
     text = F.coalesce(F.col(text_column), F.lit(""))
     uniform = (F.pmod(F.xxhash64(F.col(id_column).cast("bigint"), text, F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)

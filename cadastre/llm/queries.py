@@ -27,7 +27,8 @@ def tokenizer_file(name: str) -> str:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 4096 tokens."""
     docs = read_table(spark, tables_dir, "documents")
-    return packing.pack_examples(docs, tokenizer_file("word_bpe_49k.json"), with_ids=False).drop("ids")
+    limits = packing.Limits(examples=4096)  # as many as there are tokens, so that short documents fill a sequence
+    return packing.pack_examples(docs, tokenizer_file("word_bpe_49k.json"), limits, with_ids=False).drop("ids")
 
 
 def stored_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,9 +13,9 @@ not in one component by then are paired with all others.
 from __future__ import annotations
 
 import hashlib
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadastre.operators.components import components
+from cadastre.llm.batches import slices
 from cadastre.llm.decontamination import row_key
 from cadastre.llm.sieve import fetch
+from cadastre.llm.word_hashes import sequence_hashes, words_of_texts
 
-_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_SLICE = 1 << 20
 _COUNTERS = 1 << 20
 _BLOCK = 1 << 14
 _SPREAD = 128  # equal parts of the hash range in which a set's shingles are counted
@@ -49,22 +51,21 @@ class Similarity:
         return n - -(-n * self.percent // 100) + 1 if n else 0
 
 
-def shingles(text: str, words: int) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of the text's word shingles.
+def shingles(texts: list[str], words: int) -> list[np.ndarray]:
+    """For each text the sorted distinct 64-bit hashes of its word shingles.
 
     Words are split at ASCII whitespace, with A-Z in lower case. A text with fewer words is
     one shingle; one without words has none.
     """
-    tokens = text.encode().lower().split()
-    if not tokens:
-        return np.zeros(0, np.uint64)
-    codes = np.fromiter(map(zlib.crc32, tokens), np.uint64, len(tokens))
-    size = min(words, len(codes))
-    mixed = np.full(len(codes) - size + 1, size, np.uint64)
-    for i in range(size):
-        mixed = (mixed ^ codes[i : len(codes) - size + 1 + i]) * _FACTOR
-        mixed ^= mixed >> np.uint64(29)
-    return np.unique(mixed)
+    codes, bounds = words_of_texts([text.encode().lower() for text in texts])
+    grams, found = sequence_hashes(codes, words), []
+    for start, stop in pairwise(bounds.tolist()):
+        size = min(words, stop - start)
+        if size:
+            found.append(np.unique(grams[start : stop - size + 1] if size == words else sequence_hashes(codes[start:stop], size)))
+        else:
+            found.append(np.zeros(0, np.uint64))
+    return found
 
 
 def class_key(grams: np.ndarray) -> int | None:
@@ -83,9 +84,9 @@ def shingle_counters(docs: DataFrame, words: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, pack = np.zeros(_COUNTERS, np.int64), zstandard.ZstdCompressor(level=1).compress
-        for batch in batches:
-            for text in batch.column(0):
-                np.add.at(total, (shingles(text.as_py(), words) % np.uint64(_COUNTERS)).astype(np.int64), 1)
+        for batch in slices(batches, "text", _SLICE):
+            for grams in shingles(batch.column(0).to_pylist(), words):
+                np.add.at(total, (grams % np.uint64(_COUNTERS)).astype(np.int64), 1)
         yield blocks({i: total[i * _BLOCK : (i + 1) * _BLOCK] for i in range(_COUNTERS // _BLOCK)}, pack)
 
     def blocks(sums: dict, pack) -> pa.RecordBatch:
@@ -115,10 +116,9 @@ def shingle_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
     counters = docs.sparkSession.sparkContext.broadcast(shingle_counters(docs, similarity.words).astype(np.uint32))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, "text", _SLICE):
             keys, sizes, prefixes, spreads = [], [], [], []
-            for text in batch.column(1):
-                grams = shingles(text.as_py(), similarity.words)
+            for grams in shingles(batch.column(1).to_pylist(), similarity.words):
                 order = np.lexsort((grams, counters.value[(grams % np.uint64(_COUNTERS)).astype(np.int64)]))
                 keys.append(class_key(grams))
                 sizes.append(len(grams))
@@ -280,8 +280,8 @@ def keep_one_each(docs: DataFrame, folder: str, similarity: Similarity = Similar
 
 def _whole_sets(docs: DataFrame, words: int) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            grams = [shingles(t.as_py(), words) for t in batch.column(0)]
+        for batch in slices(batches, "text", _SLICE):
+            grams = shingles(batch.column(0).to_pylist(), words)
             columns = [pa.array(map(class_key, grams), pa.int64()), pa.array([g.view(np.int64) for g in grams], pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, names=["key", "grams"])
 

@@ -8,6 +8,7 @@ documents; the function words of the other transducers are given.
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
 from collections import Counter
@@ -15,7 +16,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +40,14 @@ class Transducer:
     def step(self, state, symbol: str) -> tuple:
         return self.arcs.get((state, symbol), (state, 1.0))
 
+    def factors(self, symbols: tuple[str, ...]) -> list[float]:
+        """The factor of each symbol, read from the first to the last."""
+        state, found = self.start, []
+        for symbol in symbols:
+            state, factor = self.step(state, symbol)
+            found.append(factor)
+        return found
+
 
 SYMBOLS = ("word", "insult", "threat", "target", "negation", "report")
 
@@ -76,8 +84,9 @@ def compose(*machines: Transducer) -> Transducer:
     return Transducer(arcs, start)
 
 
+# A threat needs someone to threaten, before or after it; the clause is read in both directions.
+AIMED = within_reach("target", near={"insult": 1.5}, far={"threat": 0.0})
 GRAMMAR = compose(
-    within_reach("target", near={"insult": 1.5}, far={"threat": 0.0}),  # a threat needs someone to threaten
     within_reach("negation", near={"insult": 0.6, "threat": 0.2}),
     rest_of_clause("report", {"insult": 0.7, "threat": 0.3}),
 )
@@ -97,6 +106,14 @@ class ToxicityModel:
     def insult(self, word: str) -> float:
         return max([self.insults.get(word[:n], 0.0) for n in _STARTS])
 
+    def symbol(self, word: str) -> tuple[str, float]:
+        """What the word is to the grammar, and its weight."""
+        if weight := self.insult(word):
+            return "insult", weight
+        if word in THREATS:
+            return "threat", self.threat
+        return "target" if word in TARGETS else "negation" if word in NEGATIONS else "report" if word in REPORTS else "word", 0.0
+
     def evidence(self, text: str) -> tuple[float, float]:
         """Sum of the weights that the grammar gives to the clauses with an insult or a threat,
         for the whole text and per hundred words."""
@@ -105,17 +122,10 @@ class ToxicityModel:
         if not any(w[:4] in starts or w[:5] in starts or w[:6] in starts or w in THREATS for w in words):
             return total, total
         for clause in _CLAUSE.findall(text):
-            state = GRAMMAR.start
-            for word in _WORDS.findall(clause):
-                weight = self.insult(word)
-                if weight:
-                    symbol = "insult"
-                elif word in THREATS:
-                    symbol, weight = "threat", self.threat
-                else:
-                    symbol = "target" if word in TARGETS else "negation" if word in NEGATIONS else "report" if word in REPORTS else "word"
-                state, factor = GRAMMAR.step(state, symbol)
-                total += weight * factor
+            symbols, weights = zip(*map(self.symbol, _WORDS.findall(clause) or [""]))
+            if any(weights):
+                aimed = map(max, AIMED.factors(symbols), AIMED.factors(symbols[::-1])[::-1])
+                total += sum(map(math.prod, zip(weights, GRAMMAR.factors(symbols), aimed)))
         return total, 100 * total / len(words)
 
     def score(self, text: str) -> float:
@@ -231,9 +241,9 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel, threshold: float = 0.
     """
     known = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return texts.map(known.value.score).astype(float)
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:  # one text at a time, so memory doesn't follow the batch
+        return pa.array([known.value.score(text.as_py()) for text in texts], pa.float64())
 
     scored = docs.withColumn("score", score(F.coalesce(F.col("text"), F.lit(""))))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -153,8 +153,10 @@ def test_near_duplicates_equal_brute_force(spark, odd):
     rng, words = random.Random(9), [f"w{i}" for i in range(400)]
     base = [rng.choices(words, k=80) for _ in range(8)]
     rows = [(i, " ".join(w if rng.random() > 0.01 else "new" for w in base[i % 8])) for i in range(120)]
+    rows += [(120, "the plumless cat"), (121, "the buckeroo cat"), (122, "THE\tbuckeroo cat")]  # the two words share their crc32
     similarity = shingle_join.Similarity(4, 80)
-    sets = {i: set(shingle_join.shingles(t, 4).tolist()) for i, t in rows}
+    split = {i: t.lower().split() for i, t in rows}
+    sets = {i: {tuple(w[at : at + 4]) for at in range(max(1, len(w) - 3))} for i, w in split.items()}
     root = {i: i for i in sets}
     for a in sets:
         for b in range(a):
@@ -239,3 +241,38 @@ def test_toxicity_tells_insults_from_chance_word_starts(spark):
     model = toxicity.fit_toxicity(docs, docs.select("doc_id", "toxic"), new_work_dir(spark, "toxic-chance"))
     assert "grom" in model.insults
     assert toxicity.toxicity_scores(docs, model).where("predicted != toxic").count() == 0
+
+
+@pytest.mark.parametrize("threat, harmless", [("I will kill you", "I will not kill you"), ("quiero matar a ti", "no quiero matar a ti"), ("ich werde dich töten", "ich werde dich nicht töten"), ("je vais te tuer", "je ne vais pas te tuer")])
+def test_threats_count_before_and_after_their_target(threat, harmless):
+    """The sentences are made up for the test."""
+    model = toxicity.ToxicityModel()
+    assert model.score(threat) > model.score(harmless) > model.score("the lamp is blue") - 1e-9
+    assert model.score("they kill time") == model.score("the lamp is blue")
+
+
+def test_short_documents_leave_no_padding(spark):
+    rows = [(i, "one two") for i in range(5000)]  # three tokens each, with the end id
+    limits = packing.Limits(examples=4096)
+    pieces = packing.pack_examples(documents(spark, rows).coalesce(1), WORD_BPE, limits).collect()
+    sizes, texts = {}, {}
+    for p in sorted(pieces, key=lambda p: p.start):
+        sizes[p.sequence_id] = sizes.get(p.sequence_id, 0) + p.length
+        texts[p.doc_id] = texts.get(p.doc_id, b"") + bytes(p.ids)
+    assert all(size & (size - 1) == 0 for size in sizes.values()) and sum(sizes.values()) == 15_000
+    assert set(texts.values()) == {text_encoder(WORD_BPE).encode("one two") + b"\2\0\0\0"} and len(texts) == 5000
+
+
+def test_pipeline_over_a_small_table(spark, tmp_path):
+    """Made-up documents with nulls, copies and a leaked benchmark item."""
+    import corpus_pipeline
+
+    rng, words = random.Random(12), [f"word{i}" for i in range(900)]
+    text = lambda: " ".join(rng.choices(words, k=60))
+    leaked, copied = text(), text()
+    texts = [text() for _ in range(30)] + [f"{text()} {leaked}", copied, copied, None, ""]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, leaked)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([], "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    left = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert left == set(range(35)) - {30, 32}
