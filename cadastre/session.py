@@ -9,6 +9,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Rows travel to Python in batches. A row can be a whole archive or a very long text, so what
+# a batch holds is limited by size.
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_LIMIT = 4 << 20
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Limit the size of batches in a session that doesn't say how large they may be."""
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, str(_BATCH_LIMIT))
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "cadastre") -> SparkSession:
     """A session with the settings the jobs are written for.
 
@@ -26,9 +38,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        # Landed archives travel to Python one per Arrow batch: a row can be a
-        # whole multi-gigabyte ZIP, so a batch must never hold many of them.
-        .config("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+        .config(BATCH_BYTES, str(_BATCH_LIMIT))
         .getOrCreate()
     )
 
