@@ -58,7 +58,8 @@ def publish_tables(spark: SparkSession, store: CuratedStore, database: str | Non
         path = store.path("published", edition, name)
         spark.sql(f"DROP TABLE IF EXISTS {prefix}{name}")
         if name in BUCKETED:
-            sort = [BUCKET_COLUMN] + [k for k in key if k != BUCKET_COLUMN]
+            # A full key begins with the company key; only partners have a key of their own.
+            sort = key if name == "socios" else [BUCKET_COLUMN] + [k for k in key if k != BUCKET_COLUMN]
             (df.repartition(buckets, BUCKET_COLUMN).write.option("path", path)
              .bucketBy(buckets, BUCKET_COLUMN).sortBy(*sort).format("parquet").saveAsTable(f"{prefix}{name}"))
         else:

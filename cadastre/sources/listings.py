@@ -146,7 +146,7 @@ def list_snapshots(pages: DataFrame) -> DataFrame:
     roots = pages.filter(~folder_label("url").rlike(SNAPSHOT_LABEL_PATTERN))
     dav_hrefs = dav_entries(roots.filter(F.col("source") == "primary")).select("source", "href")
     html_hrefs = roots.filter(F.col("source") != "primary").select(
-        "source", F.explode(F.regexp_extract_all("body", F.lit(r'(?i)<a\s[^>]*href="([^"]*)"'), 1)).alias("href")
+        "source", F.explode(F.regexp_extract_all("body", F.lit(r'''(?i)<a\s[^>]*href=(["'])(.*?)\1'''), 2)).alias("href")
     )
     hrefs = dav_hrefs.unionByName(html_hrefs)
     label = percent_decode(last_path_segment("href"))

@@ -79,3 +79,9 @@ def test_links_on_one_line_and_in_single_quotes(spark):
         "Paises.zip": (3072, dt.datetime(2026, 2, 4, 5, 6)),
         "Motivos.zip": (4096, dt.datetime(2026, 2, 5, 6, 7)),
     }
+
+
+def test_snapshot_links_in_single_quotes(spark):
+    body = "<a href='2026-02/'>2026-02/</a> <a class=\"d\" href=\"2026-03/\">2026-03/</a> <a href='notes.txt'>notes</a>"
+    page = spark.createDataFrame([("mirror", "https://m.test/c/", body)], "source string, url string, body string")
+    assert {r.snapshot_label for r in listings.list_snapshots(page).collect()} == {"2026-02", "2026-03"}
