@@ -11,11 +11,12 @@ one of the tokenizers could join them, both get whole texts.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, compress, pairwise
+from itertools import batched, chain, compress, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +30,7 @@ from cadastre.operators.joins import BROADCAST_ROW_LIMIT, fits_broadcast
 
 CACHED_WORDS = 1 << 17  # more are dropped, except those of the latest slice
 SCHEMA = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, groups string, links array<struct<a:int,b:int>>"
+_WORDS_AT_ONCE = 2048  # the libraries' results take far more memory than the words
 _SPACE = "▁"  # stands for a space in the second tokenizer's pieces
 _WORD_END = re.compile(r"(?<=\S) (?=\S)")
 _LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
@@ -87,6 +89,7 @@ class Aligner:
             (right == _SPACE and left != _SPACE) or left == "\n" or (left.isalpha() and right in ".,;:!?)\n") for left, right in joined
         )
         self.words: dict[str, Aligned | None] = {}
+        gc.freeze()  # the tables stay as long as the worker, so collections needn't visit them
 
     def documents(self, texts: list[str]) -> list[list[Aligned]]:
         """For each text the alignments that together are its own; none if a tokenizer changes its bytes."""
@@ -94,13 +97,14 @@ class Aligner:
             return [[found] if text and (found := self._align([f" {text}"])[0]) else [] for text in texts]
         split = [_WORD_END.split(text) if text else [] for text in texts]
         needed = set().union(*split)
-        self._learn(needed - self.words.keys())
+        for words in batched(needed - self.words.keys(), _WORDS_AT_ONCE):
+            self._learn(words)
         aligned = [list(map(self.words.__getitem__, words)) for words in split]
         if len(self.words) > CACHED_WORDS:
             self.words = {word: self.words[word] for word in needed}
         return [[] if None in parts else parts for parts in aligned]
 
-    def _learn(self, words: set[str]) -> None:
+    def _learn(self, words: tuple[str, ...]) -> None:
         split = {word: _PART_END.split(f" {word}") for word in words}
         parts = sorted(set().union(*split.values()))
         found = dict(zip(parts, self._align(parts)))
