@@ -14,9 +14,9 @@ from __future__ import annotations
 import gc
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import batched, chain, compress, pairwise
+from itertools import batched, chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -28,13 +28,13 @@ from cadastre.llm.batches import slices
 from cadastre.llm.tokens import splits_at_spaces
 from cadastre.operators.joins import BROADCAST_ROW_LIMIT, fits_broadcast
 
-CACHED_WORDS = 1 << 17  # more are dropped, except those of the latest slice
+CACHED_PARTS = 1 << 17  # beyond it, parts not met again among as many others are dropped
 SCHEMA = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, groups string, links array<struct<a:int,b:int>>"
-_WORDS_AT_ONCE = 2048  # the libraries' results take far more memory than the words
+_PARTS_AT_ONCE = 2048  # the libraries' results take far more memory than the parts
 _SPACE = "▁"  # stands for a space in the second tokenizer's pieces
-_WORD_END = re.compile(r"(?<=\S) (?=\S)")
 _LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
-_PART_END = re.compile(rf"(?<=[{_LATIN}])(?=[.,;:!?)\n])|(?<=\S\n)(?=[{_LATIN}])")
+_PART_END = re.compile(rf"(?<=\S)(?= \S)|(?<=[{_LATIN}])(?=[.,;:!?)\n])|(?<=\S\n)(?=[{_LATIN}])")
+_WORD = re.compile(r" \S+")  # words in a row have the tokens that each has alone
 
 
 class Aligned(NamedTuple):
@@ -88,63 +88,72 @@ class Aligner:
         self.in_parts = splits_at_spaces(byte_bpe) and not any(
             (right == _SPACE and left != _SPACE) or left == "\n" or (left.isalpha() and right in ".,;:!?)\n") for left, right in joined
         )
-        self.words: dict[str, Aligned | None] = {}
+        self.known: dict[str, Aligned | None] = {}
+        self.older: dict[str, Aligned | None] = {}
         gc.freeze()  # the tables stay as long as the worker, so collections needn't visit them
 
     def documents(self, texts: list[str]) -> list[list[Aligned]]:
         """For each text the alignments that together are its own; none if a tokenizer changes its bytes."""
         if not self.in_parts:
             return [[found] if text and (found := self._align([f" {text}"])[0]) else [] for text in texts]
-        split = [_WORD_END.split(text) if text else [] for text in texts]
+        split = [_PART_END.split(f" {text}") if text else [] for text in texts]
         needed = set().union(*split)
-        for words in batched(needed - self.words.keys(), _WORDS_AT_ONCE):
-            self._learn(words)
-        aligned = [list(map(self.words.__getitem__, words)) for words in split]
-        if len(self.words) > CACHED_WORDS:
-            self.words = {word: self.words[word] for word in needed}
+        if len(self.known) > CACHED_PARTS:
+            self.known, self.older = {}, self.known
+        again = (needed - self.known.keys()) & self.older.keys()
+        self.known.update(zip(again, map(self.older.__getitem__, again)))
+        new = needed - self.known.keys()
+        words = {part for part in new if _WORD.fullmatch(part)}
+        for parts in chain(batched(words, _PARTS_AT_ONCE), batched(new - words, _PARTS_AT_ONCE)):
+            self.known.update(zip(parts, self._align(parts, joined=parts[0] in words)))
+        aligned = [list(map(self.known.__getitem__, parts)) for parts in split]
         return [[] if None in parts else parts for parts in aligned]
 
-    def _learn(self, words: tuple[str, ...]) -> None:
-        split = {word: _PART_END.split(f" {word}") for word in words}
-        parts = sorted(set().union(*split.values()))
-        found = dict(zip(parts, self._align(parts)))
-        for word, pieces in split.items():
-            known = [found[piece] for piece in pieces]
-            self.words[word] = known[0] if len(known) == 1 else None if None in known else _together(known)
-
-    def _align(self, texts: list[str]) -> list[Aligned | None]:
-        """Aligns each text; null where a tokenizer changes its bytes."""
-        encodings = self.first.encode_batch(texts, add_special_tokens=False)
-        spans = [found.pieces for found in self.second.encode(texts, return_type="proto", num_threads=1)]
-        a, b = [encoding.ids for encoding in encodings], [[piece.id for piece in pieces] for pieces in spans]
-        whole = [text.encode() for text in texts]
-
-        def decoded(ids: list[list[int]], table) -> bytes:
-            return b"".join([table[i] for part in ids for i in part])
-
-        if decoded(a, self.first_bytes) != b"".join(whole) or decoded(b, self.second_bytes) != b"".join(whole):
-            same = [decoded([i], self.first_bytes) == t == decoded([j], self.second_bytes) for i, j, t in zip(a, b, whole)]
-            if not all(same):
-                rest = iter(self._align(list(compress(texts, same))))
-                return [next(rest) if kept else None for kept in same]
+    def _align(self, texts: Sequence[str], joined: bool = False) -> list[Aligned | None]:
+        """Aligns each text; null where a tokenizer changes its bytes.
+
+        With `joined` the tokenizers get all texts as one, which is far quicker for single words.
+        """
+        line = "".join(texts)
+        calls, whole = [line] if joined else list(texts), line.encode()
+        encodings = self.first.encode_batch(calls, add_special_tokens=False)
+        spans = [found.pieces for found in self.second.encode(calls, return_type="proto", num_threads=1)]
+        a = [i for encoding in encodings for i in encoding.ids]
+        b = [piece.id for pieces in spans for piece in pieces]
+        a_bytes, b_bytes = list(map(self.first_bytes.__getitem__, a)), list(map(self.second_bytes.__getitem__, b))
+        if b"".join(a_bytes) != whole or b"".join(b_bytes) != whole:
+            if len(texts) == 1:
+                return [None]
+            half = len(texts) // 2
+            return self._align(texts[:half], joined) + self._align(texts[half:], joined)
 
         # All texts lie one after the other on one line of bytes.
-        sizes = np.array([len(text) for text in whole], np.int64)
-        begins, ascii_only = np.cumsum(sizes) - sizes, np.array([text.isascii() for text in texts], bool)
-        a_cuts = [end for encoding in encodings for _, end in encoding.offsets]
-        b_cuts = [piece.end for pieces in spans for piece in pieces]
-        sides = []
-        for ids, cuts, table, in_bytes in ((a, a_cuts, self.first_bytes, ascii_only), (b, b_cuts, self.second_bytes, True)):
-            owner = np.repeat(np.arange(len(texts)), [len(part) for part in ids])
-            flat = np.fromiter(chain.from_iterable(ids), np.int64, len(owner))
-            lengths = np.fromiter((len(table[i]) for i in flat.tolist()), np.int64, len(owner))
-            sides.append((flat, owner, _ends(begins[owner] + np.array(cuts, np.int64), lengths, (ascii_only & in_bytes)[owner])))
+        widths = _byte_widths(line)
+        char_ends = np.cumsum(np.concatenate([[0], widths]))
+        text_ends = char_ends[np.cumsum(list(map(len, texts)))]
+        call_chars = np.cumsum([0, *map(len, calls)])[:-1]
+        call_bytes = char_ends[call_chars]
+
+        # The first library counts characters, which several tokens may share; the second counts
+        # bytes, and all but the last token of such a character have empty spans.
+        stops = np.array([stop for encoding in encodings for _, stop in encoding.offsets], np.int64)
+        stops += np.repeat(call_chars, [len(encoding.ids) for encoding in encodings])
+        a_ends = _ends(char_ends[stops], widths[stops - 1] == 1, a_bytes)
+        begins, stops = np.array([(piece.begin, piece.end) for pieces in spans for piece in pieces], np.int64).T
+        b_ends = _ends(stops + np.repeat(call_bytes, list(map(len, spans))), begins < stops, b_bytes)
+        sides = [(np.array(ids, np.int64), np.searchsorted(text_ends, ends), ends) for ids, ends in ((a, a_ends), (b, b_ends))]
         return _link(*sides, len(texts))
 
 
-def _ends(cuts: np.ndarray, lengths: np.ndarray, exact: np.ndarray) -> np.ndarray:
-    """Where tokens end: at the library's cut, or where tokens may share a character, after their bytes."""
-    return np.where(exact, cuts, np.cumsum(lengths))
+def _byte_widths(text: str) -> np.ndarray:
+    """How many bytes of UTF-8 each character takes."""
+    codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    return 1 + (codes >= 0x80).astype(np.int64) + (codes >= 0x800) + (codes >= 0x10000)
+
+
+def _ends(cuts: np.ndarray, exact: np.ndarray, tokens: list[bytes]) -> np.ndarray:
+    """Where tokens end: at the library's cut where that is exact, else after their decoded bytes."""
+    return cuts if exact.all() else np.where(exact, cuts, np.cumsum(list(map(len, tokens))))
 
 
 def _link(first: tuple[np.ndarray, ...], second: tuple[np.ndarray, ...], count: int) -> list[Aligned]:
@@ -159,7 +168,7 @@ def _link(first: tuple[np.ndarray, ...], second: tuple[np.ndarray, ...], count:
     link_bounds = 4 * np.searchsorted(a_owner[at], np.arange(count + 1))
 
     # The tokens group by group, first side first, each followed by its separator.
-    common = np.intersect1d(a_ends, b_ends)
+    common = np.intersect1d(a_ends, b_ends, assume_unique=True)
     a_group, b_group = np.searchsorted(common, a_ends), np.searchsorted(common, b_ends)
     order = np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")
     after = np.concatenate([np.where(a_ends == common[a_group], "|", ","), np.where(b_ends == common[b_group], ";", ",")])
