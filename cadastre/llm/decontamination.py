@@ -1,22 +1,24 @@
 """Finds benchmark items inside documents, with DataFrame functions only.
 
-Where a document and an item share a shingle, a window as long as the item is laid over the
-document so that the shared shingle lies in the same place. Windows and items get SimHash
-fingerprints of their words. Fingerprints within the radius always agree in one of
-radius + 1 blocks of bits, so a join on the blocks finds every one of them, and the
+A place that is alike enough shares all but a few of the item's shingles, so it shares one of
+any few more. The rarest ones of each item are looked for. Where a document has one, a window
+as long as the item is laid over it so that the shared shingle lies in the same place.
+Windows and items get SimHash fingerprints of their words. Of the four blocks of two
+fingerprints within the radius, one differs in at most a quarter of the radius, so a join on
+the blocks and all their variants with so few bits changed finds every such pair, and the
 weighted similarity of all shingles decides.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadastre.llm.sieve import fetch
 
 BITS = 64
 _LANE = 32  # bits of a counter; two counters share a long
-
+_BLOCK = 16  # bits of a fingerprint that are joined on
 
 # Thai, Lao, Tibetan, Burmese, Khmer, kana and Chinese characters: scripts without spaces between words.
 _UNSPACED = r"[\u0E00-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
@@ -62,14 +64,31 @@ def simhash(windows: DataFrame, keys: list[str], words: str) -> DataFrame:
     return counted.select(*keys, fingerprint.alias("fingerprint"))
 
 
-def _blocks(radius: int) -> Column:
-    """The fingerprint's radius + 1 blocks as (number, bits)."""
-    edges = [BITS * i // (radius + 1) for i in range(radius + 2)]
-    parts = [
-        F.struct(F.lit(i).alias("number"), F.shiftrightunsigned("fingerprint", a).bitwiseAND(F.lit((1 << b - a) - 1)).alias("bits"))
-        for i, (a, b) in enumerate(zip(edges, edges[1:]))
-    ]
-    return F.explode(F.array(*parts))
+def _blocks(flips: int) -> Column:
+    """The fingerprint's blocks as (number, bits), each also with up to `flips` bits changed."""
+    changes = F.lit([change for change in range(1 << _BLOCK) if change.bit_count() <= flips])
+
+    def variants(number: int) -> Column:
+        bits = F.shiftrightunsigned("fingerprint", number * _BLOCK).bitwiseAND(F.lit((1 << _BLOCK) - 1)).cast("int")
+        return F.transform(changes, lambda change: F.struct(F.lit(number).alias("number"), bits.bitwiseXOR(change).alias("bits")))
+
+    return F.explode(F.concat(*map(variants, range(BITS // _BLOCK))))
+
+
+def _least_shared(size: Column, shingle: int, least: float, edited_from: int) -> Column:
+    """How many shingles an item of `size` words must share with a window of as many words."""
+    count = F.greatest(size - shingle + 1, F.lit(1))
+    alike = F.ceil(2 * least / (1 + least) * count - 1e-9)
+    return F.when(size >= edited_from, F.least(alike, count - shingle)).otherwise(alike)
+
+
+def _rarest_shingles(items: DataFrame, shingle: int, least: float, edited_from: int) -> DataFrame:
+    """(size, at, gram): so many shingles of each item that every window alike enough has one of them."""
+    grams = items.select("item", "size", F.posexplode(full_shingles(F.col("words"), shingle)).alias("at", "gram"))
+    held = grams.groupBy("gram").agg(F.count_distinct("item").alias("items"))
+    rank = F.row_number().over(Window.partitionBy("item").orderBy("items", "gram", "at"))
+    missing = F.greatest(F.col("size") - shingle + 1, F.lit(1)) - _least_shared(F.col("size"), shingle, least, edited_from)
+    return grams.join(held, "gram").withColumn("rank", rank).where(F.col("rank") <= missing + 1).select("size", "at", "gram").distinct()
 
 
 def row_key(docs: DataFrame) -> Column:
@@ -78,15 +97,17 @@ def row_key(docs: DataFrame) -> Column:
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, folder: str, shingle: int = 5, radius: int = 15, least: float = 0.8
+    docs: DataFrame, benchmark: DataFrame, folder: str, shingle: int = 5, radius: int = 15, least: float = 0.8, edited_from: int = 15
 ) -> DataFrame:
     """Places where a document holds a benchmark item: row_key, doc_id, item_id, start (in words), similarity.
 
     The similarity is the weighted Jaccard similarity of the shingles, each weighing as much
-    as it occurs. Every document is searched for every item that has words. An item of fewer
-    than `shingle` words is one shingle, so it is found wherever just these words stand in a
-    row, be it by chance. Null texts are empty. Rows with equal ids but different texts are
-    told apart by `row_key`; equal rows share their result, as do repeated benchmark rows.
+    as it occurs. It has to be `least`; for items of `edited_from` words or more, what one changed,
+    added or missing word leaves is enough as well. Every document is searched for every item
+    that has words. An item of fewer than `shingle` words is one shingle, so it is found wherever
+    just these words stand in a row, be it by chance. Null texts are empty. Rows with equal ids
+    but different texts are told apart by `row_key`; equal rows share their result, as do
+    repeated benchmark rows.
     Intermediate tables go under `folder`, which every executor must reach. Other columns
     are ignored.
     """
@@ -100,8 +121,7 @@ def find_leaks(
     items = benchmark.select("item_id", words_of(F.col("text")).alias("words")).distinct()
     items = items.withColumn("size", F.size("words")).where("size > 0")
     items = stored(items.withColumn("item", F.xxhash64("item_id", "words")), "items")
-    grams = items.select("size", F.posexplode(full_shingles(F.col("words"), shingle)).alias("at", "gram"))
-    grams = stored(grams.distinct().coalesce(1), "item_shingles")
+    grams = stored(_rarest_shingles(items, shingle, least, edited_from).coalesce(1), "item_shingles")
 
     keyed = docs.select(row_key(docs).alias("row_key"), "doc_id", "text")
     split = keyed.select("row_key", words_of(F.col("text")).alias("words"))
@@ -119,8 +139,10 @@ def find_leaks(
 
     window_prints = simhash(cut, ["row_key", "start", "size"], "words")
     item_prints = simhash(items, ["item", "size"], "words")
-    sides = [p.select("*", _blocks(radius).alias("block")).select("*", "block.*").drop("block") for p in (window_prints, item_prints)]
-    left, right = sides[0], sides[1].withColumnRenamed("fingerprint", "item_fingerprint")
+    flips = radius // (BITS // _BLOCK)  # shared between the sides, so that neither lists all variants
+    left = window_prints.select("*", _blocks(flips // 2).alias("block")).select("*", "block.*").drop("block")
+    right = item_prints.select("item", "size", F.col("fingerprint").alias("item_fingerprint"), _blocks(flips - flips // 2).alias("block"))
+    right = stored(right.select("*", "block.*").drop("block"), "item_blocks")
     near = left.join(right, ["size", "number", "bits"])
     near = near.where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= radius)
     near = near.select("row_key", "start", "size", "item").distinct()
@@ -130,8 +152,11 @@ def find_leaks(
     theirs = near.join(items, ["item", "size"]).select(*pair, F.explode(full_shingles(F.col("words"), shingle)).alias("gram"), F.lit(0).alias("mine"), F.lit(1).alias("its"))
     weights = ours.unionByName(theirs).groupBy(*pair, "gram").agg(F.sum("mine").alias("mine"), F.sum("its").alias("its"))
     similarity = F.sum(F.least("mine", "its")) / F.sum(F.greatest("mine", "its"))
-    alike = weights.groupBy(*pair).agg(similarity.alias("similarity")).where(F.col("similarity") >= least)
-    named = alike.join(items.select("item", "item_id"), "item").join(cut.select("row_key", "doc_id").distinct(), "row_key")
+    count = F.col("size") - shingle + 1
+    edited = (F.col("size") >= edited_from) & (F.col("similarity") >= (count - shingle) / (count + shingle))
+    alike = weights.groupBy(*pair).agg(similarity.alias("similarity")).join(items.select("item", "item_id", "size"), "item")
+    named = alike.where((F.col("similarity") >= least) | edited)
+    named = named.join(cut.select("row_key", "doc_id").distinct(), "row_key")
     return named.select("row_key", "doc_id", "item_id", "start", "similarity")
 
 

@@ -4,6 +4,7 @@ import io
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -197,6 +198,45 @@ def test_leaks_are_found(spark, odd):
     assert decontamination.drop_leaked(odd, benchmark, new_work_dir(spark, "leaks")).count() == 8
 
 
+def _likeness(a, b, size=5):
+    one, two = (Counter(tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))) for words in (a, b))
+    return sum((one & two).values()) / sum((one | two).values())
+
+
+def test_edited_items_equal_brute_force(spark):
+    """Made-up items with one word changed, added or left out, and others changed too much."""
+    rng, words = random.Random(13), [f"word{i}" for i in range(700)]
+    items = [rng.choices(words, k=k) for k in range(15, 61)]
+    rows = []
+    for i, item in enumerate(items):
+        at = rng.randrange(len(item))
+        for edited in (item[:at] + ["new"] + item[at + 1 :], item[:at] + ["new"] + item[at:], item[:at] + item[at + 1 :], item[::2], item[: len(item) // 3]):
+            rows.append(rng.choices(words, k=9) + edited + rng.choices(words, k=9))
+    want = set()
+    for doc, text in enumerate(rows):
+        for number, item in enumerate(items):
+            shingles = len(item) - 4
+            least = min(0.8, (shingles - 5) / (shingles + 5))
+            if any(_likeness(item, text[at : at + len(item)]) >= least for at in range(len(text))):
+                want.add((doc, number))
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id bigint, text string")
+    docs = documents(spark, [(i, " ".join(text)) for i, text in enumerate(rows)])
+    found = decontamination.find_leaks(docs, benchmark, new_work_dir(spark, "leaks")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == want
+    assert want >= {(5 * i + edit, i) for i in range(len(items)) for edit in range(3)}
+
+
+def test_a_phrase_of_many_items_opens_no_windows(spark):
+    """Made-up items that all hold one phrase; documents have the phrase only."""
+    rng, words = random.Random(14), [f"word{i}" for i in range(900)]
+    phrase = "all of these begin with the same words"
+    items = [(i, " ".join([*rng.choices(words, k=rng.randrange(20)), phrase, *rng.choices(words, k=20)])) for i in range(300)]
+    docs = documents(spark, [(i, f"{phrase} other{i}") for i in range(50)])
+    folder = new_work_dir(spark, "leaks")
+    assert decontamination.find_leaks(docs, spark.createDataFrame(items, "item_id bigint, text string"), folder).count() == 0
+    assert spark.read.parquet(f"{folder}/windows").count() == 0
+
+
 def test_short_items_are_found(spark):
     """Items and documents are made up for the test."""
     items = [(1, "Blue lamp"), (2, "zebra"), (3, "今天天气很好我们去公园"), (4, "one two three four"), (5, "..."), (6, "どこ")]
