@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadastre.llm.sieve import fetch
+from cadastre.operators.joins import fits_broadcast
 
 BITS = 64
 _LANE = 32  # bits of a counter; two counters share a long
@@ -143,6 +144,8 @@ def find_leaks(
     left = window_prints.select("*", _blocks(flips // 2).alias("block")).select("*", "block.*").drop("block")
     right = item_prints.select("item", "size", F.col("fingerprint").alias("item_fingerprint"), _blocks(flips - flips // 2).alias("block"))
     right = stored(right.select("*", "block.*").drop("block"), "item_blocks")
+    # Variants are many more than Spark expects, so it must not choose a side to broadcast by itself.
+    right = F.broadcast(right) if fits_broadcast(right) else right.hint("merge")
     near = left.join(right, ["size", "number", "bits"])
     near = near.where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= radius)
     near = near.select("row_key", "start", "size", "item").distinct()
