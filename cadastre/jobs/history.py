@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cadastre.jobs.loads import LOAD_ESTABLISHMENTS_SQL
 from cadastre.operators import history
-from cadastre.operators.load import clean_establishments
+from cadastre.operators.load import clean_establishments, clean_partners
 from cadastre.tables import DEFAULT_LOAD_TIME, DEFAULT_SNAPSHOT, read_table
 
 
@@ -21,6 +21,13 @@ def establishment_history_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return history.establishment_history(read_table(spark, tables_dir, "establishment_rows"), DEFAULT_LOAD_TIME)
 
 
+def partners_at_entry_job(spark: SparkSession, tables_dir: str, label: str = DEFAULT_SNAPSHOT) -> DataFrame:
+    """The partners of one dump, each with its company's head office as it was when the partner entered."""
+    partners = clean_partners(read_table(spark, tables_dir, "partner_rows"), label, DEFAULT_LOAD_TIME).table
+    wanted = ["cnpj_basico", "identificador_socio", "nome_socio_razao_social", "cnpj_cpf_socio", "data_entrada_sociedade"]
+    return history.partners_at_entry(partners.select(wanted), establishment_history_job(spark, tables_dir))
+
+
 BUSINESS_DEMOGRAPHY_SQL = f"""
 WITH known AS (
     SELECT uf, substr(cnae_fiscal, 1, 2) AS divisao, data_inicio_atividade AS opened,

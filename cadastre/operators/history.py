@@ -1,4 +1,4 @@
-"""What happened to establishments over time: monthly openings and closures, and past versions."""
+"""What happened to establishments over time: openings and closures, past versions, and partners' entries."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from cadastre.operators.load import clean_establishments, dedupe_keep_last
 
 CLOSED = "08"
 DEMOGRAPHY_COLUMNS = ["uf", "cnae_fiscal", "data_inicio_atividade", "situacao_cadastral", "data_situacao_cadastral"]
+HEAD_OFFICE = "1"
+HEAD_OFFICE_COLUMNS = ["valid_from", "cnpj_completo", "valid_to", "situacao_cadastral", "cnae_fiscal", "uf", "municipio"]
 
 
 def business_demography(establishments: DataFrame) -> DataFrame:
@@ -71,3 +73,27 @@ def establishment_history(raw: DataFrame, load_time) -> DataFrame:
     return spans.join(calendar.select("number", "next_date"), "number").select(
         "cnpj_completo", "valid_from", F.col("next_date").alias("valid_to"), reason.alias("end_reason"), *values,
     )
+
+
+def partners_at_entry(partners: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each partner row with the version of the company's head office on the date of entry.
+
+    `versions` is an establishment history. `basis` is 'valid' where a version was valid on that
+    date and 'earliest' where the entry precedes the first known version, which then stands in.
+    Without a date of entry, a head office, or a version at the time, all columns of the head
+    office are null. Of several head offices the one that changed last counts, then the one with
+    the highest key. Every partner row is kept once, repeated rows included.
+
+    A company's versions are as few as the dumps, so they travel as one array to its partners,
+    however many those are, and no partner row meets more than one row.
+    """
+    offices = versions.where(F.col("identificador_matriz_filial") == HEAD_OFFICE)
+    offices = offices.groupBy("cnpj_basico").agg(F.array_sort(F.collect_list(F.struct(*HEAD_OFFICE_COLUMNS))).alias("offices"))
+    entry = F.col("data_entrada_sociedade")
+    valid = F.filter("offices", lambda o: (o["valid_from"] <= entry) & (o["valid_to"].isNull() | (o["valid_to"] > entry)))
+    first = F.get("offices", F.lit(0))
+    early = entry < first["valid_from"]
+    found = F.when(early, first).otherwise(F.get(valid, F.size(valid) - 1))
+    basis = F.when(early, "earliest").when(F.size(valid) > 0, "valid")
+    joined = partners.join(offices, "cnpj_basico", "left").withColumns({"office": found, "basis": basis})
+    return joined.select(*partners.columns, "basis", *(F.col(f"office.{c}").alias(c) for c in HEAD_OFFICE_COLUMNS))
