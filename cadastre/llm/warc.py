@@ -26,6 +26,7 @@ ENTRY_SCHEMA = (
     "record_type string, refers_to string, payload_bytes bigint, payload_digest string, payload binary"
 )
 _ID = "urn:x-page:"
+_DIGESTS = {"md5", "sha1", "sha256", "sha512"}
 _REVISIT = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 _STEP = 1 << 20
 
@@ -147,25 +148,45 @@ def _headers(data: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, value in pairs}
 
 
+def _checked_digest(label: str, data: bytes | None, what: str) -> str:
+    """The digest that a header states, in hex, after comparing it with the data if there are any.
+
+    Headers name the algorithm and write the digest in hex or base32. A digest of an unknown
+    algorithm is returned as it stands, unchecked.
+    """
+    name, _, value = label.partition(":")
+    name = name.strip().lower().replace("-", "")
+    if name not in _DIGESTS:
+        return value
+    if len(value) == 2 * hashlib.new(name).digest_size:
+        stated = value.lower()
+    else:
+        try:
+            stated = base64.b32decode(value.upper() + "=" * (-len(value) % 8)).hex()
+        except ValueError as error:
+            raise _Broken("bad header value") from error
+    if data is not None and hashlib.new(name, data).hexdigest() != stated:
+        raise _Broken(f"{what} digest differs")
+    return stated
+
+
 def _parse(head: bytes, block: bytes) -> dict:
     """A record's fields, after checking the digests that it carries."""
     fields = _headers(head)
-    if fields.get("warc-block-digest", sha1_label(block)) != sha1_label(block):
-        raise _Broken("block digest differs")
+    if "warc-block-digest" in fields:
+        _checked_digest(fields["warc-block-digest"], block, "block")
     http, _, payload = block.partition(b"\r\n\r\n") if "application/http" in fields.get("content-type", "") else (b"", b"", block)
-    digest = fields.get("warc-payload-digest", sha1_label(payload))
     kind = fields.get("warc-type", "")
-    if kind != "revisit" and digest != sha1_label(payload):
-        raise _Broken("payload digest differs")
+    label = fields.get("warc-payload-digest") or sha1_label(payload)
+    digest = _checked_digest(label, None if kind == "revisit" else payload, "payload")
     try:
         size = int(_headers(http).get("content-length", len(payload))) if kind == "revisit" else len(payload)
-        plain = base64.b32decode(digest.removeprefix("sha1:")).hex()
     except ValueError as error:
         raise _Broken("bad header value") from error
     uris = {name: fields[name].strip("<>") if name in fields else None for name in ("warc-record-id", "warc-refers-to")}
     return {
         "record_id": uris["warc-record-id"], "target_uri": fields.get("warc-target-uri"), "record_type": kind,
-        "refers_to": uris["warc-refers-to"], "payload_bytes": size, "payload_digest": plain, "payload": payload,
+        "refers_to": uris["warc-refers-to"], "payload_bytes": size, "payload_digest": digest, "payload": payload,
     }
 
 

@@ -1,5 +1,6 @@
 """The text operators on small invented rows, against plain recomputation or a round trip."""
 
+import hashlib
 import io
 import os
 import random
@@ -87,8 +88,6 @@ def test_planes_round_trip():
 def test_fingerprints_of_edited_texts(spark, odd):
     rows = [(i, f"the cat number {i} is a friend of the dog {i * 7}") for i in range(40)]
     got = {r.doc_id: r for r in spot_signatures.compare_with_edits(documents(spark, rows)).collect()}
-    import hashlib
-
     for i, text in rows:
         half, after = len(text) // 2, dict(rows)[(i - 1) % 40]
         assert got[i].edited_sha256 == hashlib.sha256((text[: len(text) - half] + after[:half]).encode()).hexdigest()
@@ -133,6 +132,20 @@ def test_archives_round_trip_and_salvage(spark):
     assert entries[2]["length"] == len(broken) and entries[-1]["kind"] == "gap"
 
 
+def test_digests_of_other_archives_are_understood():
+    """Records as other programs write them, made up for the test; the last one states a wrong digest."""
+    payload = b"some text"
+    record = warc.warc_record("urn:x-page:1", "u", payload, None, "2026-01-01T00:00:00Z")
+    own = f"WARC-Payload-Digest: {warc.sha1_label(payload)}".encode()
+    assert own in record
+    sha1, sha256 = hashlib.sha1(payload).hexdigest(), hashlib.sha256(payload).hexdigest()
+    labels = [f"sha1:{sha1}", f"SHA-256:{sha256.upper()}", f"md5:{hashlib.md5(payload).hexdigest()}", "blake9:xyz", f"sha256:{'0' * 64}"]
+    archive = b"".join(record.replace(own, f"WARC-Payload-Digest: {label}".encode()) for label in labels)
+    entries = list(warc.salvage(io.BytesIO(archive)))
+    assert [e.get("payload_digest") for e in entries] == [sha1, sha256, hashlib.md5(payload).hexdigest(), "xyz", None]
+    assert entries[-1]["kind"] == "gap"
+
+
 def test_toxicity_learns_insults(spark):
     # invented texts with made-up insults
     rng, words = random.Random(7), [f"plain{chr(97 + i)}{chr(97 + j)}" for i in range(9) for j in range(9)]
