@@ -2,8 +2,11 @@
 
 import random
 
+from cadastre.operators.load import clean_partners
 from cadastre.operators.persons import same_person
 from cadastre.session import new_work_dir
+from cadastre.specs import SOCIOS
+from cadastre.tables import DEFAULT_LOAD_TIME
 
 SCHEMA = "cnpj_basico string, cnpj_cpf_socio string, nome_socio_razao_social string"
 
@@ -48,3 +51,11 @@ def test_persons_equal_a_comparison_of_all_pairs(spark):
     want = sorted((*e, min(g[2] for g in group), len({g[0] for g in group})) for group in groups.values() for e in group)
     assert len(groups) > 12
     assert sorted(map(tuple, same_person(spark.createDataFrame(rows, SCHEMA), new_work_dir(spark, "persons")).collect())) == want
+
+
+def test_a_filter_on_cleaned_partners_stays_short(spark):
+    raw = spark.createDataFrame([], "snapshot string, source_file string, row_no long, " + ", ".join(f"{c} string" for c in SOCIOS.raw_columns))
+    named = clean_partners(raw, "2025-12", DEFAULT_LOAD_TIME).table.where("nome_socio_razao_social <> '' AND cnpj_cpf_socio IS NOT NULL")
+    plan = named.select("cnpj_cpf_socio")._jdf.queryExecution().analyzed()
+    moved = spark._jsparkSession.sessionState().optimizer().execute(plan).toString()
+    assert moved.count("trim(") < 50
