@@ -55,7 +55,8 @@ def establishment_history(raw: DataFrame, load_time) -> DataFrame:
     )
     of_key = Window.partitionBy("cnpj_completo")
     by_time = of_key.orderBy("number")
-    numbered = rows.join(calendar.select("snapshot", "number", F.col("date").alias("valid_from")), "snapshot")
+    # The calendar is as short as the list of dumps, so it goes to the versions, which stay where they are.
+    numbered = rows.join(F.broadcast(calendar.select("snapshot", "number", F.col("date").alias("valid_from"))), "snapshot")
     held = F.struct(*values)
     compared = numbered.select(
         "cnpj_completo", "number", "valid_from", *values,
@@ -70,7 +71,7 @@ def establishment_history(raw: DataFrame, load_time) -> DataFrame:
         F.lead("number").over(by_time).alias("next_start"),
     )
     reason = F.when(F.col("next_date").isNull(), None).when(F.col("next_start") == F.col("number") + 1, "changed").otherwise("left")
-    return spans.join(calendar.select("number", "next_date"), "number").select(
+    return spans.join(F.broadcast(calendar.select("number", "next_date")), "number").select(
         "cnpj_completo", "valid_from", F.col("next_date").alias("valid_to"), reason.alias("end_reason"), *values,
     )
 

@@ -81,3 +81,12 @@ def test_partners_at_entry_equal_a_search_of_all_versions(spark, data_dir):
         valid = [v for v in own if entry and v[0] <= entry and (v[2] is None or v[2] > entry)]
         want = own[0] if own and entry and entry < own[0][0] else valid[-1] if valid else (None, None, None)
         assert (r.valid_from, r.cnpj_completo, r.valid_to) == want
+
+
+def test_versions_are_not_moved_to_their_dump(spark, data_dir):
+    versions = establishment_history(read_table(spark, os.path.join(data_dir, "sf0.001"), "establishment_rows"), DEFAULT_LOAD_TIME)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "SortMergeJoin" not in versions._jdf.queryExecution().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
