@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cadastre.functions import dates, text, values
+from cadastre.session import METHOD_BYTES
+from cadastre.tables import read_table
 
 
 def one(spark, expr, value, dtype="string"):
@@ -129,3 +131,10 @@ def test_size_bytes(spark, raw, expected):
 ])
 def test_listing_timestamp(spark, raw, expected):
     assert one(spark, dates.listing_timestamp, raw) == expected
+
+
+def test_tables_are_read_with_a_limit_on_generated_methods(spark, sf0001):
+    session = spark.newSession()
+    session.conf.unset(METHOD_BYTES)
+    read_table(session, sf0001, "company_rows")
+    assert session.conf.get(METHOD_BYTES) == "8000"
