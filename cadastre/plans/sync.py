@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cadastre.functions.dates import snapshot_date
 from cadastre.functions.values import archive_group
+from cadastre.operators.joins import fits_broadcast
 from cadastre.operators.ledger import loaded_files
 from cadastre.operators.load import (
     clean_companies,
@@ -29,7 +30,7 @@ from cadastre.operators.load import (
     clean_tax_elections,
     dedupe_keep_last,
 )
-from cadastre.operators.merge import assign_partner_ids, replace_partners, upsert, upsert_counts
+from cadastre.operators.merge import SENT_KEYS, assign_partner_ids, replace_partners, upsert, upsert_counts, with_keys
 from cadastre.plans.publish import refresh_statistics
 from cadastre.plans.store import CuratedStore
 from cadastre.specs import DIMENSION_GROUPS, ROW_TABLES
@@ -130,6 +131,15 @@ class Loader:
                 staged = part if staged is None else staged.unionByName(part)
         return staged, errors
 
+    def _last_rows(self, table: str, kept: DataFrame, key: list[str]) -> DataFrame:
+        """`dedupe_keep_last` of stored rows; only those of repeated keys, mostly few, are moved and compared."""
+        repeated = kept.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows")).filter("_rows > 1").select(*key)
+        repeated = self.store.stage(f"{table}-repeated", repeated)
+        if not fits_broadcast(repeated, SENT_KEYS):
+            return self.store.stage(table, dedupe_keep_last(kept, key))
+        last = self.store.stage(table, dedupe_keep_last(with_keys(kept, repeated, "left_semi"), key))
+        return with_keys(kept, repeated, "left_anti").drop("_tie").unionByName(last)
+
     def _load_group(self, load_group: str, result: SyncResult, files: list[FileOutcome]) -> None:
         """Load the files of a group that are not skipped, and set their outcome.
 
@@ -161,17 +171,17 @@ class Loader:
         kept = staged.filter(F.col("reject_reason").isNull())
         if key is None:
             current_max = 0 if target is None else (target.agg(F.max("id_socio")).first()[0] or 0)
-            batch = self.store.stage(table, assign_partner_ids(kept, current_max).select("id_socio", *load.curated_columns))
+            batch = assign_partner_ids(kept, current_max).select("id_socio", *load.curated_columns)
             self.store.write(table, replace_partners(target, batch), ["snapshot_date", "cnpj_basico"])
-            result.merged[table] = {"inserted": batch.count()}
+            result.merged[table] = {"inserted": kept.count()}
         else:
-            batch = dedupe_keep_last(kept, key)
+            batch = self._last_rows(table, kept, key)
             if skipped:
                 # Files are ordered by name before anything else, so the name alone decides.
                 loaded = load.kept.filter(F.col("source_file").isin(*skipped))
                 loaded = loaded.groupBy(*key).agg(F.max("source_file").alias("_loaded"))
-                batch = batch.join(loaded, key, "left").filter("_loaded IS NULL OR source_file > _loaded")
-            batch = self.store.stage(table, batch.select(*load.curated_columns))
+                batch = self.store.stage(table, batch.join(loaded, key, "left").filter("_loaded IS NULL OR source_file > _loaded"))
+            batch = batch.select(*load.curated_columns)
             by = ["table_name"] if "table_name" in key else []
             for counted in upsert_counts(target, batch, key, by).collect():
                 result.merged[counted["table_name"] if by else table] = {name: counted[name] for name in ("inserted", "updated")}

@@ -1,9 +1,15 @@
 """Keep-last, upserts, partner replacement and surrogate ids, against brute force."""
 
+from collections import Counter
+
+import pytest
 from pyspark.sql import functions as F
 
+from cadastre.operators import merge
 from cadastre.operators.load import dedupe_keep_last
 from cadastre.operators.merge import assign_partner_ids, replace_partners, upsert, upsert_counts
+from cadastre.plans import sync
+from cadastre.plans.store import CuratedStore
 
 
 def test_dedupe_keep_last_matches_brute_force(spark):
@@ -70,3 +76,26 @@ def test_keep_last_filters_at_the_scan_and_keeps_its_partitioning(spark, tmp_pat
     joined = last.hint("merge").join(last.select("k", F.col("v").alias("w")), "k")
     plan = joined._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 2  # one per side, for the aggregate and the join alike
+
+
+@pytest.mark.parametrize("limit", [0, 10, 1000])
+def test_upsert_moves_whole_rows_only_when_many_keys_are_absent(spark, monkeypatch, limit):
+    monkeypatch.setattr(merge, "SENT_KEYS", limit)
+    old = [(str(i), "old") for i in range(100)] + [(None, "old"), ("gone", "old"), ("gone", "old")]
+    new = [(str(i), "new") for i in range(120)] + [(None, "new")]
+    out = upsert(spark.createDataFrame(old, "k string, v string"), spark.createDataFrame(new, "k string, v string"), ["k"])
+    assert Counter(map(tuple, out.collect())) == Counter(old[100:] + new)
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert ("Join LeftSemi" in plan) == (limit == 10)
+
+
+@pytest.mark.parametrize("limit", [0, 1000])
+def test_last_rows_of_stored_rows_equal_keep_last(spark, monkeypatch, tmp_path, limit):
+    monkeypatch.setattr(sync, "SENT_KEYS", limit)
+    rows = [(str(i), "F.zip", i, 7, "x") for i in range(50)] + [("3", "F.zip", 99, 7, "last"), (None, "F.zip", 1, 7, "a")]
+    rows += [(None, "F.zip", 2, 7, "b"), ("5", "F.zip", 5, 7, "x")]  # NULL keys are one group; a row may be there twice
+    df = spark.createDataFrame(rows, "k string, source_file string, row_no bigint, _tie bigint, v string")
+    loader = sync.Loader(spark, {}, CuratedStore(spark, str(tmp_path)), None)
+    got = loader._last_rows("t", df, ["k"])
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, dedupe_keep_last(df, ["k"]).collect()))
+    assert got.count() == 51
