@@ -25,6 +25,7 @@ from cadastre.functions.text import (
     empty_to_null,
     nullify_sentinels,
     scrub_control_chars,
+    strip_column,
     strip_text,
     with_text_chain,
 )
@@ -143,7 +144,7 @@ def _stripped(raw: DataFrame, label: str | None, columns, all_columns=None) -> D
     """
     all_columns = list(all_columns or columns)
     rows = _for_snapshot(raw, label).select(
-        *_meta(), _tie(all_columns), *[strip_text(c).alias(c) for c in columns]
+        *_meta(), _tie(all_columns), *[strip_column(c).alias(c) for c in columns]
     )
     if "cnpj_basico" in columns:
         k = F.col("cnpj_basico")

@@ -138,3 +138,12 @@ def test_tables_are_read_with_a_limit_on_generated_methods(spark, sf0001):
     session.conf.unset(METHOD_BYTES)
     read_table(session, sf0001, "company_rows")
     assert session.conf.get(METHOD_BYTES) == "8000"
+
+
+def test_columns_are_stripped_like_texts(spark):
+    from cadastre.functions.text import BLANK_CHARACTERS, strip_column, strip_text
+
+    ends = ["", "a", "!", "~", "é", "\x7f", "\x00", *BLANK_CHARACTERS]
+    rows = [(left + middle + right,) for left in ends for middle in ("", "x y") for right in ends] + [(None,)]
+    df = spark.createDataFrame(rows, "t string")
+    assert df.filter(~strip_column("t").eqNullSafe(strip_text("t"))).count() == 0
