@@ -1,8 +1,7 @@
 """Aligns the tokens of two tokenizers over the same text, and counts which ids meet.
 
-The spans that both libraries report cut a text where a token of each ends. Several tokens
-may share one character, and byte-fallback tokens have empty spans; there the decoded bytes
-of the tokens give the exact ends.
+The decoded bytes of the tokens tell where each of them ends, and a text is cut where a token
+of each tokenizer does. Texts whose bytes a tokenizer changes have no alignment.
 
 Neither tokenizer joins a visible character with a following space, or a letter with the
 punctuation after it, so a text is aligned in parts, and parts seen before are looked up. If
@@ -14,13 +13,14 @@ from __future__ import annotations
 import gc
 import os
 import re
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import batched, chain, pairwise
-from typing import NamedTuple
+from itertools import batched, chain, compress, count, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,24 +28,21 @@ from cadastre.llm.batches import slices
 from cadastre.llm.tokens import splits_at_spaces
 from cadastre.operators.joins import BROADCAST_ROW_LIMIT, fits_broadcast
 
-CACHED_PARTS = 1 << 17  # beyond it, parts not met again among as many others are dropped
+CACHED_PARTS = 1 << 18  # beyond it, parts that were met only once since the last time are dropped
 SCHEMA = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, groups string, links array<struct<a:int,b:int>>"
 _PARTS_AT_ONCE = 2048  # the libraries' results take far more memory than the parts
 _SPACE = "▁"  # stands for a space in the second tokenizer's pieces
 _LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
 _PART_END = re.compile(rf"(?<=\S)(?= \S)|(?<=[{_LATIN}])(?=[.,;:!?)\n])|(?<=\S\n)(?=[{_LATIN}])")
 _WORD = re.compile(r" \S+")  # words in a row have the tokens that each has alone
+_SEPARATORS = pa.array([",", "|", ";", ""])
 
-
-class Aligned(NamedTuple):
-    """Tokens and groups of one word or text; `a` and `b` hold the linked ids as 32-bit integers."""
-
-    n_a: int
-    n_b: int
-    n_groups: int
-    groups: str
-    a: bytes
-    b: bytes
+# Alignments of parts or texts, a row each. `changed` marks those whose bytes a tokenizer changes.
+_LINK = pa.struct([("a", pa.int32()), ("b", pa.int32())])
+_ALIGNED = pa.schema([
+    ("changed", pa.bool_()), ("n_a", pa.int32()), ("n_b", pa.int32()), ("n_groups", pa.int32()),
+    ("groups", pa.string()), ("links", pa.list_(_LINK)),
+])
 
 
 def _byte_level(token: str) -> bytes:
@@ -88,104 +85,111 @@ class Aligner:
         self.in_parts = splits_at_spaces(byte_bpe) and not any(
             (right == _SPACE and left != _SPACE) or left == "\n" or (left.isalpha() and right in ".,;:!?)\n") for left, right in joined
         )
-        self.known: dict[str, Aligned | None] = {}
-        self.older: dict[str, Aligned | None] = {}
+        self.first_sizes, self.second_sizes = _sizes(self.first_bytes), _sizes(dict(enumerate(self.second_bytes)))
+
+        # Each part seen has a number, which is its row in `known`; a new one gets the next number.
+        self.numbers: defaultdict[str, int] = defaultdict(count().__next__)
+        self.known = pa.RecordBatch.from_pylist([], _ALIGNED)
+        self.times = np.zeros(0, np.int64)
         gc.freeze()  # the tables stay as long as the worker, so collections needn't visit them
 
-    def documents(self, texts: list[str]) -> list[list[Aligned]]:
-        """For each text the alignments that together are its own; none if a tokenizer changes its bytes."""
-        if not self.in_parts:
-            return [[found] if text and (found := self._align([f" {text}"])[0]) else [] for text in texts]
-        split = [_PART_END.split(f" {text}") if text else [] for text in texts]
-        needed = set().union(*split)
-        if len(self.known) > CACHED_PARTS:
-            self.known, self.older = {}, self.known
-        again = (needed - self.known.keys()) & self.older.keys()
-        self.known.update(zip(again, map(self.older.__getitem__, again)))
-        new = needed - self.known.keys()
-        words = {part for part in new if _WORD.fullmatch(part)}
-        for parts in chain(batched(words, _PARTS_AT_ONCE), batched(new - words, _PARTS_AT_ONCE)):
-            self.known.update(zip(parts, self._align(parts, joined=parts[0] in words)))
-        aligned = [list(map(self.known.__getitem__, parts)) for parts in split]
-        return [[] if None in parts else parts for parts in aligned]
-
-    def _align(self, texts: Sequence[str], joined: bool = False) -> list[Aligned | None]:
-        """Aligns each text; null where a tokenizer changes its bytes.
-
-        With `joined` the tokenizers get all texts as one, which is far quicker for single words.
-        """
+    def documents(self, texts: list[str]) -> pa.RecordBatch:
+        """The alignment of each text; empty if a tokenizer changes its bytes."""
+        if self.in_parts:
+            split = [_PART_END.split(f" {text}") if text else [] for text in texts]
+            parts = self._looked_up(list(chain.from_iterable(split)))
+        else:
+            split = [[f" {text}"] if text else [] for text in texts]
+            parts = self._aligned(list(chain.from_iterable(split)))
+        sizes = np.array(list(map(len, split)), np.int64)
+        changed = parts["changed"].to_numpy(zero_copy_only=False)
+        if changed.any():
+            owner = np.repeat(np.arange(len(texts)), sizes)
+            whole = np.bincount(owner[changed], minlength=len(texts)) == 0
+            parts, sizes = parts.filter(pa.array(whole[owner])), sizes * whole
+        return _together(parts, np.concatenate([[0], np.cumsum(sizes)]))
+
+    def _looked_up(self, parts: list[str]) -> pa.RecordBatch:
+        """The parts' alignments, of which only those of new parts are made."""
+        if len(self.numbers) > CACHED_PARTS:
+            again = self.times > 1
+            self.known = self.known.filter(pa.array(again))
+            self.numbers = defaultdict(count(len(self.known)).__next__, zip(compress(self.numbers, again.tolist()), count()))
+            self.times = np.zeros(len(self.known), np.int64)
+        numbers = np.fromiter(map(self.numbers.__getitem__, parts), np.int64, len(parts))
+        new = list(islice(reversed(self.numbers), len(self.numbers) - len(self.known)))[::-1]
+        if new:
+            self.known = pa.concat_batches([self.known, self._aligned(new)])
+        times = np.bincount(numbers, minlength=len(self.known))
+        times[: len(self.times)] += self.times
+        self.times = times
+        return self.known.take(pa.array(numbers))
+
+    def _aligned(self, texts: list[str]) -> pa.RecordBatch:
+        """The texts' alignments, for which single words go to the tokenizers together."""
+        words = np.array([_WORD.fullmatch(text) is not None for text in texts], bool) & self.in_parts
+        order = np.argsort(~words, kind="stable")
+        found = [pa.RecordBatch.from_pylist([], _ALIGNED)]
+        for joined in (True, False):
+            for some in batched(compress(texts, (words == joined).tolist()), _PARTS_AT_ONCE if self.in_parts else 1):
+                found += self._align(list(some), joined)
+        return pa.concat_batches(found).take(pa.array(np.argsort(order)))
+
+    def _align(self, texts: list[str], joined: bool) -> list[pa.RecordBatch]:
+        """Aligns each text; with `joined` the tokenizers get all as one, which is far quicker for single words."""
         line = "".join(texts)
-        calls, whole = [line] if joined else list(texts), line.encode()
-        encodings = self.first.encode_batch(calls, add_special_tokens=False)
-        spans = [found.pieces for found in self.second.encode(calls, return_type="proto", num_threads=1)]
-        a = [i for encoding in encodings for i in encoding.ids]
-        b = [piece.id for pieces in spans for piece in pieces]
-        a_bytes, b_bytes = list(map(self.first_bytes.__getitem__, a)), list(map(self.second_bytes.__getitem__, b))
-        if b"".join(a_bytes) != whole or b"".join(b_bytes) != whole:
+        calls, whole = [line] if joined else texts, line.encode()
+        a = list(chain.from_iterable(found.ids for found in self.first.encode_batch_fast(calls, add_special_tokens=False)))
+        b = list(chain.from_iterable(self.second.encode(calls, num_threads=1)))
+        if any(b"".join(map(table.__getitem__, ids)) != whole for table, ids in ((self.first_bytes, a), (self.second_bytes, b))):
             if len(texts) == 1:
-                return [None]
+                return [pa.RecordBatch.from_pylist([{"changed": True, "n_a": 0, "n_b": 0, "n_groups": 0, "groups": "", "links": []}], _ALIGNED)]
             half = len(texts) // 2
             return self._align(texts[:half], joined) + self._align(texts[half:], joined)
+        a, b = np.array(a, np.int32), np.array(b, np.int32)
+        text_ends = np.cumsum(list(map(len, map(str.encode, texts))))
+        return [_link(a, np.cumsum(self.first_sizes[a]), b, np.cumsum(self.second_sizes[b]), text_ends)]
 
-        # All texts lie one after the other on one line of bytes.
-        widths = _byte_widths(line)
-        char_ends = np.cumsum(np.concatenate([[0], widths]))
-        text_ends = char_ends[np.cumsum(list(map(len, texts)))]
-        call_chars = np.cumsum([0, *map(len, calls)])[:-1]
-        call_bytes = char_ends[call_chars]
-
-        # The first library counts characters, which several tokens may share; the second counts
-        # bytes, and all but the last token of such a character have empty spans.
-        stops = np.array([stop for encoding in encodings for _, stop in encoding.offsets], np.int64)
-        stops += np.repeat(call_chars, [len(encoding.ids) for encoding in encodings])
-        a_ends = _ends(char_ends[stops], widths[stops - 1] == 1, a_bytes)
-        begins, stops = np.array([(piece.begin, piece.end) for pieces in spans for piece in pieces], np.int64).T
-        b_ends = _ends(stops + np.repeat(call_bytes, list(map(len, spans))), begins < stops, b_bytes)
-        sides = [(np.array(ids, np.int64), np.searchsorted(text_ends, ends), ends) for ids, ends in ((a, a_ends), (b, b_ends))]
-        return _link(*sides, len(texts))
-
-
-def _byte_widths(text: str) -> np.ndarray:
-    """How many bytes of UTF-8 each character takes."""
-    codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
-    return 1 + (codes >= 0x80).astype(np.int64) + (codes >= 0x800) + (codes >= 0x10000)
 
+def _sizes(tokens: dict[int, bytes]) -> np.ndarray:
+    """How many bytes the token of each id has."""
+    sizes = np.zeros(max(tokens) + 1, np.int64)
+    sizes[list(tokens)] = list(map(len, tokens.values()))
+    return sizes
 
-def _ends(cuts: np.ndarray, exact: np.ndarray, tokens: list[bytes]) -> np.ndarray:
-    """Where tokens end: at the library's cut where that is exact, else after their decoded bytes."""
-    return cuts if exact.all() else np.where(exact, cuts, np.cumsum(list(map(len, tokens))))
 
-
-def _link(first: tuple[np.ndarray, ...], second: tuple[np.ndarray, ...], count: int) -> list[Aligned]:
-    """Alignments of `count` texts from the ids, text numbers and ends of all their tokens.
+def _link(a: np.ndarray, a_ends: np.ndarray, b: np.ndarray, b_ends: np.ndarray, text_ends: np.ndarray) -> pa.RecordBatch:
+    """Alignments of texts that lie one after the other, from the ids and ends of all their tokens.
 
     Every stretch between two neighbouring ends lies in one token of each side, and these are linked.
     """
-    (a, a_owner, a_ends), (b, b_owner, b_ends) = first, second
-    ends = np.union1d(a_ends, b_ends)
-    at = np.searchsorted(a_ends, ends)
-    links = [ids.astype("i4").tobytes() for ids in (a[at], b[np.searchsorted(b_ends, ends)])]
-    link_bounds = 4 * np.searchsorted(a_owner[at], np.arange(count + 1))
+    a_cut, b_cut = np.zeros((2, text_ends[-1] + 1), bool)
+    a_cut[a_ends] = b_cut[b_ends] = True
+    ends, common = np.flatnonzero(a_cut | b_cut), np.flatnonzero(a_cut & b_cut)
+    links = pa.StructArray.from_arrays([pa.array(ids[np.searchsorted(own, ends)]) for ids, own in ((a, a_ends), (b, b_ends))], fields=list(_LINK))
+    until = [np.concatenate([[0], np.searchsorted(cuts, text_ends, side="right")]).astype(np.int32) for cuts in (a_ends, b_ends, common, ends)]
 
     # The tokens group by group, first side first, each followed by its separator.
-    common = np.intersect1d(a_ends, b_ends, assume_unique=True)
     a_group, b_group = np.searchsorted(common, a_ends), np.searchsorted(common, b_ends)
     order = np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")
-    after = np.concatenate([np.where(a_ends == common[a_group], "|", ","), np.where(b_ends == common[b_group], ";", ",")])
-    written = list(map(str.__add__, map(str, np.concatenate([a, b])[order].tolist()), after[order].tolist()))
-    n_a, n_b = np.bincount(a_owner, minlength=count), np.bincount(b_owner, minlength=count)
-    n_groups = np.bincount(a_owner[np.searchsorted(a_ends, common)], minlength=count)
-    bounds = np.cumsum([0, *(n_a + n_b)]).tolist()
-    rows = zip(n_a.tolist(), n_b.tolist(), n_groups.tolist(), pairwise(bounds), pairwise(link_bounds.tolist()))
-    return [Aligned(i, j, n, "".join(written[u:v])[:-1], links[0][x:y], links[1][x:y]) for i, j, n, (u, v), (x, y) in rows]
-
-
-def _together(parts: list[Aligned]) -> Aligned:
-    n_a, n_b, n_groups, groups, a, b = zip(*parts)
-    return Aligned(sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), b"".join(a), b"".join(b))
-
-
-_NOTHING = Aligned(0, 0, 0, "", b"", b"")
+    after = np.concatenate([b_cut[a_ends].astype(np.int8), 2 * a_cut[b_ends].astype(np.int8)])[order]
+    bounds = until[0] + until[1]
+    after[bounds[1:] - 1] = 3
+    written = pc.binary_join_element_wise(pa.array(np.concatenate([a, b])[order]).cast(pa.string()), _SEPARATORS.take(pa.array(after)), "")
+    groups = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds), written), "")
+    counts = [pa.array(np.diff(numbers)) for numbers in until[:3]]
+    links = pa.ListArray.from_arrays(pa.array(until[3]), links)
+    return pa.RecordBatch.from_arrays([pa.array(np.zeros(len(text_ends), bool)), *counts, groups, links], schema=_ALIGNED)
+
+
+def _together(parts: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:
+    """One alignment for the parts between each two neighbouring bounds."""
+    sums = [np.concatenate([[0], np.cumsum(parts[name].to_numpy(), dtype=np.int64)])[bounds] for name in ("n_a", "n_b", "n_groups")]
+    groups = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), parts["groups"]), ";")
+    sizes = pc.list_value_length(parts["links"]).to_numpy()
+    link_bounds = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])[bounds]
+    links = pa.ListArray.from_arrays(pa.array(link_bounds, pa.int32()), parts["links"].flatten())
+    return pa.RecordBatch.from_arrays([*(pa.array(np.diff(s)) for s in sums), groups, links], names=["n_a", "n_b", "n_groups", "groups", "links"])
 
 
 @lru_cache(maxsize=2)
@@ -207,15 +211,9 @@ def align_tokens(docs: DataFrame, byte_bpe: str, pieces: str) -> DataFrame:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = aligner(byte_bpe, pieces)
         for rows in slices(batches, "text", 1 << 20):
-            found = [_together(parts) if parts else _NOTHING for parts in own.documents([t or "" for t in rows.column("text").to_pylist()])]
-            n_a, n_b, n_groups, groups, a, b = zip(*found)
-            counts = [pa.array(numbers, pa.int64()) for numbers in (n_a, n_b, n_groups)]
-            ids = pa.StructArray.from_arrays([pa.array(np.frombuffer(b"".join(side), "i4")) for side in (a, b)], names=["a", "b"])
-            links = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, a)]) // 4, pa.int32()), ids)
-            yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), *counts, pa.array(groups, pa.string()), links],
-                names=["doc_id", "n_a", "n_b", "n_groups", "groups", "links"],
-            )
+            found = own.documents([t or "" for t in rows.column("text").to_pylist()])
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), *found.columns], names=["doc_id", *found.schema.names])
+            pa.default_memory_pool().release_unused()
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(align, SCHEMA)
 

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from cadastre.llm import token_alignment
 from cadastre.llm.token_alignment import Aligner, align_tokens, score_alignments
 from cadastre.session import new_work_dir
 
@@ -65,3 +66,13 @@ def test_alignments_equal_a_plain_search(spark, limit):
 def test_an_empty_table_has_no_alignments(spark):
     aligned = align_tokens(spark.createDataFrame([], SCHEMA), *FILES)
     assert score_alignments(aligned, new_work_dir(spark, "alignment")).count() == 0
+
+
+def test_parts_keep_their_alignments_when_others_are_dropped(monkeypatch):
+    monkeypatch.setattr(token_alignment, "CACHED_PARTS", 20)
+    own, whole, rng = Aligner(*FILES), Aligner(*FILES), random.Random(7)
+    whole.in_parts = False
+    for _ in range(30):
+        texts = [" ".join(rng.choices(["lamp", "lamps,", "×", "<s>", "Straße.", str(rng.random())], k=9)) for _ in range(5)]
+        assert own.documents(texts).equals(whole.documents(texts))
+        assert len(own.numbers) == len(own.known) < 200
