@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _BITS = 1 << 20
-_PER_BITMAP = 32_768  # bits in one result of bitmap_construct_agg
 
 
 def _slot(key: Column) -> Column:
@@ -16,16 +15,13 @@ def _slot(key: Column) -> Column:
 def fetch(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """`rows` joined with `wanted` on the key.
 
-    The wanted keys mark a bitmap of fixed size, 128 KB, that is tested where the rows are
-    read; only rows that pass take part in the join. With very many wanted keys most rows
-    pass, and this becomes a plain join. Rows with a null key are not found.
+    The wanted keys mark a bitmap of fixed size, 128 KB, that is sent to every task and tested
+    where the rows are read; only rows that pass take part in the join. With very many wanted
+    keys most rows pass, and this becomes a plain join. Rows with a null key are not found.
     """
     slot = _slot(F.col(key)) + 1  # bitmap functions count from 1
-    marked = wanted.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)))
-    bitmap = bytearray(_BITS // 8)
-    for part, bits in marked.collect():
-        bitmap[(part - 1) * _PER_BITMAP // 8 : part * _PER_BITMAP // 8] = bits
-    at = _slot(F.col(key))
-    byte = F.ascii(F.decode(F.substr(F.lit(bitmap), F.floor(at / 8).cast("int") + 1, F.lit(1)), "ISO-8859-1"))
-    passed = F.pmod(F.floor(byte / F.pow(F.lit(2), at % 8)), F.lit(2)) == 1
-    return rows.where(passed).join(wanted, key)
+    part, bit = F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
+    marked = wanted.groupBy(part.alias("_part")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    byte = F.ascii(F.decode(F.substr("_bits", F.floor(bit / 8).cast("int") + 1, F.lit(1)), "ISO-8859-1"))
+    passed = F.pmod(F.floor(byte / F.pow(F.lit(2), bit % 8)), F.lit(2)) == 1
+    return rows.join(F.broadcast(marked), (part == F.col("_part")) & passed, "left_semi").join(wanted, key)
