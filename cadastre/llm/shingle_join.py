@@ -28,7 +28,7 @@ from cadastre.llm.decontamination import row_key
 from cadastre.llm.sieve import fetch
 from cadastre.llm.word_hashes import sequence_hashes, words_of_texts
 
-_SLICE = 1 << 20
+_SLICE = 1 << 18
 _COUNTERS = 1 << 20
 _BLOCK = 1 << 14
 _SPREAD = 128  # equal parts of the hash range in which a set's shingles are counted

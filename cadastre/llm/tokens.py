@@ -16,8 +16,8 @@ import re
 import struct
 from functools import lru_cache
 
-# Entries one worker keeps; later pieces are encoded each time they occur.
-MAX_CACHED_PIECES = 1_000_000
+# A worker keeps the pieces used since it met so many different ones, and as many from before.
+MAX_CACHED_PIECES = 100_000
 MAX_CACHED_PIECE_CHARS = 60
 
 # A boundary that every supported tokenizer respects: a space after a visible character.
@@ -32,13 +32,26 @@ class _NotSeparable(Exception):
 
 
 class _Pieces(dict):
-    """Piece (without the space before it) to its ids as little-endian uint32 bytes."""
+    """Piece (without the space before it) to its ids as little-endian uint32 bytes.
+
+    When it is full, its pieces become the older ones, from which those still in use come back.
+    """
 
     def __init__(self, encoder: TextEncoder, prefix: str):
         super().__init__()
-        self.encoder, self.prefix = encoder, prefix
+        self.encoder, self.prefix, self.older = encoder, prefix, {}
+
+    def _keep(self, piece: str, ids: bytes) -> None:
+        if len(self) >= MAX_CACHED_PIECES:
+            self.older = dict(self)
+            self.clear()
+        self[piece] = ids
 
     def __missing__(self, piece: str) -> bytes:
+        if piece in self.older:
+            ids = self.older.pop(piece)
+            self._keep(piece, ids)
+            return ids
         if not piece or piece[0].isspace():
             raise _NotSeparable
         # Words end where punctuation or a line end follows a letter: encode the word once,
@@ -58,8 +71,8 @@ class _Pieces(dict):
             if lower != piece and not any(token in lower for token in self.encoder.added_tokens):
                 return self[lower]
         ids = self.encoder.encode_whole(self.prefix + piece)
-        if len(self) < MAX_CACHED_PIECES and len(piece) <= MAX_CACHED_PIECE_CHARS:
-            self[piece] = ids
+        if len(piece) <= MAX_CACHED_PIECE_CHARS:
+            self._keep(piece, ids)
         return ids
 
 

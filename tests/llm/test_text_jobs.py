@@ -13,7 +13,7 @@ import pytest
 from cadastre.llm import (
     decontamination, importance, packing, shingle_join, spot_signatures, token_counts, token_files, toxicity, url_rules, warc,
 )
-from cadastre.llm.tokens import text_encoder
+from cadastre.llm.tokens import TextEncoder, text_encoder
 from cadastre.session import new_work_dir
 
 BYTE_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -41,6 +41,16 @@ def test_piecewise_ids_equal_the_library(path):
         assert encoder.encode(text) == encoder.encode_whole(text), text
 
 
+def test_encoder_keeps_a_limited_number_of_pieces_and_those_in_use():
+    encoder = TextEncoder(WORD_BPE)
+    for start in range(0, 250_000, 1000):
+        encoder.encode("the use " + " ".join(f"x{i}" for i in range(start, start + 1000)))
+    assert len(encoder.spaced) + len(encoder.spaced.older) <= 200_000
+    assert "use" in encoder.spaced and "x249999" in encoder.spaced
+    text = "use x1 x150000 x249999"
+    assert encoder.encode(text) == encoder.encode_whole(text)
+
+
 def test_spliced_counts_equal_whole_counts():
     encoder, rng = text_encoder(BYTE_BPE), random.Random(2)
     for _ in range(300):
