@@ -17,7 +17,7 @@ import struct
 from functools import lru_cache
 
 # A worker keeps the pieces used since it met so many different ones, and as many from before.
-MAX_CACHED_PIECES = 100_000
+MAX_CACHED_PIECES = 300_000
 MAX_CACHED_PIECE_CHARS = 60
 
 # A boundary that every supported tokenizer respects: a space after a visible character.

@@ -41,7 +41,8 @@ def test_piecewise_ids_equal_the_library(path):
         assert encoder.encode(text) == encoder.encode_whole(text), text
 
 
-def test_encoder_keeps_a_limited_number_of_pieces_and_those_in_use():
+def test_encoder_keeps_a_limited_number_of_pieces_and_those_in_use(monkeypatch):
+    monkeypatch.setattr("cadastre.llm.tokens.MAX_CACHED_PIECES", 100_000)
     encoder = TextEncoder(WORD_BPE)
     for start in range(0, 250_000, 1000):
         encoder.encode("the use " + " ".join(f"x{i}" for i in range(start, start + 1000)))
